@@ -32,6 +32,26 @@ MEASURE_STEMS = (
 ).split()
 MEASURES = tuple(f"{stem}_100g" for stem in MEASURE_STEMS)
 
+
+# Columns of the feed export in order: descriptive columns, the 115 measures, then the two
+# carbon footprints.
+FEED_COLUMNS = tuple((
+    "code url creator created_t created_datetime last_modified_t last_modified_datetime "
+    "last_modified_by last_updated_t last_updated_datetime product_name "
+    "abbreviated_product_name generic_name quantity packaging packaging_tags packaging_fr "
+    "packaging_text brands brands_tags brand_owner owner categories categories_tags "
+    "categories_fr origins origins_tags origins_fr manufacturing_places "
+    "manufacturing_places_tags labels labels_tags labels_fr emb_codes emb_codes_tags "
+    "cities_tags purchase_places stores countries countries_tags countries_fr "
+    "ingredients_text ingredients_tags ingredients_analysis_tags allergens traces traces_tags "
+    "traces_fr serving_size additives_n additives_tags additives_fr nutriscore_score "
+    "nutriscore_grade nova_group pnns_groups_1 pnns_groups_2 food_groups food_groups_tags "
+    "food_groups_fr states states_tags states_fr environmental_score_score "
+    "environmental_score_grade nutrient_levels_tags popularity_tags no_nutrition_data "
+    "data_quality_errors_tags completeness last_image_t last_image_datetime main_category "
+    "main_category_fr image_url image_small_url "
+).split()) + MEASURES + ("carbon_footprint_100g", "carbon_footprint_from_meat_or_fish_100g")
+
 # Curated tables: name, then its columns after ``id``, in table order.
 TABLES: dict[str, tuple[str, ...]] = {
     "product_infos": ("code", "url", "product_name", "abbreviated_product_name",

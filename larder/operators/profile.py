@@ -134,21 +134,30 @@ def unparseable_measures(feed: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return feed.select("id", F.inline(bad)).select("id", "column_name", "raw_value")
 
 
-def approx_distinct_values(feed: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_distinct_values(feed: DataFrame, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
     """(column_name, approx_distinct): estimated distinct non-NULL values of every column.
 
-    One pass of HyperLogLog sketches over all columns; a second pass counts exactly the
-    columns whose estimate is small, where the sketch's error would show.
+    The columns are unpivoted inside the scan and one HyperLogLog sketch (2^lg_k buckets,
+    about 0.8% standard error at 14) is kept per column, merged across partitions, so the
+    shuffle carries only sketches. Columns whose estimate is small are then counted exactly
+    from their distinct (column, value) pairs, deduplicated map-side.
     """
     cols = [c for c in feed.columns if c != "id"]
-    est = feed.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first()
-    small = [c for c in cols if est[c] <= exact_below]
-    exact = {}
+    long = feed.select(*cols).unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
+    estimates = long.groupBy("column_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("estimate"))
+    small = [r[0] for r in estimates.where(F.col("estimate") <= exact_below).select("column_name").collect()]
+    names = feed.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    result = names.join(estimates, "column_name", "left")
     if small:
-        row = feed.agg(*[F.count_distinct(c).alias(c) for c in small]).first()
-        exact = {c: row[c] for c in small}
-    rows = [(c, int(exact.get(c, est[c]))) for c in cols]
-    return feed.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
+        exact = (feed.select(*small).unpivot([], small, "column_name", "value")
+                 .where(F.col("value").isNotNull()).distinct()
+                 .groupBy("column_name").agg(F.count("*").alias("exact")))
+        result = result.join(exact, "column_name", "left")
+        value = F.coalesce(F.col("exact"), F.col("estimate"))
+    else:
+        value = F.col("estimate")
+    return result.select("column_name", F.coalesce(value, F.lit(0)).cast("long").alias("approx_distinct"))
 
 
 def subject_counts(stat: DataFrame, key: str, subjects: list[str], stage: str) -> DataFrame:

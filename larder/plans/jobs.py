@@ -418,4 +418,5 @@ def export_curated_csv(spark, source_dir, table: str = "product_infos"):
 def daily_update_counts(spark, source_dir):
     """Daily change counts from the delta exports, read as a stream with saved progress."""
     root = job_root(spark, source_dir, "daily_updates")
-    return _daily_counts(spark, feed_path(source_dir, "feed_updates"), f"{root}/changes", f"{root}/progress")
+    return _daily_counts(spark, source_dir.rstrip("/"), f"{root}/changes", f"{root}/progress",
+                         pattern="feed_updates.parquet")

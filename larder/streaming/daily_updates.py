@@ -32,17 +32,22 @@ def changes(updates: DataFrame) -> DataFrame:
 
 
 def start_change_log(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     schema: StructType | None = None, files_per_batch: int = 1) -> StreamingQuery:
-    """Start the stream from ``source`` (Parquet delta files) into the change log at ``sink``.
+                     pattern: str | None = None, schema: StructType | None = None,
+                     files_per_batch: int = 1) -> StreamingQuery:
+    """Start the stream from the Parquet delta files in folder ``source`` (optionally only
+    the file names matching glob ``pattern``) into the change log at ``sink``.
 
     Runs until every available file is processed (``availableNow``), in batches of
     ``files_per_batch`` files. Call again after new files arrive or after a stop.
     """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if pattern is not None:
+        reader = reader.option("pathGlobFilter", pattern)
     if schema is None:
+        batch = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
         schema = StructType([StructField(c, StringType(), True)
-                             for c in spark.read.parquet(source).columns])
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+                             for c in batch.parquet(source).columns])
+    stream = reader.schema(schema).parquet(source)
     return (changes(stream).writeStream.format("parquet").option("path", sink)
             .option("checkpointLocation", checkpoint).partitionBy("day")
             .outputMode("append").trigger(availableNow=True).start())
@@ -57,9 +62,10 @@ def daily_counts(change_log: DataFrame) -> DataFrame:
             .orderBy("day"))
 
 
-def daily_update_counts(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def daily_update_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                        pattern: str | None = None) -> DataFrame:
     """Bring the change log up to date with every delta file, then count changes per day."""
-    query = start_change_log(spark, source, sink, checkpoint)
+    query = start_change_log(spark, source, sink, checkpoint, pattern)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
