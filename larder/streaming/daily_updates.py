@@ -34,19 +34,19 @@ def changes(updates: DataFrame) -> DataFrame:
 def start_change_log(spark: SparkSession, source: str, sink: str, checkpoint: str,
                      pattern: str | None = None, schema: StructType | None = None,
                      files_per_batch: int = 1) -> StreamingQuery:
-    """Start the stream from the Parquet delta files in folder ``source`` (optionally only
-    the file names matching glob ``pattern``) into the change log at ``sink``.
+    """Start the stream from the Parquet delta files under folder ``source`` (optionally
+    only the file names matching glob ``pattern``) into the change log at ``sink``.
 
     Runs until every available file is processed (``availableNow``), in batches of
     ``files_per_batch`` files. Call again after new files arrive or after a stop.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    options = {"recursiveFileLookup": "true"}
     if pattern is not None:
-        reader = reader.option("pathGlobFilter", pattern)
+        options["pathGlobFilter"] = pattern
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).options(**options)
     if schema is None:
-        batch = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
         schema = StructType([StructField(c, StringType(), True)
-                             for c in batch.parquet(source).columns])
+                             for c in spark.read.options(**options).parquet(source).columns])
     stream = reader.schema(schema).parquet(source)
     return (changes(stream).writeStream.format("parquet").option("path", sink)
             .option("checkpointLocation", checkpoint).partitionBy("day")
