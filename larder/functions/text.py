@@ -1,5 +1,10 @@
-"""Column expressions for cleaning feed text. All are built-in Spark expressions, so they
-stay inside whole-stage code generation and never leave the JVM."""
+"""Expressions for cleaning feed text.
+
+Each rule is written once as a Spark SQL expression builder (``*_sql``, taking the SQL of
+its input), so that wide projections over hundreds of columns can be declared in a single
+``selectExpr`` call. The ``Column`` functions wrap the same SQL for use on one column. All
+are built-in expressions: they stay inside whole-stage code generation, on the JVM.
+"""
 
 from __future__ import annotations
 
@@ -13,53 +18,82 @@ from larder.layout import TRIM_CHARACTERS
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    """A quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quotes_sql(x: str) -> str:
+    """Every double quote replaced with '_', so a stray quote can never merge fields."""
+    return f"translate({x}, '\"', '_')"
+
+
+def trim_sql(x: str) -> str:
+    """Spaces and the punctuation set stripped from both ends; NULL stays NULL."""
+    return f"btrim({x}, {sql_string(TRIM_CHARACTERS)})"
+
+
+def fill_blank_sql(x: str, text: str) -> str:
+    """An empty string replaced with ``text``; NULL stays NULL."""
+    return f"CASE WHEN {x} = '' THEN {sql_string(text)} ELSE {x} END"
+
+
+def is_number_sql(x: str) -> str:
+    return f"({x} RLIKE {sql_string(NUMBER_PATTERN)})"
+
+
+def number_sql(x: str) -> str:
+    """Text to double; malformed text and NULL become NULL. The text is not trimmed."""
+    return f"CASE WHEN {is_number_sql(x)} THEN try_cast({x} AS DOUBLE) END"
+
+
+def raw_items_sql(x: str) -> str:
+    """The distinct raw items of a comma list (exact comparison, before trimming). NULL and
+    '' give an empty array; ',,' and a trailing comma give an empty item."""
+    return (f"array_distinct(CASE WHEN {x} IS NULL OR {x} = '' THEN CAST(array() AS ARRAY<STRING>) "
+            f"ELSE split({x}, ',', -1) END)")
+
+
+def items_sql(x: str) -> str:
+    """Distinct raw items, each then trimmed; items equal after trimming stay separate."""
+    return f"transform({raw_items_sql(x)}, item -> {trim_sql('item')})"
 
 
-def neutralize_quotes(c: str | Column) -> Column:
-    """Replace every double quote with '_', so a stray quote can never merge fields."""
-    return F.translate(_col(c), '"', "_")
+def _expr(builder, name: str) -> Column:
+    return F.expr(builder(ident(name)))
 
 
-def trim_punctuation(c: str | Column) -> Column:
-    """Strip spaces and the punctuation set from both ends; inner characters stay, NULL stays NULL."""
-    return F.btrim(_col(c), F.lit(TRIM_CHARACTERS))
+def neutralize_quotes(name: str) -> Column:
+    return _expr(quotes_sql, name)
 
 
-def fill_blank(c: str | Column, text: str) -> Column:
-    """Replace an empty string with ``text``; NULL stays NULL."""
-    c = _col(c)
-    return F.when(c == F.lit(""), F.lit(text)).otherwise(c)
+def trim_punctuation(name: str) -> Column:
+    return _expr(trim_sql, name)
 
 
-def is_number(c: str | Column) -> Column:
-    """True when the text is a plain decimal number; NULL for NULL input."""
-    return _col(c).rlike(NUMBER_PATTERN)
+def fill_blank(name: str, text: str) -> Column:
+    return F.expr(fill_blank_sql(ident(name), text))
 
 
-def cast_measure(c: str | Column) -> Column:
-    """Text to double; malformed text and NULL become NULL. The value is not trimmed first."""
-    c = _col(c)
-    return F.when(is_number(c), c.try_cast("double"))
+def is_number(name: str) -> Column:
+    return _expr(is_number_sql, name)
 
 
-def split_items(c: str | Column) -> Column:
-    """Split a comma list into its raw items. NULL and '' give an empty array; ',,' keeps
-    an empty item."""
-    c = _col(c)
-    return F.when(c.isNull() | (c == F.lit("")), F.array().cast("array<string>")).otherwise(
-        F.split(c, ",", -1))
+def cast_measure(name: str) -> Column:
+    return _expr(number_sql, name)
 
 
-def distinct_items(c: str | Column) -> Column:
-    """The distinct raw items of a comma list, compared exactly (before any trimming)."""
-    return F.array_distinct(split_items(c))
+def distinct_items(name: str) -> Column:
+    return _expr(raw_items_sql, name)
 
 
-def clean_items(c: str | Column) -> Column:
-    """Distinct raw items, each then trimmed. Items equal after trimming stay separate."""
-    return F.transform(distinct_items(c), trim_punctuation)
+def clean_items(name: str) -> Column:
+    return _expr(items_sql, name)
 
 
 def normalize_name(name: str) -> str:

@@ -1,56 +1,61 @@
 """Dense, ordered row numbers (1..n) without funnelling rows through one task.
 
 A plain ``row_number()`` over an unpartitioned window moves every row to a single task.
-Instead the rows are range-partitioned on the full sort key (Spark samples the key to pick
-the boundaries), sorted within each partition, and stored with a reliable checkpoint. The
-per-partition row counts -- one small number per partition -- give each partition its
-starting offset, and each row adds its position within the partition.
+Instead the rows are sorted globally with ``ORDER BY`` -- Spark samples the sort key,
+range-partitions the rows and sorts each partition -- and written once as Parquet, one
+file per range, files named in range order. A row's number is then the number of rows in
+the files before its own plus its position in its file (``_metadata.row_index``). Only
+one row count per file reaches the driver.
 
 A unique tie-breaker (the scan position of the row) ends the sort key, so even a single
-value repeated on a third of all rows is split across partitions; only rows equal in every
-sort column can swap numbers, which is allowed.
+value repeated on a third of all rows is split across ranges; only rows equal in every
+sort column can swap numbers, which is allowed. The written table cuts the lineage: a lost
+executor never re-runs the sort, and every reader sees the same numbering.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.session import checkpoint_root
+from larder.functions.text import ident, sql_string
+from larder.session import scratch_path
 
 _TIE = "__scan_position"
-_PID = "__partition"
 
 
-def number_rows(df: DataFrame, order: list[Column], id_col: str = "id",
-                num_partitions: int | None = None) -> DataFrame:
-    """Return ``df`` with ``id_col`` = 1..n following ``order``; the result is stored.
+def sort_key_sql(order: list[str]) -> str:
+    """One struct that sorts like ``order`` ascending with NULLs last: each SQL expression
+    is preceded by its NULL flag (false sorts first)."""
+    fields = []
+    for i, expr in enumerate(order):
+        fields += [f"'n{i}', ({expr}) IS NULL", f"'v{i}', {expr}"]
+    return f"named_struct({', '.join(fields)})"
+
+
+def number_rows(df: DataFrame, order: list[str], id_col: str = "id", path: str | None = None) -> DataFrame:
+    """Return ``df`` with ``id_col`` = 1..n following ``order``, stored at ``path``.
 
-    ``order`` lists sort expressions, for instance ``F.col('code').asc_nulls_last()``.
-    The returned DataFrame reads from a checkpoint, so its ids are fixed: every later use
-    (and a retry after a lost executor) sees the same numbering.
+    ``order`` lists SQL expressions sorted ascending with NULLs last, for instance
+    ``['`code`', '`url`']``. Without ``path`` a new folder under the checkpoint root is
+    used. The result reads the stored rows, so its numbers are fixed.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = path or scratch_path(spark, "numbered")
+    cols = [c for c in df.columns if c != id_col]
     tied = df.withColumn(_TIE, F.monotonically_increasing_id())
-    keys = list(order) + [F.col(_TIE).asc()]
-    ranged = tied.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    stored = ranged.checkpoint(eager=True)
-
-    # One row per partition: the only data that reaches the driver.
-    counts = dict(
-        (r[0], r[1]) for r in
-        stored.groupBy(F.spark_partition_id().alias(_PID)).count().collect())
-    parts = stored.rdd.getNumPartitions()
-    sizes = [counts.get(p, 0) for p in range(parts)]
-    offsets = [0] + list(accumulate(sizes))[:-1]
-
-    pid = F.spark_partition_id()
-    # monotonically_increasing_id = (partition << 33) + position within the partition.
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    start = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
-    numbered = stored.withColumn(id_col, start + position + 1).drop(_TIE)
-    return numbered.select(id_col, *[c for c in numbered.columns if c != id_col])
+    keys = ", ".join([f"{o} ASC NULLS LAST" for o in order] + [f"{_TIE} ASC"])
+    ordered = spark.sql(f"SELECT * FROM {{frame}} ORDER BY {keys}", frame=tied).drop(_TIE)
+    ordered.write.mode("overwrite").parquet(path)
+
+    stored = spark.read.parquet(path)
+    sizes = sorted((r[0], r[1]) for r in
+                   stored.select("_metadata.file_name").groupBy("file_name").count().collect())
+    starts, total = [], 0
+    for name, count in sizes:
+        starts.append(f"{sql_string(name)}, CAST({total} AS BIGINT)")
+        total += count
+    if not starts:
+        return stored.selectExpr(f"CAST(NULL AS BIGINT) AS {ident(id_col)}", *[ident(c) for c in cols])
+    number = f"element_at(map({', '.join(starts)}), _metadata.file_name) + _metadata.row_index + 1"
+    return stored.selectExpr(f"{number} AS {ident(id_col)}", *[ident(c) for c in cols])

@@ -11,68 +11,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import (clean_items, distinct_items, cast_measure, fill_blank,
-                                   trim_punctuation)
+from larder.functions.text import (fill_blank_sql, ident, items_sql, number_sql, raw_items_sql,
+                                   trim_sql)
 from larder.layout import (LIST_COLUMNS, NULL_TEXT_COLUMNS, NUMERIC_COLUMNS, TABLES,
                            UNKNOWN_COLUMNS, curated_columns, list_column_of)
 from larder.operators.ids import number_rows
 
 
-def feed_order(columns: list[str], key: str = "code") -> list[Column]:
-    """Sort order of products: ``key`` by code points, NULL last, then every other column
-    in table order, compared as text with NULL after any value."""
+def feed_order(columns: list[str], key: str = "code") -> list[str]:
+    """Sort order of products, as SQL sorted ascending with NULLs last: ``key`` by code
+    points, then every other column in table order, compared as text."""
     rest = [c for c in columns if c not in (key, "id")]
-    return [F.col(key).asc_nulls_last()] + [F.col(c).cast("string").asc_nulls_last() for c in rest]
+    return [ident(key)] + [ident(c) for c in rest]
 
 
-def assign_product_ids(feed: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def assign_product_ids(feed: DataFrame, path: str | None = None) -> DataFrame:
     """Number all feed rows 1..n in barcode order, NULL codes last; repeats keep their own id.
 
-    The numbering is stored (checkpointed), so every curated table built from the result
-    shares the same ids.
+    The ordered feed is stored (at ``path``, or a new folder under the checkpoint root), so
+    every curated table built from the result shares the same ids.
     """
-    return number_rows(feed, feed_order(feed.columns), "id", num_partitions)
+    return number_rows(feed, feed_order(feed.columns), "id", path)
 
 
-def clean_scalar(name: str, c: Column | None = None) -> Column:
-    """Trim a scalar value, then fill blanks in the columns that have a fill rule."""
-    c = trim_punctuation(F.col(name) if c is None else c)
+def scalar_sql(name: str, x: str | None = None) -> str:
+    """A scalar value trimmed, then blank-filled in the columns that have a fill rule."""
+    t = trim_sql(ident(name) if x is None else x)
     if name in UNKNOWN_COLUMNS:
-        c = fill_blank(c, "unknown")
-    elif name in NULL_TEXT_COLUMNS:
-        c = fill_blank(c, "null")
-    return c
+        return fill_blank_sql(t, "unknown")
+    if name in NULL_TEXT_COLUMNS:
+        return fill_blank_sql(t, "null")
+    return t
 
 
-def clean_column(name: str) -> Column:
+def clean_sql(name: str) -> str:
     """The curated form of one feed column: a list becomes an array of trimmed distinct raw
     items, a numeric column a double cast from the untrimmed text, anything else trimmed."""
     if name in LIST_COLUMNS:
-        return clean_items(name).alias(name)
+        return items_sql(ident(name))
     if name in NUMERIC_COLUMNS:
-        return cast_measure(name).alias(name)
-    return clean_scalar(name).alias(name)
+        return number_sql(ident(name))
+    return scalar_sql(name)
+
+
+def clean_column(name: str) -> Column:
+    return F.expr(clean_sql(name)).alias(name)
 
 
-def catalog(feed: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """One row per product with every curated column in its curated form.
+def catalog(feed: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """One row per product with curated columns in their curated form.
 
     ``feed`` is the quote-neutralized feed, numbered or not (``id`` is carried when
     present). List columns are arrays, so a product's tags travel with its measures and the
-    analyses need no joins. Unused columns are pruned by the optimizer.
+    analyses need no joins. ``columns`` limits the catalog to what a job reads.
     """
-    wanted = columns or curated_columns()
+    wanted = list(columns or curated_columns())
     keep = ["id"] if "id" in feed.columns else []
-    return feed.select(*keep, *[clean_column(c) for c in wanted])
+    return feed.selectExpr(*keep, *[f"{clean_sql(c)} AS {ident(c)}" for c in wanted])
 
 
 def curated_table(cat: DataFrame, table: str) -> DataFrame:
     """One curated table from the catalog: a projection, with the list column exploded."""
     cols = TABLES[table]
     tag = list_column_of(table)
-    if tag is None:
-        return cat.select("id", *cols)
-    return cat.select("id", *[F.explode(tag).alias(c) if c == tag else F.col(c) for c in cols])
+    return cat.selectExpr("id", *[f"explode({ident(c)}) AS {ident(c)}" if c == tag else ident(c)
+                                  for c in cols])
 
 
 def curated_tables(cat: DataFrame) -> dict[str, DataFrame]:
@@ -90,19 +93,19 @@ def split_columns(feed: DataFrame, columns: list[str] | None = None) -> DataFram
 def trim_all(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(id, column_name, value) with every value trimmed of spaces and punctuation."""
     long = split_columns(feed, columns)
-    return long.select("id", "column_name", trim_punctuation("value").alias("value"))
+    return long.selectExpr("id", "column_name", f"{trim_sql('value')} AS value")
 
 
 def fill_blank_unknown(feed: DataFrame) -> DataFrame:
     """Trimmed group and grade columns, with '' replaced by 'unknown'; NULL stays NULL."""
-    return feed.select("id", *[clean_scalar(c).alias(c) for c in UNKNOWN_COLUMNS])
+    return feed.selectExpr("id", *[f"{scalar_sql(c)} AS {ident(c)}" for c in UNKNOWN_COLUMNS])
 
 
 def fill_blank_null_text(feed: DataFrame) -> DataFrame:
     """Trimmed ``no_nutrition_data`` with '' replaced by the text 'null'; NULL stays NULL."""
-    return feed.select("id", *[clean_scalar(c).alias(c) for c in NULL_TEXT_COLUMNS])
+    return feed.selectExpr("id", *[f"{scalar_sql(c)} AS {ident(c)}" for c in NULL_TEXT_COLUMNS])
 
 
 def explode_tags(feed: DataFrame, column: str = "additives_tags") -> DataFrame:
     """(id, tag): one row per product and distinct raw item of one list column, untrimmed."""
-    return feed.select("id", F.explode(distinct_items(column)).alias("tag"))
+    return feed.selectExpr("id", f"explode({raw_items_sql(ident(column))}) AS tag")

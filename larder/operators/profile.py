@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import distinct_items, is_number
+from larder.functions.text import ident, is_number_sql, items_sql, raw_items_sql, sql_string
 from larder.layout import GRADES, LIST_COLUMNS, NUMERIC_COLUMNS, ONE_ROW_TABLES, TABLES, list_column_of
-from larder.operators.normalize import clean_column, clean_scalar
+from larder.operators.normalize import scalar_sql
 
 
 def raw_value_counts(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(column_name, value, count) for every value of every column, NULL as its own group."""
     cols = columns or [c for c in feed.columns if c != "id"]
-    long = feed.select(*cols).unpivot([], cols, "column_name", "value")
+    long = feed.selectExpr(*[ident(c) for c in cols]).unpivot([], cols, "column_name", "value")
     return long.groupBy("column_name", "value").count()
 
 
@@ -26,33 +26,28 @@ def cleaned_values(feed: DataFrame, columns: list[str] | None = None) -> DataFra
     """(id, column_name, value) after cleaning: list columns give their trimmed distinct raw
     items (no row for a NULL list), other columns one trimmed, blank-filled value each."""
     cols = columns or [c for c in feed.columns if c != "id"]
-    cells = []
-    for c in cols:
-        if c in LIST_COLUMNS:
-            values = clean_column(c)
-        else:
-            values = F.array(clean_scalar(c))
-        cells.append(F.struct(F.lit(c).alias("column_name"), values.alias("values")))
+    cells = ", ".join(
+        f"named_struct('column_name', {sql_string(c)}, 'values', "
+        f"{items_sql(ident(c)) if c in LIST_COLUMNS else 'array(' + scalar_sql(c) + ')'})"
+        for c in cols)
     keep = ["id"] if "id" in feed.columns else []
-    per_column = feed.select(*keep, F.explode(F.array(*cells)).alias("cell"))
-    return per_column.select(*keep, F.col("cell.column_name").alias("column_name"),
-                             F.explode("cell.values").alias("value"))
+    per_column = feed.selectExpr(*keep, f"explode(array({cells})) AS cell")
+    return per_column.selectExpr(*keep, "cell.column_name AS column_name", "explode(cell.`values`) AS value")
 
 
 def clean_value_counts(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(column_name, value, count) of the cleaned values of every column."""
     cols = columns or [c for c in feed.columns if c != "id"]
-    return cleaned_values(feed.select(*cols), cols).groupBy("column_name", "value").count()
+    return cleaned_values(feed.selectExpr(*[ident(c) for c in cols]), cols).groupBy("column_name", "value").count()
 
 
 def multi_valued_ids(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(column_name, id, count): products whose list column holds more than one distinct
     raw item. A per-row array size, so no shuffle is needed."""
     cols = columns or [c for c in feed.columns if c in LIST_COLUMNS]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.size(distinct_items(c)).cast("long").alias("count"))
-                      for c in cols])
-    return (feed.select("id", F.inline(F.filter(cells, lambda x: x["count"] > 1)))
+    cells = ", ".join(f"named_struct('column_name', {sql_string(c)}, "
+                      f"'count', CAST(size({raw_items_sql(ident(c))}) AS BIGINT))" for c in cols)
+    return (feed.selectExpr("id", f"inline(filter(array({cells}), x -> x.count > 1))")
             .select("column_name", "id", "count"))
 
 
@@ -62,12 +57,12 @@ def duplicate_ids(cat: DataFrame, tables: list[str] | None = None) -> DataFrame:
     A product's rows in a tag table are its kept items, so the count is the size of its
     item array: no shuffle. One-row-per-product tables never qualify.
     """
-    names = tables or list(TABLES)
-    cells = [F.struct(F.lit(t).alias("table_name"), F.size(list_column_of(t)).cast("long").alias("count"))
-             for t in names if t not in ONE_ROW_TABLES]
-    if not cells:
+    names = [t for t in (tables or list(TABLES)) if t not in ONE_ROW_TABLES and list_column_of(t) in cat.columns]
+    if not names:
         return cat.sparkSession.createDataFrame([], "table_name string, id bigint, count bigint")
-    return (cat.select("id", F.inline(F.filter(F.array(*cells), lambda x: x["count"] > 1)))
+    cells = ", ".join(f"named_struct('table_name', {sql_string(t)}, "
+                      f"'count', CAST(size({ident(list_column_of(t))}) AS BIGINT))" for t in names)
+    return (cat.selectExpr("id", f"inline(filter(array({cells}), x -> x.count > 1))")
             .select("table_name", "id", "count"))
 
 
@@ -82,6 +77,9 @@ def duplicate_ids_of_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+MISSING_MEASURES = ("proteins_100g", "sugars_100g", "carbohydrates_100g", "energy_kcal_100g")
+
+
 def missing_counts(cat: DataFrame) -> DataFrame:
     """One row: products, and products missing proteins, sugars, carbohydrates or kcal."""
     return cat.agg(
@@ -128,10 +126,10 @@ def unparseable_measures(feed: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
 
     Only the bad cells leave the row: each row filters its own array of candidates.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))
-                      for c in columns])
-    bad = F.filter(cells, lambda x: x["raw_value"].isNotNull() & ~is_number(x["raw_value"]))
-    return feed.select("id", F.inline(bad)).select("id", "column_name", "raw_value")
+    cells = ", ".join(f"named_struct('column_name', {sql_string(c)}, 'raw_value', {ident(c)})"
+                      for c in columns)
+    bad = f"filter(array({cells}), x -> x.raw_value IS NOT NULL AND NOT {is_number_sql('x.raw_value')})"
+    return feed.selectExpr("id", f"inline({bad})").select("id", "column_name", "raw_value")
 
 
 def approx_distinct_values(feed: DataFrame, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
@@ -143,14 +141,14 @@ def approx_distinct_values(feed: DataFrame, lg_k: int = 14, exact_below: int = 2
     from their distinct (column, value) pairs, deduplicated map-side.
     """
     cols = [c for c in feed.columns if c != "id"]
-    long = feed.select(*cols).unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
+    long = feed.selectExpr(*[ident(c) for c in cols]).unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
     estimates = long.groupBy("column_name").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("estimate"))
     small = [r[0] for r in estimates.where(F.col("estimate") <= exact_below).select("column_name").collect()]
     names = feed.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     result = names.join(estimates, "column_name", "left")
     if small:
-        exact = (feed.select(*small).unpivot([], small, "column_name", "value")
+        exact = (feed.selectExpr(*[ident(c) for c in small]).unpivot([], small, "column_name", "value")
                  .where(F.col("value").isNotNull()).distinct()
                  .groupBy("column_name").agg(F.count("*").alias("exact")))
         result = result.join(exact, "column_name", "left")

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.text import ident, sql_string
+
 _INTEGER = r"^-?[0-9]+$"
 
 
@@ -29,13 +31,15 @@ def _version_key(df: DataFrame, rank: int) -> F.Column:
 def apply_feed_updates(feed: DataFrame, updates: DataFrame) -> DataFrame:
     """The merged feed: same columns as ``feed``; one row per updated code, others unchanged."""
     cols = [c for c in feed.columns if c != "id"]
-    delta = updates.select(*cols, _version_key(updates, 1).alias("_key"))
+    names = [ident(c) for c in cols]
+    row = "named_struct(" + ", ".join(f"{sql_string(c)}, {ident(c)}" for c in cols) + ")"
+    delta = updates.withColumn("_key", _version_key(updates, 1)).selectExpr(*names, "_key")
     codes = delta.select("code").where(F.col("code").isNotNull()).distinct()
-    base = feed.select(*cols)
-    touched = base.join(codes, "code", "left_semi").select(*cols, _version_key(base, 0).alias("_key"))
+    base = feed.selectExpr(*names)
+    touched = base.join(codes, "code", "left_semi").withColumn("_key", _version_key(base, 0))
     untouched = base.join(codes, "code", "left_anti")
     newest = (touched.unionByName(delta)
               .groupBy("code")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_key")).alias("_row"))
-              .select("_row.*"))
-    return untouched.unionByName(newest.select(*cols))
+              .agg(F.expr(f"max_by({row}, _key)").alias("_row"))
+              .selectExpr(*[f"_row.{n}" for n in names]))
+    return untouched.unionByName(newest)

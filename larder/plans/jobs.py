@@ -13,12 +13,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.layout import TABLES, TAG_TABLES, list_column_of
 from larder.operators import analytics as A
 from larder.operators import model as M
 from larder.operators import profile as P
-from larder.operators.normalize import (assign_product_ids as number_products, catalog, clean_column, curated_table, explode_tags as _explode_tags,
+from larder.operators.normalize import (assign_product_ids as number_products, catalog, clean_sql, curated_table, explode_tags as _explode_tags,
                                         feed_order, fill_blank_null_text as _fill_null,
                                         fill_blank_unknown as _fill_unknown, split_columns as _split, trim_all)
+from larder.operators.ids import sort_key_sql
 from larder.plans import pipelines
 from larder.session import checkpoint_root
 from larder.sources.feed import normalized_names, ragged_lines, read_feed
@@ -40,9 +42,10 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, feed_path(source_dir))
 
 
-def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The catalog of the feed, without ids (analyses that do not report ids need none)."""
-    return catalog(_feed(spark, source_dir))
+def _catalog(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The catalog of the feed, limited to ``columns`` and without ids: analyses that do not
+    report ids need no numbering."""
+    return catalog(_feed(spark, source_dir), columns or None)
 
 
 def _numbered(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def _numbered(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _build(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     wh = Warehouse(spark, job_root(spark, source_dir, "curated"))
-    return wh.write(curated_table(catalog(_numbered(spark, source_dir)), table), table)
+    return wh.write(curated_table(catalog(_numbered(spark, source_dir), TABLES[table]), table), table)
 
 
 # Curated tables -------------------------------------------------------------------------
@@ -207,11 +210,12 @@ def multi_valued_ids(spark, source_dir):
 
 def duplicate_ids(spark, source_dir):
     """(table_name, id, count) for ids with several rows in a curated table."""
-    return P.duplicate_ids(catalog(_numbered(spark, source_dir)))
+    tags = [list_column_of(t) for t in TAG_TABLES]
+    return P.duplicate_ids(catalog(_numbered(spark, source_dir), tags))
 
 
 def missing_counts(spark, source_dir):
-    return P.missing_counts(_catalog(spark, source_dir))
+    return P.missing_counts(_catalog(spark, source_dir, *P.MISSING_MEASURES))
 
 
 def row_count(spark, source_dir):
@@ -220,11 +224,11 @@ def row_count(spark, source_dir):
 
 def preview_rows(spark, source_dir, table: str = "product_infos", n: int = 5):
     """Any n rows of a curated table (ids included)."""
-    return P.preview_rows(curated_table(catalog(_numbered(spark, source_dir)), table), n)
+    return P.preview_rows(curated_table(catalog(_numbered(spark, source_dir), TABLES[table]), table), n)
 
 
 def distinct_grades(spark, source_dir):
-    return P.distinct_grades(_catalog(spark, source_dir))
+    return P.distinct_grades(_catalog(spark, source_dir, "nutriscore_grade"))
 
 
 def duplicate_codes(spark, source_dir):
@@ -245,45 +249,45 @@ def ragged_feed_lines(spark, source_dir):
 # Analyses ------------------------------------------------------------------------------
 
 def top_additives(spark, source_dir):
-    return A.top_additives(_catalog(spark, source_dir))
+    return A.top_additives(_catalog(spark, source_dir, "additives_tags"))
 
 
 def top_ingredients(spark, source_dir):
-    return A.top_ingredients(_catalog(spark, source_dir))
+    return A.top_ingredients(_catalog(spark, source_dir, "ingredients_tags"))
 
 
 def top_origins(spark, source_dir):
-    return A.top_origins(_catalog(spark, source_dir))
+    return A.top_origins(_catalog(spark, source_dir, "origins_tags"))
 
 
 def category_macros(spark, source_dir):
-    return A.category_macros(_catalog(spark, source_dir))
+    return A.category_macros(_catalog(spark, source_dir, "categories_tags", *A.MACRO_MEASURES))
 
 
 def approx_category_medians(spark, source_dir):
-    return A.approx_category_medians(_catalog(spark, source_dir))
+    return A.approx_category_medians(_catalog(spark, source_dir, "categories_tags", *A.MACRO_MEASURES))
 
 
 def country_sugar_sample(spark, source_dir):
-    return A.country_sugar_sample(_catalog(spark, source_dir))
+    return A.country_sugar_sample(_catalog(spark, source_dir, "countries_fr", "sugars_100g"))
 
 
 def avg_sugar_by_country(spark, source_dir):
-    return A.avg_sugar_by_country(_catalog(spark, source_dir))
+    return A.avg_sugar_by_country(_catalog(spark, source_dir, "countries_fr", "sugars_100g"))
 
 
 def added_sugar_by_category(spark, source_dir):
-    return A.added_sugar_by_category(_catalog(spark, source_dir))
+    return A.added_sugar_by_category(_catalog(spark, source_dir, "categories_tags", "added_sugars_100g"))
 
 
 def low_sugar_brands(spark, source_dir):
-    return A.low_sugar_brands(_catalog(spark, source_dir))
+    return A.low_sugar_brands(_catalog(spark, source_dir, "brands_tags", "sugars_100g"))
 
 
 def brand_scores(spark, source_dir, brands=None, top_brands: int = 3):
     """Products of chosen brands with grade and score. Without ``brands``, the feed's
     ``top_brands`` most frequent brand tags are chosen."""
-    cat = _catalog(spark, source_dir)
+    cat = _catalog(spark, source_dir, "brands_tags", "product_name", "nutriscore_grade", "nutriscore_score")
     if brands is None:
         brands = [r[0] for r in A.top_items(cat, "brands_tags", "brand", top_brands).collect()]
         brands = brands or list(A.DEFAULT_BRANDS)
@@ -291,44 +295,48 @@ def brand_scores(spark, source_dir, brands=None, top_brands: int = 3):
 
 
 def iron_rich_in_top_categories(spark, source_dir):
-    return A.iron_rich_in_top_categories(_catalog(spark, source_dir))
+    return A.iron_rich_in_top_categories(
+        _catalog(spark, source_dir, "categories_tags", "product_name", "iron_100g"))
 
 
 def top_environmental_score(spark, source_dir, k: int = 10):
     """Highest environmental scores. Ties go to the product first in id order, which is
     the feed order, so the raw columns break ties directly and no numbering is needed."""
     feed = _feed(spark, source_dir)
-    raw = [F.col(c).alias(f"raw__{c}") for c in feed.columns]
     wanted = ("product_name", "environmental_score_score", "carbon_footprint_100g")
-    cat = feed.select(*raw, *[clean_column(c) for c in wanted])
-    order = feed_order([f"raw__{c}" for c in feed.columns], key="raw__code")
-    return A.top_environmental_score(cat, k, tie_break=order)
+    key = sort_key_sql(feed_order(feed.columns))
+    cat = feed.selectExpr(f"{key} AS feed_order", *[f"{clean_sql(c)} AS {c}" for c in wanted])
+    return A.top_environmental_score(cat, k, tie_break=[F.col("feed_order").asc()])
 
 
 def meat_fish_carbon_ranking(spark, source_dir):
-    return A.meat_fish_carbon_ranking(_catalog(spark, source_dir))
+    return A.meat_fish_carbon_ranking(
+        _catalog(spark, source_dir, "product_name", "carbon_footprint_from_meat_or_fish_100g"))
 
 
 def env_grade_by_origin(spark, source_dir):
-    return A.env_grade_by_origin(_catalog(spark, source_dir))
+    return A.env_grade_by_origin(
+        _catalog(spark, source_dir, "origins_tags", "product_name", "environmental_score_grade"))
 
 
 def origin_grade_counts(spark, source_dir):
-    return A.origin_grade_counts(_catalog(spark, source_dir))
+    return A.origin_grade_counts(
+        _catalog(spark, source_dir, "origins_tags", "product_name", "environmental_score_grade"))
 
 
 def grade_distribution(spark, source_dir):
-    return A.grade_distribution(_catalog(spark, source_dir))
+    return A.grade_distribution(_catalog(spark, source_dir, "nutriscore_grade"))
 
 
 def nutrient_correlation(spark, source_dir):
-    return A.nutrient_correlation(_catalog(spark, source_dir))
+    return A.nutrient_correlation(_catalog(spark, source_dir, *A.CORRELATION_MEASURES))
 
 
 # Grade model ---------------------------------------------------------------------------
 
 def _features(spark, source_dir):
-    return M.grade_features(catalog(_numbered(spark, source_dir)))
+    return M.grade_features(catalog(_numbered(spark, source_dir),
+                                    ("product_name", "nutriscore_grade", *M.FEATURES)))
 
 
 def grade_features(spark, source_dir):
@@ -411,7 +419,7 @@ def export_curated_csv(spark, source_dir, table: str = "product_infos"):
     root = job_root(spark, source_dir, "export_csv")
     wh = Warehouse(spark, f"{root}/tables")
     numbered = pipelines.store_numbered_feed(_feed(spark, source_dir), wh)
-    stored = wh.write(curated_table(catalog(numbered), table), table)
+    stored = wh.write(curated_table(catalog(numbered, TABLES[table]), table), table)
     return export_in_id_order(stored, f"{root}/export/{table}")
 
 

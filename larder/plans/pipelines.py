@@ -44,8 +44,9 @@ def table_summary(cat: DataFrame, tables: list[str] | None = None) -> DataFrame:
 
 
 def store_numbered_feed(feed: DataFrame, warehouse: Warehouse, name: str = "feed") -> DataFrame:
-    """Number the feed once and store it; returns the stored copy."""
-    return warehouse.write(assign_product_ids(feed), name)
+    """Number the feed once and store it with its ids; returns the stored copy."""
+    ordered = assign_product_ids(feed, warehouse.path(f"{name}_in_id_order"))
+    return warehouse.write(ordered, name)
 
 
 def write_curated(numbered: DataFrame, warehouse: Warehouse, export_root: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from larder.functions.text import neutralize_quotes, normalize_name
+from larder.functions.text import ident, normalize_name, quotes_sql
 
 
 class FeedFormatError(ValueError):
@@ -34,16 +34,23 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_names(df.columns))
 
 
+def clean_feed(df: DataFrame, skip: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Curated names and '"' replaced by '_' in every string column, in one projection."""
+    names = normalized_names(df.columns)
+    return df.selectExpr(*[
+        f"{quotes_sql(ident(raw)) if (raw not in skip and isinstance(t, StringType)) else ident(raw)} "
+        f"AS {ident(name)}"
+        for (raw, t), name in zip(((f.name, f.dataType) for f in df.schema.fields), names)])
+
+
 def clean_quotes(df: DataFrame, skip: tuple[str, ...] = ("id",)) -> DataFrame:
     """Replace '"' with '_' in every string column (one projection, no shuffle)."""
-    return df.select(*[
-        neutralize_quotes(c).alias(c) if (c not in skip and isinstance(t, StringType)) else F.col(c)
-        for c, t in ((f.name, f.dataType) for f in df.schema.fields)])
+    return clean_feed(df, skip)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Load a feed stored as Parquet: curated names, quotes neutralized."""
-    return clean_quotes(normalize_headers(spark.read.parquet(path)))
+    return clean_feed(spark.read.parquet(path))
 
 
 def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +69,7 @@ def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
           .option("escape", "\u0000").option("mode", "FAILFAST").option("enforceSchema", "false")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .schema(schema).csv(path))
-    return clean_quotes(normalize_headers(df))
+    return clean_feed(df)
 
 
 def _fields(line):
@@ -90,8 +97,9 @@ def ragged_lines(lines: DataFrame) -> DataFrame:
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Parse raw export lines into the feed, failing on any malformed input.
 
-    Checks, in one aggregate pass, that every file has a header, that all headers are
-    equal and that no data line is ragged; raises :class:`FeedFormatError` otherwise.
+    Checks, before anything is parsed, that every file has a header, that all headers are
+    equal and that no data line is ragged; raises :class:`FeedFormatError` otherwise. Only
+    at most two header lines and one ragged line reach the driver.
     Values are split at tabs; an empty field is NULL; quotes are data (then neutralized).
     """
     lines = lines.dropDuplicates(["source_file", "line_number"])
@@ -114,5 +122,5 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     names = normalized_names(raw_names)
     fields = _fields(F.col("line"))
     data = lines.where(F.col("line_number") > 1).select(fields.alias("f"))
-    return data.select(*[
-        neutralize_quotes(F.nullif(F.col("f")[i], F.lit(""))).alias(n) for i, n in enumerate(names)])
+    cells = [quotes_sql("nullif(f[%d], '')" % i) for i in range(len(names))]
+    return data.selectExpr(*[f"{c} AS {ident(n)}" for c, n in zip(cells, names)])

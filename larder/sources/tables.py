@@ -64,8 +64,6 @@ def export_in_id_order(table: DataFrame, path: str) -> DataFrame:
     The rows are numbered once in id order and stored; the export is written from that
     same numbering, so part file k holds lines after those of part file k-1.
     """
-    numbered = number_rows(table, [F.col("id").asc()], "line_number")
-    cols = [c for c in table.columns]
-    (numbered.sortWithinPartitions("line_number").select(*cols)
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    numbered = number_rows(table, ["`id`"], "line_number")
+    numbered.select(*table.columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return numbered.select("line_number", "id")

@@ -13,8 +13,7 @@ keys = st.one_of(st.none(), st.sampled_from(["", "0", "00", "1", "10", "9", "a",
 @given(rows=st.lists(st.tuples(keys, keys), max_size=40), parts=st.integers(1, 6))
 def test_numbers_are_dense_and_ordered(spark, rows, parts):
     df = spark.createDataFrame(rows, "k string, v string").repartition(parts)
-    order = [F.col("k").asc_nulls_last(), F.col("v").asc_nulls_last()]
-    got = number_rows(df, order, "id", num_partitions=parts).collect()
+    got = number_rows(df, ["k", "v"], "id").collect()
     assert sorted(r["id"] for r in got) == list(range(1, len(rows) + 1))
 
     def key(r):
@@ -33,8 +32,12 @@ def test_one_hot_key_is_spread_over_partitions(spark):
     n = 3000
     df = spark.range(n).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
         F.col("id").cast("string")).alias("k"))
-    numbered = number_rows(df, [F.col("k").asc_nulls_last()], "id", num_partitions=6)
-    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < n / 3
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(df, ["k"], "id")
+        sizes = [r["count"] for r in numbered.groupBy("_metadata.file_name").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 3 and max(sizes) < n / 3
     ids = numbered.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()
     assert tuple(ids) == (1, n, n)

@@ -34,11 +34,13 @@ def test_top_k_is_taken_per_partition(spark, data_dir):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_numbering_never_uses_a_single_partition(spark, data_dir):
-    numbered = assign_product_ids(_feed(spark, data_dir))
-    plan = _plan(numbered.select("id", "code"))
-    assert "SinglePartition" not in plan
-    assert "Window" not in plan
+def test_numbering_sorts_by_range_never_in_a_single_partition(spark, data_dir):
+    feed = _feed(spark, data_dir)
+    ordered = spark.sql("SELECT * FROM {f} ORDER BY code ASC NULLS LAST", f=feed)
+    plan = _plan(ordered)
+    assert "rangepartitioning" in plan and "SinglePartition" not in plan
+    numbered = assign_product_ids(feed)
+    assert "Window" not in _plan(numbered.select("id", "code"))
 
 
 def test_semi_join_broadcasts_only_the_bounded_top(spark, data_dir):
