@@ -59,9 +59,11 @@ def raw_items_sql(x: str) -> str:
             f"ELSE split({x}, ',', -1) END)")
 
 
-def items_sql(x: str) -> str:
-    """Distinct raw items, each then trimmed; items equal after trimming stay separate."""
-    return f"transform({raw_items_sql(x)}, item -> {trim_sql('item')})"
+def items_sql(x: str, dedup_after_trim: bool = False) -> str:
+    """Distinct raw items, each then trimmed; items equal after trimming stay separate
+    unless ``dedup_after_trim`` also removes repeats left by the trim."""
+    trimmed = f"transform({raw_items_sql(x)}, item -> {trim_sql('item')})"
+    return f"array_distinct({trimmed})" if dedup_after_trim else trimmed
 
 
 def _expr(builder, name: str) -> Column:

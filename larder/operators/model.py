@@ -10,6 +10,7 @@ Spark's objective with ``regParam = 1 / n_train`` and no standardisation.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -103,15 +104,22 @@ def prepare(features: DataFrame, fraction: float = 0.2, seed: int = 42,
     return _assembled(rows), means
 
 
-def fit_grade_model(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> LogisticRegressionModel:
-    """Fit the multinomial model on assembled training rows (``features``, ``label``)."""
+def fit_grade_model(train: DataFrame, max_iter: int = 1000, tol: float = 1e-8,
+                    rows_per_partition: int = 200_000) -> LogisticRegressionModel:
+    """Fit the multinomial model on assembled training rows (``features``, ``label``).
+
+    Every optimiser iteration is one pass over the rows, so the rows are coalesced to about
+    ``rows_per_partition`` per partition: small inputs do not pay for idle tasks at every
+    iteration, large inputs keep the cluster's parallelism.
+    """
     n = train.count()
     if n == 0:
         raise ValueError("no training rows")
+    parts = max(1, min(train.rdd.getNumPartitions(), math.ceil(n / rows_per_partition)))
     lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label",
                             maxIter=max_iter, tol=tol, regParam=1.0 / n, elasticNetParam=0.0,
                             standardization=False, fitIntercept=True)
-    return lr.fit(train)
+    return lr.fit(train.coalesce(parts))
 
 
 def train_grade_model(features: DataFrame, fraction: float = 0.2, seed: int = 42,

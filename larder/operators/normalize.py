@@ -44,11 +44,11 @@ def scalar_sql(name: str, x: str | None = None) -> str:
     return t
 
 
-def clean_sql(name: str) -> str:
+def clean_sql(name: str, dedup_after_trim: bool = False) -> str:
     """The curated form of one feed column: a list becomes an array of trimmed distinct raw
     items, a numeric column a double cast from the untrimmed text, anything else trimmed."""
     if name in LIST_COLUMNS:
-        return items_sql(ident(name))
+        return items_sql(ident(name), dedup_after_trim)
     if name in NUMERIC_COLUMNS:
         return number_sql(ident(name))
     return scalar_sql(name)
@@ -58,16 +58,19 @@ def clean_column(name: str) -> Column:
     return F.expr(clean_sql(name)).alias(name)
 
 
-def catalog(feed: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+def catalog(feed: DataFrame, columns: tuple[str, ...] | list[str] | None = None,
+            dedup_after_trim: bool = False) -> DataFrame:
     """One row per product with curated columns in their curated form.
 
     ``feed`` is the quote-neutralized feed, numbered or not (``id`` is carried when
     present). List columns are arrays, so a product's tags travel with its measures and the
-    analyses need no joins. ``columns`` limits the catalog to what a job reads.
+    analyses need no joins. ``columns`` limits the catalog to what a job reads. Items are
+    deduplicated before trimming, so 'a, a' keeps two equal items; ``dedup_after_trim``
+    removes those repeats too.
     """
     wanted = list(columns or curated_columns())
     keep = ["id"] if "id" in feed.columns else []
-    return feed.selectExpr(*keep, *[f"{clean_sql(c)} AS {ident(c)}" for c in wanted])
+    return feed.selectExpr(*keep, *[f"{clean_sql(c, dedup_after_trim)} AS {ident(c)}" for c in wanted])
 
 
 def curated_table(cat: DataFrame, table: str) -> DataFrame:

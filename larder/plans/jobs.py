@@ -3,13 +3,17 @@ input tables (``food_feed.parquet``, ``feed_updates.parquet``, ``feed_lines.parq
 
 Jobs that write tables put them under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), in a folder named after the input folder and the job, and
-replace what an earlier run wrote there.
+replace what an earlier run wrote there. The numbered feed and the fitted grade model are
+kept per version of the source files (a digest of their names, sizes and modification
+times), so all jobs over the same input share one numbering and one model.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +21,10 @@ from larder.layout import TABLES, TAG_TABLES, list_column_of
 from larder.operators import analytics as A
 from larder.operators import model as M
 from larder.operators import profile as P
-from larder.operators.normalize import (assign_product_ids as number_products, catalog, clean_sql, curated_table, explode_tags as _explode_tags,
+from larder.operators.ids import sort_key_sql
+from larder.operators.normalize import (catalog, clean_sql, curated_table, explode_tags as _explode_tags,
                                         feed_order, fill_blank_null_text as _fill_null,
                                         fill_blank_unknown as _fill_unknown, split_columns as _split, trim_all)
-from larder.operators.ids import sort_key_sql
 from larder.plans import pipelines
 from larder.session import checkpoint_root
 from larder.sources.feed import normalized_names, ragged_lines, read_feed
@@ -48,8 +52,35 @@ def _catalog(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     return catalog(_feed(spark, source_dir), columns or None)
 
 
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files behind ``path``: names, sizes and modification times.
+
+    Read from Spark's file metadata columns; only one row per file reaches the driver."""
+    files = (spark.read.parquet(path)
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             .distinct().collect())
+    text = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files))
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` if a completed write left it there, else None."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _numbered(spark: SparkSession, source_dir: str) -> DataFrame:
-    return number_products(_feed(spark, source_dir))
+    """The feed with product ids, numbered once per version of the source files and stored;
+    every job of the same input reuses it, so ids agree across all jobs and tables."""
+    version = source_fingerprint(spark, feed_path(source_dir))
+    wh = Warehouse(spark, f"{job_root(spark, source_dir, 'numbered')}/{version}")
+    stored = _stored(spark, wh.path("feed"))
+    if stored is not None:
+        return stored
+    return pipelines.store_numbered_feed(_feed(spark, source_dir), wh)
 
 
 def _build(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -154,9 +185,7 @@ def normalize_headers(spark, source_dir):
 
 def assign_product_ids(spark, source_dir):
     """(id, code): ids 1..n in barcode order, NULL codes last; the numbered feed is stored."""
-    wh = Warehouse(spark, job_root(spark, source_dir, "curated"))
-    stored = pipelines.store_numbered_feed(_feed(spark, source_dir), wh)
-    return stored.select("id", "code")
+    return _numbered(spark, source_dir).select("id", "code")
 
 
 def split_columns(spark, source_dir):
@@ -356,8 +385,24 @@ def train_validation_split(spark, source_dir):
     return M.train_validation_split(labelled)
 
 
-def fit_grade_model(spark, source_dir):
+def _grade_run(spark, source_dir) -> tuple[M.GradeModelRun, str]:
+    """Train the grade model for the current numbered feed, or load the model and the
+    prepared rows kept by an earlier run on the same feed version."""
+    version = source_fingerprint(spark, feed_path(source_dir))
+    root = f"{job_root(spark, source_dir, 'grades')}/{version}"
+    prepared = _stored(spark, f"{root}/prepared")
+    if prepared is not None and _stored(spark, f"{root}/model/data") is not None:
+        model = LogisticRegressionModel.load(f"{root}/model")
+        return M.GradeModelRun(model, prepared, {}, -1), root
     run = M.train_grade_model(_features(spark, source_dir))
+    run.model.write().overwrite().save(f"{root}/model")
+    run.prepared.write.mode("overwrite").parquet(f"{root}/prepared")
+    return M.GradeModelRun(run.model, spark.read.parquet(f"{root}/prepared"), run.means, run.n_train), root
+
+
+def fit_grade_model(spark, source_dir):
+    """(grade, term, coefficient) of the model fitted on the training split."""
+    run, _ = _grade_run(spark, source_dir)
     return M.coefficient_table(run.model)
 
 
@@ -367,16 +412,14 @@ def _validation_predictions(run: M.GradeModelRun) -> DataFrame:
 
 
 def grade_classification_report(spark, source_dir):
-    run = M.train_grade_model(_features(spark, source_dir))
+    run, _ = _grade_run(spark, source_dir)
     return M.classification_report(_validation_predictions(run))
 
 
 def predict_missing_grades(spark, source_dir):
-    """Fit on the training split, report validation metrics, store the model, the report
-    and the predictions; returns (id, product_name, predicted_nutriscore_grade)."""
-    root = job_root(spark, source_dir, "grades")
-    run = M.train_grade_model(_features(spark, source_dir))
-    run.model.write().overwrite().save(f"{root}/model")
+    """Fit on the training split (or reuse the kept model), report validation metrics and
+    store the report and the predictions; returns (id, product_name, predicted grade)."""
+    run, root = _grade_run(spark, source_dir)
     wh = Warehouse(spark, root)
     wh.write(M.classification_report(_validation_predictions(run)), "validation_report")
     todo = run.prepared.where(F.col("role") == "predict")
@@ -418,8 +461,7 @@ def export_curated_csv(spark, source_dir, table: str = "product_infos"):
     """Export one curated table as CSV in id order; returns (line_number, id) per line."""
     root = job_root(spark, source_dir, "export_csv")
     wh = Warehouse(spark, f"{root}/tables")
-    numbered = pipelines.store_numbered_feed(_feed(spark, source_dir), wh)
-    stored = wh.write(curated_table(catalog(numbered, TABLES[table]), table), table)
+    stored = wh.write(curated_table(catalog(_numbered(spark, source_dir), TABLES[table]), table), table)
     return export_in_id_order(stored, f"{root}/export/{table}")
 
 

@@ -29,6 +29,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def register_views(self, names, prefix: str = "off_") -> None:
+        """Expose stored tables to ad hoc ``spark.sql`` as temporary views ``off_<name>``."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+
 
 CSV_OPTIONS = {
     "header": "true",

@@ -97,3 +97,11 @@ def test_empty_feed_gives_empty_tables(spark):
     tables = curated_tables(catalog(numbered))
     assert all(t.count() == 0 for t in tables.values())
     assert numbered.where(F.col("id").isNotNull()).count() == 0
+
+
+def test_dedup_after_trim_is_opt_in(spark):
+    feed = clean_quotes(make_feed(spark, EDGE_ROWS))
+    default = catalog(feed, ["categories_tags"]).where("size(categories_tags) = 2").collect()
+    merged = catalog(feed, ["categories_tags"], dedup_after_trim=True).collect()
+    assert sorted(default[0]["categories_tags"]) == ["en:snacks", "en:snacks"]
+    assert max(len(r["categories_tags"]) for r in merged if "en:snacks" in r["categories_tags"]) == 1
