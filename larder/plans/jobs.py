@@ -434,7 +434,9 @@ def predicted_grade_counts(spark, source_dir):
 # Whole pipelines -----------------------------------------------------------------------
 
 def import_feed(spark, source_dir):
-    return pipelines.import_feed(spark, _feed(spark, source_dir), job_root(spark, source_dir, "import"))
+    """Write the 19 curated tables and their CSV exports; returns their row counts."""
+    return pipelines.import_feed(spark, _feed(spark, source_dir), job_root(spark, source_dir, "import"),
+                                 _numbered(spark, source_dir))
 
 
 def import_feed_files(spark, source_dir):
@@ -449,12 +451,15 @@ def refresh_curated_tables(spark, source_dir):
 
 
 def explore_feed(spark, source_dir):
-    return pipelines.explore_feed(spark, _feed(spark, source_dir), job_root(spark, source_dir, "explore"))
+    """Profiles before and after cleaning, written and exported by stage."""
+    return pipelines.explore_feed(spark, _feed(spark, source_dir), job_root(spark, source_dir, "explore"),
+                                  _numbered(spark, source_dir))
 
 
 def run_notebook_analyses(spark, source_dir):
+    """Every notebook analysis over the imported tables, each written as a table."""
     return pipelines.run_notebook_analyses(spark, _feed(spark, source_dir),
-                                           job_root(spark, source_dir, "notebook"))
+                                           job_root(spark, source_dir, "notebook"), _numbered(spark, source_dir))
 
 
 def export_curated_csv(spark, source_dir, table: str = "product_infos"):

@@ -60,11 +60,14 @@ def write_curated(numbered: DataFrame, warehouse: Warehouse, export_root: str |
     return warehouse.write(table_summary(cat), "import_summary")
 
 
-def import_feed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+def import_feed(spark: SparkSession, feed: DataFrame, root: str, numbered: DataFrame | None = None) -> DataFrame:
     """Number the feed, store it, write the 19 curated tables under ``root``/tables and
-    export each one as CSV under ``root``/export. Returns the table summary."""
+    export each one as CSV under ``root``/export. Returns the table summary.
+
+    ``numbered`` is an already stored numbering of the same feed, when one exists."""
     wh = Warehouse(spark, f"{root}/tables")
-    numbered = store_numbered_feed(feed, wh)
+    if numbered is None:
+        numbered = store_numbered_feed(feed, wh)
     return write_curated(numbered, wh, f"{root}/export")
 
 
@@ -84,14 +87,15 @@ def refresh_curated_tables(spark: SparkSession, feed: DataFrame, updates: DataFr
     return write_curated(numbered, wh, f"{root}/export")
 
 
-def explore_feed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+def explore_feed(spark: SparkSession, feed: DataFrame, root: str, numbered: DataFrame | None = None) -> DataFrame:
     """Profile every column before and after cleaning, find multi-valued ids and ids
     repeated in curated tables; write each statistic and export it as CSV by stage.
 
     Returns (stage, subject, stat_rows) for every column, list column and curated table.
     """
     wh = Warehouse(spark, f"{root}/stats")
-    numbered = store_numbered_feed(feed, Warehouse(spark, f"{root}/tables"))
+    if numbered is None:
+        numbered = store_numbered_feed(feed, Warehouse(spark, f"{root}/tables"))
     columns = [c for c in numbered.columns if c != "id"]
     lists = [c for c in columns if c in LIST_COLUMNS]
     stats = {
@@ -134,10 +138,11 @@ def notebook_analyses(cat: DataFrame, products: DataFrame) -> dict[str, DataFram
     }
 
 
-def run_notebook_analyses(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+def run_notebook_analyses(spark: SparkSession, feed: DataFrame, root: str,
+                          numbered: DataFrame | None = None) -> DataFrame:
     """Import the feed, run every analysis over the stored result and write each one as
     a table. Returns (analysis, result_rows)."""
-    import_feed(spark, feed, root)
+    import_feed(spark, feed, root, numbered)
     tables = Warehouse(spark, f"{root}/tables")
     cat = catalog(tables.read("feed"))
     results = Warehouse(spark, f"{root}/analyses")
