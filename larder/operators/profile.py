@@ -135,27 +135,22 @@ def unparseable_measures(feed: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
 def approx_distinct_values(feed: DataFrame, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
     """(column_name, approx_distinct): estimated distinct non-NULL values of every column.
 
-    The columns are unpivoted inside the scan and one HyperLogLog sketch (2^lg_k buckets,
-    about 0.8% standard error at 14) is kept per column, merged across partitions, so the
-    shuffle carries only sketches. Columns whose estimate is small are then counted exactly
-    from their distinct (column, value) pairs, deduplicated map-side.
+    One global aggregate keeps a HyperLogLog sketch per column (2^lg_k buckets, about 0.8%
+    standard error at 14): each task holds one bounded sketch per column and only sketches
+    are shuffled. Columns estimated below ``exact_below`` are then counted exactly with a
+    second global aggregate of their distinct values, whose size that estimate bounds.
+    Only one number per column reaches the driver.
     """
     cols = [c for c in feed.columns if c != "id"]
-    long = feed.selectExpr(*[ident(c) for c in cols]).unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
-    estimates = long.groupBy("column_name").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("estimate"))
-    small = [r[0] for r in estimates.where(F.col("estimate") <= exact_below).select("column_name").collect()]
-    names = feed.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    result = names.join(estimates, "column_name", "left")
+    est = feed.selectExpr(*[f"hll_sketch_estimate(hll_sketch_agg({ident(c)}, {lg_k})) AS {ident(c)}"
+                            for c in cols]).first()
+    counts = {c: int(est[c] or 0) for c in cols}
+    small = [c for c in cols if counts[c] < exact_below]
     if small:
-        exact = (feed.selectExpr(*[ident(c) for c in small]).unpivot([], small, "column_name", "value")
-                 .where(F.col("value").isNotNull()).distinct()
-                 .groupBy("column_name").agg(F.count("*").alias("exact")))
-        result = result.join(exact, "column_name", "left")
-        value = F.coalesce(F.col("exact"), F.col("estimate"))
-    else:
-        value = F.col("estimate")
-    return result.select("column_name", F.coalesce(value, F.lit(0)).cast("long").alias("approx_distinct"))
+        exact = feed.selectExpr(*[f"size(collect_set({ident(c)})) AS {ident(c)}" for c in small]).first()
+        counts.update({c: int(exact[c]) for c in small})
+    return feed.sparkSession.createDataFrame([(c, counts[c]) for c in cols],
+                                             "column_name string, approx_distinct bigint")
 
 
 def subject_counts(stat: DataFrame, key: str, subjects: list[str], stage: str) -> DataFrame:

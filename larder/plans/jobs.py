@@ -418,9 +418,13 @@ def grade_classification_report(spark, source_dir):
 
 def predict_missing_grades(spark, source_dir):
     """Fit on the training split (or reuse the kept model), report validation metrics and
-    store the report and the predictions; returns (id, product_name, predicted grade)."""
+    store the report and the predictions; returns (id, product_name, predicted grade).
+    Predictions already stored for the same feed version and model are returned as they are."""
     run, root = _grade_run(spark, source_dir)
     wh = Warehouse(spark, root)
+    stored = _stored(spark, wh.path("predictions"))
+    if stored is not None and _stored(spark, wh.path("validation_report")) is not None:
+        return stored
     wh.write(M.classification_report(_validation_predictions(run)), "validation_report")
     todo = run.prepared.where(F.col("role") == "predict")
     preds = M.predict(run.model, todo).select("id", "product_name", "predicted_nutriscore_grade")

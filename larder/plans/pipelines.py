@@ -144,7 +144,7 @@ def run_notebook_analyses(spark: SparkSession, feed: DataFrame, root: str,
     a table. Returns (analysis, result_rows)."""
     import_feed(spark, feed, root, numbered)
     tables = Warehouse(spark, f"{root}/tables")
-    cat = catalog(tables.read("feed"))
+    cat = catalog(numbered if numbered is not None else tables.read("feed"))
     results = Warehouse(spark, f"{root}/analyses")
     rows = []
     for name, df in notebook_analyses(cat, tables.read("product_infos")).items():

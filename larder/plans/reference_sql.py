@@ -53,7 +53,7 @@ _CURATED = list(dict.fromkeys(c for cols in TABLES.values() for c in cols))
 
 # The feed with quotes neutralized and ids 1..n in feed order (q), and the catalog (cat):
 # one row per product with curated columns, lists as arrays of cleaned items.
-_BASE = (f"WITH q AS (SELECT {_QUOTED} FROM food_feed), "
+CATALOG_CTE = (f"WITH q AS (SELECT {_QUOTED} FROM food_feed), "
          f"k AS (SELECT row_number() OVER (ORDER BY {_ORDER}) AS id, * FROM q), "
          f"cat AS (SELECT id, {', '.join(f'{_clean(c)} AS {c}' for c in _CURATED)} FROM k)")
 
@@ -61,11 +61,11 @@ _BASE = (f"WITH q AS (SELECT {_QUOTED} FROM food_feed), "
 def _table(name: str) -> str:
     cols = TABLES[name]
     sel = ", ".join(f"unnest({c}) AS {c}" if c in LIST_COLUMNS else c for c in cols)
-    return f"{_BASE} SELECT id, {sel} FROM cat"
+    return f"{CATALOG_CTE} SELECT id, {sel} FROM cat"
 
 
 def _top(column: str, alias: str, k: int = 10) -> str:
-    return (f"{_BASE} SELECT {alias}, CAST(count(*) AS BIGINT) AS count FROM "
+    return (f"{CATALOG_CTE} SELECT {alias}, CAST(count(*) AS BIGINT) AS count FROM "
             f"(SELECT unnest({column}) AS {alias} FROM cat) GROUP BY {alias} "
             f"ORDER BY count DESC, {alias} ASC LIMIT {k}")
 
@@ -77,63 +77,63 @@ TOP_INGREDIENTS = _top("ingredients_tags", "ingredient")
 TOP_ORIGINS = _top("origins_tags", "origin")
 
 CATEGORY_MACROS = (
-    f"{_BASE} SELECT category, avg(fat_100g) AS avg_fat, avg(carbohydrates_100g) AS avg_carbohydrates, "
+    f"{CATALOG_CTE} SELECT category, avg(fat_100g) AS avg_fat, avg(carbohydrates_100g) AS avg_carbohydrates, "
     "avg(proteins_100g) AS avg_proteins, median(fat_100g) AS median_fat, "
     "median(carbohydrates_100g) AS median_carbohydrates, median(proteins_100g) AS median_proteins "
     "FROM (SELECT unnest(categories_tags) AS category, fat_100g, carbohydrates_100g, proteins_100g FROM cat) "
     "GROUP BY category")
 
 AVG_SUGAR_BY_COUNTRY = (
-    f"{_BASE} SELECT country, avg(sugars_100g) AS avg_sugars FROM "
+    f"{CATALOG_CTE} SELECT country, avg(sugars_100g) AS avg_sugars FROM "
     "(SELECT unnest(countries_fr) AS country, sugars_100g FROM cat WHERE sugars_100g IS NOT NULL) "
     "GROUP BY country ORDER BY avg_sugars DESC, country")
 
 ADDED_SUGAR_BY_CATEGORY = (
-    f"{_BASE} SELECT unnest(categories_tags) AS category, added_sugars_100g AS added_sugars "
+    f"{CATALOG_CTE} SELECT unnest(categories_tags) AS category, added_sugars_100g AS added_sugars "
     "FROM cat WHERE added_sugars_100g IS NOT NULL")
 
 LOW_SUGAR_BRANDS = (
-    f"{_BASE} SELECT brand, CAST(round(avg(CAST(sugars_100g AS DECIMAL(28, 9))), 2) AS DOUBLE) AS avg_sugars "
+    f"{CATALOG_CTE} SELECT brand, CAST(round(avg(CAST(sugars_100g AS DECIMAL(28, 9))), 2) AS DOUBLE) AS avg_sugars "
     "FROM (SELECT unnest(brands_tags) AS brand, sugars_100g FROM cat WHERE sugars_100g IS NOT NULL) "
     "GROUP BY brand HAVING avg(CAST(sugars_100g AS DECIMAL(28, 9))) <= 10 "
     "ORDER BY avg_sugars DESC, brand LIMIT 20")
 
 IRON_RICH_IN_TOP_CATEGORIES = (
-    f"{_BASE}, pairs AS (SELECT unnest(categories_tags) AS category, product_name, iron_100g AS iron_content "
+    f"{CATALOG_CTE}, pairs AS (SELECT unnest(categories_tags) AS category, product_name, iron_100g AS iron_content "
     "FROM cat WHERE iron_100g > 5), "
     "top AS (SELECT category FROM pairs GROUP BY category ORDER BY count(*) DESC, category LIMIT 10) "
     "SELECT category, product_name, iron_content FROM pairs WHERE category IN (SELECT category FROM top) "
     "ORDER BY category, iron_content DESC")
 
 TOP_ENVIRONMENTAL_SCORE = (
-    f"{_BASE} SELECT product_name, environmental_score_score AS environmental_score, "
+    f"{CATALOG_CTE} SELECT product_name, environmental_score_score AS environmental_score, "
     "carbon_footprint_100g AS carbon_footprint FROM cat WHERE environmental_score_score IS NOT NULL "
     "ORDER BY environmental_score_score DESC, id LIMIT 10")
 
 MEAT_FISH_CARBON_RANKING = (
-    f"{_BASE} SELECT product_name, carbon_footprint_from_meat_or_fish_100g FROM cat "
+    f"{CATALOG_CTE} SELECT product_name, carbon_footprint_from_meat_or_fish_100g FROM cat "
     "WHERE carbon_footprint_from_meat_or_fish_100g IS NOT NULL "
     "ORDER BY carbon_footprint_from_meat_or_fish_100g DESC")
 
 _ORIGIN_ROWS = ("SELECT unnest(origins_tags) AS origin, product_name, "
                 "environmental_score_grade AS environmental_grade FROM cat")
 ENV_GRADE_BY_ORIGIN = (
-    f"{_BASE} SELECT * FROM ({_ORIGIN_ROWS}) WHERE origin IN ('en:france', 'en:italy', 'en:european-union') "
+    f"{CATALOG_CTE} SELECT * FROM ({_ORIGIN_ROWS}) WHERE origin IN ('en:france', 'en:italy', 'en:european-union') "
     "ORDER BY origin, environmental_grade NULLS LAST")
 
 ORIGIN_GRADE_COUNTS = (
-    f"{_BASE} SELECT origin, environmental_grade, CAST(count(*) AS BIGINT) AS count FROM ({_ORIGIN_ROWS}) "
+    f"{CATALOG_CTE} SELECT origin, environmental_grade, CAST(count(*) AS BIGINT) AS count FROM ({_ORIGIN_ROWS}) "
     "WHERE origin IN ('en:france', 'en:italy', 'en:european-union') AND environmental_grade IS NOT NULL "
     "GROUP BY origin, environmental_grade")
 
 GRADE_DISTRIBUTION = (
-    f"{_BASE} SELECT nutriscore_grade, CAST(count(*) AS BIGINT) AS count FROM cat "
+    f"{CATALOG_CTE} SELECT nutriscore_grade, CAST(count(*) AS BIGINT) AS count FROM cat "
     "WHERE nutriscore_grade IS NOT NULL GROUP BY nutriscore_grade ORDER BY count DESC, nutriscore_grade")
 
 _CORR = ("fat_100g", "carbohydrates_100g", "proteins_100g", "fiber_100g", "salt_100g", "sugars_100g",
          "energy_kcal_100g")
 NUTRIENT_CORRELATION = (
-    f"{_BASE}, rows AS (SELECT * FROM cat WHERE {' AND '.join(f'{c} IS NOT NULL' for c in _CORR)}) "
+    f"{CATALOG_CTE}, rows AS (SELECT * FROM cat WHERE {' AND '.join(f'{c} IS NOT NULL' for c in _CORR)}) "
     + " UNION ALL ".join(
         f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
         + (f"CASE WHEN count(*) >= 2 AND stddev_samp({a}) > 0 THEN 1.0 END AS corr FROM rows" if a == b else
@@ -142,7 +142,7 @@ NUTRIENT_CORRELATION = (
         for a in _CORR for b in _CORR))
 
 MISSING_COUNTS = (
-    f"{_BASE} SELECT CAST(count(*) AS BIGINT) AS total_rows, "
+    f"{CATALOG_CTE} SELECT CAST(count(*) AS BIGINT) AS total_rows, "
     "CAST(count(*) FILTER (WHERE proteins_100g IS NULL) AS BIGINT) AS missing_proteins, "
     "CAST(count(*) FILTER (WHERE sugars_100g IS NULL) AS BIGINT) AS missing_sugars, "
     "CAST(count(*) FILTER (WHERE carbohydrates_100g IS NULL) AS BIGINT) AS missing_carbohydrates, "
@@ -151,7 +151,7 @@ MISSING_COUNTS = (
 ROW_COUNT = "SELECT CAST(count(*) AS BIGINT) AS rows FROM food_feed"
 
 DISTINCT_GRADES = (
-    f"{_BASE} SELECT DISTINCT nutriscore_grade, "
+    f"{CATALOG_CTE} SELECT DISTINCT nutriscore_grade, "
     f"coalesce(nutriscore_grade IN ({', '.join(repr(g) for g in GRADES)}), false) AS is_label FROM cat")
 
 DUPLICATE_CODES = (
@@ -160,24 +160,24 @@ DUPLICATE_CODES = (
     "SELECT code, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_versions "
     "FROM v GROUP BY code HAVING sum(n) > 1")
 
-ASSIGN_PRODUCT_IDS = f"{_BASE} SELECT id, code FROM k"
+ASSIGN_PRODUCT_IDS = f"{CATALOG_CTE} SELECT id, code FROM k"
 
 SPLIT_COLUMNS = (
-    f"{_BASE} SELECT id, column_name, value FROM k UNPIVOT INCLUDE NULLS "
+    f"{CATALOG_CTE} SELECT id, column_name, value FROM k UNPIVOT INCLUDE NULLS "
     f"(value FOR column_name IN ({', '.join(FEED_COLUMNS)}))")
 
 TRIM_PUNCTUATION = (
-    f"{_BASE} SELECT id, column_name, {_trim('value')} AS value FROM k UNPIVOT INCLUDE NULLS "
+    f"{CATALOG_CTE} SELECT id, column_name, {_trim('value')} AS value FROM k UNPIVOT INCLUDE NULLS "
     f"(value FOR column_name IN ({', '.join(FEED_COLUMNS)}))")
 
-EXPLODE_TAGS = f"{_BASE} SELECT id, unnest({_raw_items('additives_tags')}) AS tag FROM k"
+EXPLODE_TAGS = f"{CATALOG_CTE} SELECT id, unnest({_raw_items('additives_tags')}) AS tag FROM k"
 
-FILL_BLANK_UNKNOWN = f"{_BASE} SELECT id, {', '.join(f'{_scalar(c)} AS {c}' for c in UNKNOWN_COLUMNS)} FROM k"
+FILL_BLANK_UNKNOWN = f"{CATALOG_CTE} SELECT id, {', '.join(f'{_scalar(c)} AS {c}' for c in UNKNOWN_COLUMNS)} FROM k"
 
-FILL_BLANK_NULL_TEXT = f"{_BASE} SELECT id, {_scalar('no_nutrition_data')} AS no_nutrition_data FROM k"
+FILL_BLANK_NULL_TEXT = f"{CATALOG_CTE} SELECT id, {_scalar('no_nutrition_data')} AS no_nutrition_data FROM k"
 
 UNPARSEABLE_MEASURES = (
-    f"{_BASE} SELECT id, column_name, raw_value FROM (UNPIVOT (SELECT id, {', '.join(NUMERIC_COLUMNS)} FROM k) "
+    f"{CATALOG_CTE} SELECT id, column_name, raw_value FROM (UNPIVOT (SELECT id, {', '.join(NUMERIC_COLUMNS)} FROM k) "
     f"ON {', '.join(NUMERIC_COLUMNS)} INTO NAME column_name VALUE raw_value) "
     f"WHERE NOT regexp_full_match(raw_value, {_NUMBER})")
 
@@ -197,35 +197,35 @@ CLEAN_VALUE_COUNTS = (
 
 _LISTS_IN_FEED = [c for c in FEED_COLUMNS if c in LIST_COLUMNS]
 MULTI_VALUED_IDS = (
-    f"{_BASE}, s AS (SELECT id, " + ", ".join(f"len({_raw_items(c)}) AS {c}" for c in _LISTS_IN_FEED)
+    f"{CATALOG_CTE}, s AS (SELECT id, " + ", ".join(f"len({_raw_items(c)}) AS {c}" for c in _LISTS_IN_FEED)
     + " FROM k) "
     f"SELECT column_name, id, CAST(n AS BIGINT) AS count FROM (UNPIVOT s ON {', '.join(_LISTS_IN_FEED)} "
     "INTO NAME column_name VALUE n) WHERE n > 1")
 
 DUPLICATE_IDS = (
-    f"{_BASE} " + " UNION ALL ".join(
+    f"{CATALOG_CTE} " + " UNION ALL ".join(
         f"SELECT '{t}' AS table_name, id, CAST(count(*) AS BIGINT) AS count FROM "
         f"(SELECT id, unnest({next(c for c in cols if c in LIST_COLUMNS)}) FROM cat) GROUP BY id HAVING count(*) > 1"
         for t, cols in TABLES.items() if any(c in LIST_COLUMNS for c in cols)))
 
 _FEATURES = ("proteins_100g", "sugars_100g", "carbohydrates_100g", "energy_kcal_100g", "fat_100g",
              "fiber_100g", "saturated_fat_100g", "salt_100g")
-GRADE_FEATURES = f"{_BASE} SELECT id, product_name, nutriscore_grade, {', '.join(_FEATURES)} FROM cat"
+GRADE_FEATURES = f"{CATALOG_CTE} SELECT id, product_name, nutriscore_grade, {', '.join(_FEATURES)} FROM cat"
 
 _ROLE = ("CASE WHEN nutriscore_grade IN ('a', 'b', 'c', 'd', 'e') THEN 'labelled' "
          "WHEN nutriscore_grade IS NULL THEN 'predict' END")
 SPLIT_LABELLED_ROWS = (
-    f"{_BASE} SELECT id, nutriscore_grade, {_ROLE} AS role FROM cat "
+    f"{CATALOG_CTE} SELECT id, nutriscore_grade, {_ROLE} AS role FROM cat "
     "WHERE nutriscore_grade IS NULL OR nutriscore_grade IN ('a', 'b', 'c', 'd', 'e')")
 
 IMPUTE_FEATURE_MEANS = (
-    f"{_BASE}, m AS (SELECT {', '.join(f'avg({c}) AS {c}' for c in _FEATURES)} FROM cat "
+    f"{CATALOG_CTE}, m AS (SELECT {', '.join(f'avg({c}) AS {c}' for c in _FEATURES)} FROM cat "
     "WHERE nutriscore_grade IN ('a', 'b', 'c', 'd', 'e')) "
     f"SELECT id, {_ROLE} AS role, {', '.join(f'coalesce(cat.{c}, m.{c}) AS {c}' for c in _FEATURES)} "
     "FROM cat, m WHERE nutriscore_grade IS NULL OR nutriscore_grade IN ('a', 'b', 'c', 'd', 'e')")
 
 TRAIN_VALIDATION_SPLIT = (
-    f"{_BASE} SELECT id, CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) "
+    f"{CATALOG_CTE} SELECT id, CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) "
     "/ 4294967296.0 < 0.2 THEN 'validation' ELSE 'train' END AS split FROM cat "
     "WHERE nutriscore_grade IN ('a', 'b', 'c', 'd', 'e')")
 
@@ -246,7 +246,7 @@ for _t, _cols in TABLES.items():
         _SUMMARY_PARTS.append(f"SELECT '{_t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
                               f"CAST(count(DISTINCT id) AS BIGINT) AS product_count FROM "
                               f"(SELECT id, unnest({_tag}) FROM cat)")
-IMPORT_FEED = f"{_BASE} " + " UNION ALL ".join(_SUMMARY_PARTS)
+IMPORT_FEED = f"{CATALOG_CTE} " + " UNION ALL ".join(_SUMMARY_PARTS)
 
 DAILY_UPDATE_COUNTS = (
     "WITH c AS (SELECT DISTINCT code, CAST(last_modified_t AS BIGINT) AS t FROM feed_updates "
