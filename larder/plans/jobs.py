@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.text import ident
 from larder.layout import TABLES, TAG_TABLES, list_column_of
 from larder.operators import analytics as A
 from larder.operators import model as M
@@ -46,10 +47,17 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, feed_path(source_dir))
 
 
-def _catalog(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+def _catalog(spark: SparkSession, source_dir: str, *columns: str, present: tuple[str, ...] = ()) -> DataFrame:
     """The catalog of the feed, limited to ``columns`` and without ids: analyses that do not
-    report ids need no numbering."""
-    return catalog(_feed(spark, source_dir), columns or None)
+    report ids need no numbering.
+
+    ``present`` names raw columns an analysis needs non-NULL (a NULL list explodes to no row,
+    a NULL measure casts to NULL). Filtering them before cleaning changes no result and
+    lets the Parquet scan skip row groups and pages on its statistics."""
+    feed = _feed(spark, source_dir)
+    if present:
+        feed = feed.where(" AND ".join(f"{ident(c)} IS NOT NULL" for c in present))
+    return catalog(feed, columns or None)
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
@@ -278,39 +286,45 @@ def ragged_feed_lines(spark, source_dir):
 # Analyses ------------------------------------------------------------------------------
 
 def top_additives(spark, source_dir):
-    return A.top_additives(_catalog(spark, source_dir, "additives_tags"))
+    return A.top_additives(_catalog(spark, source_dir, "additives_tags", present=("additives_tags",)))
 
 
 def top_ingredients(spark, source_dir):
-    return A.top_ingredients(_catalog(spark, source_dir, "ingredients_tags"))
+    return A.top_ingredients(_catalog(spark, source_dir, "ingredients_tags", present=("ingredients_tags",)))
 
 
 def top_origins(spark, source_dir):
-    return A.top_origins(_catalog(spark, source_dir, "origins_tags"))
+    return A.top_origins(_catalog(spark, source_dir, "origins_tags", present=("origins_tags",)))
 
 
 def category_macros(spark, source_dir):
-    return A.category_macros(_catalog(spark, source_dir, "categories_tags", *A.MACRO_MEASURES))
+    return A.category_macros(_catalog(spark, source_dir, "categories_tags", *A.MACRO_MEASURES,
+                                         present=("categories_tags",)))
 
 
 def approx_category_medians(spark, source_dir):
-    return A.approx_category_medians(_catalog(spark, source_dir, "categories_tags", *A.MACRO_MEASURES))
+    return A.approx_category_medians(_catalog(spark, source_dir, "categories_tags", *A.MACRO_MEASURES,
+                                                 present=("categories_tags",)))
 
 
 def country_sugar_sample(spark, source_dir):
-    return A.country_sugar_sample(_catalog(spark, source_dir, "countries_fr", "sugars_100g"))
+    return A.country_sugar_sample(_catalog(spark, source_dir, "countries_fr", "sugars_100g",
+                                              present=("countries_fr",)))
 
 
 def avg_sugar_by_country(spark, source_dir):
-    return A.avg_sugar_by_country(_catalog(spark, source_dir, "countries_fr", "sugars_100g"))
+    return A.avg_sugar_by_country(_catalog(spark, source_dir, "countries_fr", "sugars_100g",
+                                              present=("countries_fr", "sugars_100g")))
 
 
 def added_sugar_by_category(spark, source_dir):
-    return A.added_sugar_by_category(_catalog(spark, source_dir, "categories_tags", "added_sugars_100g"))
+    return A.added_sugar_by_category(_catalog(spark, source_dir, "categories_tags", "added_sugars_100g",
+                                                 present=("categories_tags", "added_sugars_100g")))
 
 
 def low_sugar_brands(spark, source_dir):
-    return A.low_sugar_brands(_catalog(spark, source_dir, "brands_tags", "sugars_100g"))
+    return A.low_sugar_brands(_catalog(spark, source_dir, "brands_tags", "sugars_100g",
+                                          present=("brands_tags", "sugars_100g")))
 
 
 def brand_scores(spark, source_dir, brands=None, top_brands: int = 3):
@@ -325,13 +339,14 @@ def brand_scores(spark, source_dir, brands=None, top_brands: int = 3):
 
 def iron_rich_in_top_categories(spark, source_dir):
     return A.iron_rich_in_top_categories(
-        _catalog(spark, source_dir, "categories_tags", "product_name", "iron_100g"))
+        _catalog(spark, source_dir, "categories_tags", "product_name", "iron_100g",
+                 present=("categories_tags", "iron_100g")))
 
 
 def top_environmental_score(spark, source_dir, k: int = 10):
     """Highest environmental scores. Ties go to the product first in id order, which is
     the feed order, so the raw columns break ties directly and no numbering is needed."""
-    feed = _feed(spark, source_dir)
+    feed = _feed(spark, source_dir).where("environmental_score_score IS NOT NULL")
     wanted = ("product_name", "environmental_score_score", "carbon_footprint_100g")
     key = sort_key_sql(feed_order(feed.columns))
     cat = feed.selectExpr(f"{key} AS feed_order", *[f"{clean_sql(c)} AS {c}" for c in wanted])
@@ -340,25 +355,29 @@ def top_environmental_score(spark, source_dir, k: int = 10):
 
 def meat_fish_carbon_ranking(spark, source_dir):
     return A.meat_fish_carbon_ranking(
-        _catalog(spark, source_dir, "product_name", "carbon_footprint_from_meat_or_fish_100g"))
+        _catalog(spark, source_dir, "product_name", "carbon_footprint_from_meat_or_fish_100g",
+                 present=("carbon_footprint_from_meat_or_fish_100g",)))
 
 
 def env_grade_by_origin(spark, source_dir):
     return A.env_grade_by_origin(
-        _catalog(spark, source_dir, "origins_tags", "product_name", "environmental_score_grade"))
+        _catalog(spark, source_dir, "origins_tags", "product_name", "environmental_score_grade",
+                 present=("origins_tags",)))
 
 
 def origin_grade_counts(spark, source_dir):
     return A.origin_grade_counts(
-        _catalog(spark, source_dir, "origins_tags", "product_name", "environmental_score_grade"))
+        _catalog(spark, source_dir, "origins_tags", "product_name", "environmental_score_grade",
+                 present=("origins_tags", "environmental_score_grade")))
 
 
 def grade_distribution(spark, source_dir):
-    return A.grade_distribution(_catalog(spark, source_dir, "nutriscore_grade"))
+    return A.grade_distribution(_catalog(spark, source_dir, "nutriscore_grade", present=("nutriscore_grade",)))
 
 
 def nutrient_correlation(spark, source_dir):
-    return A.nutrient_correlation(_catalog(spark, source_dir, *A.CORRELATION_MEASURES))
+    return A.nutrient_correlation(_catalog(spark, source_dir, *A.CORRELATION_MEASURES,
+                                             present=A.CORRELATION_MEASURES))
 
 
 # Grade model ---------------------------------------------------------------------------
