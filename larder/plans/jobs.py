@@ -26,6 +26,7 @@ from larder.operators.ids import sort_key_sql
 from larder.operators.normalize import (catalog, clean_sql, curated_table, explode_tags as _explode_tags,
                                         feed_order, fill_blank_null_text as _fill_null,
                                         fill_blank_unknown as _fill_unknown, split_columns as _split, trim_all)
+from larder.operators.updates import apply_feed_updates as merge_updates
 from larder.plans import pipelines
 from larder.session import checkpoint_root
 from larder.sources.feed import normalized_names, ragged_lines, read_feed
@@ -467,6 +468,14 @@ def import_feed_files(spark, source_dir):
     return pipelines.import_feed_lines(spark, lines, job_root(spark, source_dir, "import_files"))
 
 
+def apply_feed_updates(spark, source_dir):
+    """The feed merged with its delta exports: the newest version of every updated code,
+    other products unchanged; stored as the merged feed."""
+    updates = read_feed(spark, feed_path(source_dir, "feed_updates"))
+    wh = Warehouse(spark, job_root(spark, source_dir, "merged"))
+    return wh.write(merge_updates(_feed(spark, source_dir), updates), "merged_feed")
+
+
 def refresh_curated_tables(spark, source_dir):
     updates = read_feed(spark, feed_path(source_dir, "feed_updates"))
     return pipelines.refresh_curated_tables(spark, _feed(spark, source_dir), updates,

@@ -254,6 +254,20 @@ DAILY_UPDATE_COUNTS = (
     "SELECT CAST(to_timestamp(t) AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS changes, "
     "CAST(count(DISTINCT code) AS BIGINT) AS products FROM c GROUP BY day")
 
+_UPDATES_QUOTED = ", ".join(f"replace({c}, '\"', '_') AS {c}" for c in FEED_COLUMNS)
+_VERSION = ("CASE WHEN regexp_full_match(last_modified_t, '-?[0-9]+') THEN TRY_CAST(last_modified_t AS BIGINT) "
+            "END")
+APPLY_FEED_UPDATES = (
+    f"WITH f AS (SELECT {_QUOTED} FROM food_feed), "
+    f"u AS (SELECT {_UPDATES_QUOTED}, replace(delta_file, '\"', '_') AS delta_file FROM feed_updates), "
+    "codes AS (SELECT DISTINCT code FROM u), "
+    f"v AS (SELECT *, 0 AS src, '' AS file, {_VERSION} AS t FROM f WHERE code IN (SELECT code FROM codes) "
+    f"UNION ALL SELECT * EXCLUDE (delta_file), 1 AS src, coalesce(delta_file, '') AS file, {_VERSION} AS t FROM u), "
+    "newest AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY code "
+    "ORDER BY coalesce(t, -4611686018427387904) DESC, src DESC, file DESC) = 1) "
+    f"SELECT {', '.join(FEED_COLUMNS)} FROM f WHERE code IS NULL OR code NOT IN (SELECT code FROM codes) "
+    f"UNION ALL SELECT {', '.join(FEED_COLUMNS)} FROM newest")
+
 # Every statement above, by the job it checks.
 REFERENCE_SQL = {
     **{f"build_{name}": sql for name, sql in BUILD_TABLES.items()},
@@ -293,4 +307,5 @@ REFERENCE_SQL = {
     "ragged_feed_lines": RAGGED_FEED_LINES,
     "import_feed": IMPORT_FEED,
     "daily_update_counts": DAILY_UPDATE_COUNTS,
+    "apply_feed_updates": APPLY_FEED_UPDATES,
 }

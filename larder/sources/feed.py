@@ -43,11 +43,6 @@ def clean_feed(df: DataFrame, skip: tuple[str, ...] = ("id",)) -> DataFrame:
         for (raw, t), name in zip(((f.name, f.dataType) for f in df.schema.fields), names)])
 
 
-def clean_quotes(df: DataFrame, skip: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Replace '"' with '_' in every string column (one projection, no shuffle)."""
-    return clean_feed(df, skip)
-
-
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Load a feed stored as Parquet: curated names, quotes neutralized."""
     return clean_feed(spark.read.parquet(path))

@@ -8,11 +8,11 @@ from feeds import EDGE_ROWS, make_feed
 from larder.functions.text import cast_measure, clean_items, trim_punctuation
 from larder.operators.normalize import assign_product_ids, catalog, curated_tables, explode_tags
 from larder.operators.profile import multi_valued_ids
-from larder.sources.feed import clean_quotes
+from larder.sources.feed import clean_feed
 
 
 def _tables(spark):
-    feed = clean_quotes(make_feed(spark, EDGE_ROWS))
+    feed = clean_feed(make_feed(spark, EDGE_ROWS))
     numbered = assign_product_ids(feed)
     return numbered, curated_tables(catalog(numbered))
 
@@ -92,7 +92,7 @@ def test_list_split_keeps_empty_items_and_gives_nothing_for_blank(spark):
 
 
 def test_empty_feed_gives_empty_tables(spark):
-    feed = clean_quotes(make_feed(spark, []))
+    feed = clean_feed(make_feed(spark, []))
     numbered = assign_product_ids(feed)
     tables = curated_tables(catalog(numbered))
     assert all(t.count() == 0 for t in tables.values())
@@ -100,7 +100,7 @@ def test_empty_feed_gives_empty_tables(spark):
 
 
 def test_dedup_after_trim_is_opt_in(spark):
-    feed = clean_quotes(make_feed(spark, EDGE_ROWS))
+    feed = clean_feed(make_feed(spark, EDGE_ROWS))
     default = catalog(feed, ["categories_tags"]).where("size(categories_tags) = 2").collect()
     merged = catalog(feed, ["categories_tags"], dedup_after_trim=True).collect()
     assert sorted(default[0]["categories_tags"]) == ["en:snacks", "en:snacks"]

@@ -9,6 +9,7 @@ from larder.plans.reference_sql import REFERENCE_SQL
 # Jobs whose cleaning rules meet the most dirt; they also run on the table copy holding
 # NULLs, repeated rows and repeated keys.
 ODD_CHECKED = ["build_categories", "build_brands_infos", "build_nutritional_infos", "assign_product_ids",
+               "apply_feed_updates",
                "top_additives", "category_macros", "low_sugar_brands", "duplicate_codes",
                "clean_value_counts", "unparseable_measures", "daily_update_counts", "ragged_feed_lines"]
 
