@@ -61,6 +61,11 @@ def _catalog(spark: SparkSession, source_dir: str, *columns: str, present: tuple
     return catalog(feed, columns or None)
 
 
+# Version of the stored numbering and model layout; part of every stored folder's key, so
+# a change to how they are built never reuses what an older build stored.
+STORE_VERSION = "2"
+
+
 def source_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files behind ``path``: names, sizes and modification times.
 
@@ -68,7 +73,7 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     files = (spark.read.parquet(path)
              .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
              .distinct().collect())
-    text = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files))
+    text = STORE_VERSION + "|" + "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files))
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 

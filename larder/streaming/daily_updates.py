@@ -27,8 +27,9 @@ def changes(updates: DataFrame) -> DataFrame:
     t = F.col("last_modified_t")
     valid = updates.where(t.rlike(_INTEGER) & F.col("code").isNotNull())
     seconds = valid.select("code", t.cast("long").alias("last_modified_t"))
-    return seconds.select(F.to_date(F.timestamp_seconds("last_modified_t")).alias("day"),
-                          "code", "last_modified_t")
+    # The UTC calendar day by arithmetic, independent of the session time zone.
+    day = F.expr("date_from_unix_date(CAST(floor(last_modified_t / 86400) AS INT))")
+    return seconds.select(day.alias("day"), "code", "last_modified_t")
 
 
 def start_change_log(spark: SparkSession, source: str, sink: str, checkpoint: str,
