@@ -1,6 +1,7 @@
 """Jobs whose result SQL cannot state exactly, checked against brute force, round trips
 or the rules they promise."""
 
+import glob
 import math
 from collections import Counter
 
@@ -170,3 +171,20 @@ def test_feed_lines_with_ragged_rows_fail_the_import(spark, data_dir):
     with pytest.raises(Exception):
         jobs.import_feed_files(spark, src)
 
+
+
+def test_import_exports_are_in_id_order_with_headers(spark, src):
+    jobs.import_feed(spark, src)
+    root = jobs.job_root(spark, src, "import")
+    for table in ("product_infos", "categories"):
+        files = sorted(glob.glob(f"{root.removeprefix('file:')}/export/{table}/part-*.csv"))
+        assert files
+        ids = []
+        for f in files:
+            with open(f, encoding="utf-8") as fh:
+                lines = fh.read().splitlines()
+            assert lines[0].split(",") == ["id", *TABLES[table]]
+            ids += [int(line.split(",", 1)[0]) for line in lines[1:]]
+        assert ids == sorted(ids)
+        if table == "product_infos":
+            assert ids == list(range(1, len(ids) + 1))
