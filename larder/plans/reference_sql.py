@@ -136,7 +136,7 @@ NUTRIENT_CORRELATION = (
     f"{CATALOG_CTE}, rows AS (SELECT * FROM cat WHERE {' AND '.join(f'{c} IS NOT NULL' for c in _CORR)}) "
     + " UNION ALL ".join(
         f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
-        + (f"CASE WHEN count(*) >= 2 AND stddev_samp({a}) > 0 THEN 1.0 END AS corr FROM rows" if a == b else
+        + (f"CASE WHEN count(*) >= 2 AND stddev_samp({a}) > 0 THEN CAST(1.0 AS DOUBLE) END AS corr FROM rows" if a == b else
            f"CASE WHEN count(*) >= 2 AND stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 "
            f"THEN corr({a}, {b}) END AS corr FROM rows")
         for a in _CORR for b in _CORR))
