@@ -4,8 +4,9 @@ A plain ``row_number()`` over an unpartitioned window moves every row to a singl
 Instead the rows are sorted globally with ``ORDER BY`` -- Spark samples the sort key,
 range-partitions the rows and sorts each partition -- and written once as Parquet, one
 file per range, files named in range order. A row's number is then the number of rows in
-the files before its own plus its position in its file (``_metadata.row_index``). Only
-one row count per file reaches the driver.
+the files before its own plus its position in its file (``_metadata.row_index``). The
+per-file counts -- one row per file -- are summed in file order and broadcast; nothing
+reaches the driver.
 
 A unique tie-breaker (the scan position of the row) ends the sort key, so even a single
 value repeated on a third of all rows is split across ranges; only rows equal in every
@@ -15,13 +16,16 @@ executor never re-runs the sort, and every reader sees the same numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.text import ident, sql_string
+from larder.functions.text import ident
 from larder.session import scratch_path
 
 _TIE = "__scan_position"
+_FILE = "__file"
+_ROW = "__row"
+_START = "__start"
 
 
 def sort_key_sql(order: list[str]) -> str:
@@ -48,14 +52,17 @@ def number_rows(df: DataFrame, order: list[str], id_col: str = "id", path: str |
     ordered = spark.sql(f"SELECT * FROM {{frame}} ORDER BY {keys}", frame=tied).drop(_TIE)
     ordered.write.mode("overwrite").parquet(path)
 
-    stored = spark.read.parquet(path)
-    sizes = sorted((r[0], r[1]) for r in
-                   stored.select("_metadata.file_name").groupBy("file_name").count().collect())
-    starts, total = [], 0
-    for name, count in sizes:
-        starts.append(f"{sql_string(name)}, CAST({total} AS BIGINT)")
-        total += count
-    if not starts:
-        return stored.selectExpr(f"CAST(NULL AS BIGINT) AS {ident(id_col)}", *[ident(c) for c in cols])
-    number = f"element_at(map({', '.join(starts)}), _metadata.file_name) + _metadata.row_index + 1"
-    return stored.selectExpr(f"{number} AS {ident(id_col)}", *[ident(c) for c in cols])
+    stored = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias(_FILE),
+                                             F.col("_metadata.row_index").alias(_ROW))
+    # One row per written file, in write order (task number, then file counter). Its size is
+    # bounded by the number of sort partitions, so the running sum may use one task and the
+    # result may be broadcast.
+    files = (stored.groupBy(_FILE).agg(F.count("*").alias("rows"))
+             .withColumn("task", F.coalesce(F.regexp_extract(_FILE, r"part-(\d+)", 1).try_cast("long"),
+                                            F.lit(0)))
+             .withColumn("part", F.coalesce(F.regexp_extract(_FILE, r"-c(\d+)\.", 1).try_cast("long"),
+                                            F.lit(0))))
+    in_order = Window.orderBy("task", "part", _FILE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select(_FILE, F.coalesce(F.sum("rows").over(in_order), F.lit(0)).alias(_START))
+    numbered = stored.join(F.broadcast(starts), _FILE)
+    return numbered.selectExpr(f"{_START} + {_ROW} + 1 AS {ident(id_col)}", *[ident(c) for c in cols])

@@ -1,9 +1,9 @@
 """Ready-to-run jobs, one per query, each taking a session and the folder that holds the
 input tables (``food_feed.parquet``, ``feed_updates.parquet``, ``feed_lines.parquet``).
 
-Jobs that write tables put them under the session's shared checkpoint folder
-(``spark.checkpoint.dir``), in a folder named after the input folder and the job, and
-replace what an earlier run wrote there. The numbered feed and the fitted grade model are
+Jobs that write tables put them in the workspace (the ``larder.workspace`` setting, by
+default a folder inside the session's shared ``spark.checkpoint.dir``), in a folder named
+after the input folder and the job, and replace what an earlier run wrote there. The numbered feed and the fitted grade model are
 kept per version of the source files (a digest of their names, sizes and modification
 times), so all jobs over the same input share one numbering and one model.
 """
@@ -28,7 +28,7 @@ from larder.operators.normalize import (catalog, clean_sql, curated_table, explo
                                         fill_blank_unknown as _fill_unknown, split_columns as _split, trim_all)
 from larder.operators.updates import apply_feed_updates as merge_updates
 from larder.plans import pipelines
-from larder.session import checkpoint_root
+from larder.session import workspace_root
 from larder.sources.feed import normalized_names, ragged_lines, read_feed
 from larder.sources.tables import Warehouse, export_in_id_order
 from larder.streaming.daily_updates import daily_update_counts as _daily_counts
@@ -41,7 +41,7 @@ def feed_path(source_dir: str, table: str = "food_feed") -> str:
 def job_root(spark: SparkSession, source_dir: str, job: str) -> str:
     """Output folder of one job for one input folder, under the shared checkpoint folder."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/larder/{tag}/{job}"
+    return f"{workspace_root(spark)}/{tag}/{job}"
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:

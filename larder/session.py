@@ -38,24 +38,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Stored intermediate tables (the numbered feed, stream progress) live beneath it, so
-    they survive the loss of any executor. The setting must be present: a machine-local
-    folder would not be visible to other executors.
+    The setting must be present on a cluster: a machine-local folder would not be visible
+    to other executors. A single-machine session without it gets a new local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         # A single-machine session: its own disk is shared by all of its executor threads.
         root = tempfile.mkdtemp(prefix="larder-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def workspace_root(spark: SparkSession) -> str:
+    """Where jobs store their tables: the ``larder.workspace`` setting, by default a
+    ``larder`` folder inside the shared checkpoint folder."""
+    return (spark.conf.get("larder.workspace", None) or f"{checkpoint_root(spark)}/larder").rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one run's intermediate data."""
-    return f"{checkpoint_root(spark)}/larder-{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder path in the workspace for one run's intermediate data."""
+    return f"{workspace_root(spark)}/scratch/{name}-{uuid.uuid4().hex[:12]}"

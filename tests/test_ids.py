@@ -27,15 +27,16 @@ def rows_as_dicts(rows):
     return [{"k": k, "v": v} for k, v in rows]
 
 
-def test_one_hot_key_is_spread_over_partitions(spark):
+def test_one_hot_key_is_spread_over_partitions(spark, scratch):
     # A third of the rows share one key; the scan position still splits them.
     n = 3000
     df = spark.range(n).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
         F.col("id").cast("string")).alias("k"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        numbered = number_rows(df, ["k"], "id")
-        sizes = [r["count"] for r in numbered.groupBy("_metadata.file_name").count().collect()]
+        numbered = number_rows(df, ["k"], "id", path=f"{scratch}/numbered")
+        files = spark.read.parquet(f"{scratch}/numbered").groupBy("_metadata.file_name").count()
+        sizes = [r["count"] for r in files.collect()]
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(sizes) > 3 and max(sizes) < n / 3
