@@ -16,7 +16,7 @@ executor never re-runs the sort, and every reader sees the same numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import ident
@@ -37,32 +37,44 @@ def sort_key_sql(order: list[str]) -> str:
     return f"named_struct({', '.join(fields)})"
 
 
-def number_rows(df: DataFrame, order: list[str], id_col: str = "id", path: str | None = None) -> DataFrame:
-    """Return ``df`` with ``id_col`` = 1..n following ``order``, stored at ``path``.
-
-    ``order`` lists SQL expressions sorted ascending with NULLs last, for instance
-    ``['`code`', '`url`']``. Without ``path`` a new folder under the checkpoint root is
-    used. The result reads the stored rows, so its numbers are fixed.
-    """
+def write_in_order(df: DataFrame, order: list[str], path: str) -> None:
+    """Sort ``df`` globally by ``order`` (SQL expressions, ascending, NULLs last) and write
+    it to ``path`` as Parquet, one file per sorted range, files named in range order."""
     spark = df.sparkSession
-    path = path or scratch_path(spark, "numbered")
-    cols = [c for c in df.columns if c != id_col]
     tied = df.withColumn(_TIE, F.monotonically_increasing_id())
     keys = ", ".join([f"{o} ASC NULLS LAST" for o in order] + [f"{_TIE} ASC"])
     ordered = spark.sql(f"SELECT * FROM {{frame}} ORDER BY {keys}", frame=tied).drop(_TIE)
     ordered.write.mode("overwrite").parquet(path)
 
-    stored = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias(_FILE),
-                                             F.col("_metadata.row_index").alias(_ROW))
+
+def read_numbered(spark: SparkSession, path: str, id_col: str = "id") -> DataFrame:
+    """Read rows written by :func:`write_in_order` with ``id_col`` = their position 1..n."""
+    stored = spark.read.parquet(path)
+    cols = [c for c in stored.columns if c != id_col]
+    located = stored.select("*", F.col("_metadata.file_name").alias(_FILE),
+                            F.col("_metadata.row_index").alias(_ROW))
     # One row per written file, in write order (task number, then file counter). Its size is
     # bounded by the number of sort partitions, so the running sum may use one task and the
     # result may be broadcast.
-    files = (stored.groupBy(_FILE).agg(F.count("*").alias("rows"))
+    files = (located.groupBy(_FILE).agg(F.count("*").alias("rows"))
              .withColumn("task", F.coalesce(F.regexp_extract(_FILE, r"part-(\d+)", 1).try_cast("long"),
                                             F.lit(0)))
              .withColumn("part", F.coalesce(F.regexp_extract(_FILE, r"-c(\d+)\.", 1).try_cast("long"),
                                             F.lit(0))))
     in_order = Window.orderBy("task", "part", _FILE).rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select(_FILE, F.coalesce(F.sum("rows").over(in_order), F.lit(0)).alias(_START))
-    numbered = stored.join(F.broadcast(starts), _FILE)
+    numbered = located.join(F.broadcast(starts), _FILE)
     return numbered.selectExpr(f"{_START} + {_ROW} + 1 AS {ident(id_col)}", *[ident(c) for c in cols])
+
+
+def number_rows(df: DataFrame, order: list[str], id_col: str = "id", path: str | None = None) -> DataFrame:
+    """Return ``df`` with ``id_col`` = 1..n following ``order``, stored at ``path``.
+
+    ``order`` lists SQL expressions sorted ascending with NULLs last, for instance
+    ``['`code`', '`url`']``. Without ``path`` a new folder in the workspace is used. The
+    result reads the stored rows, so its numbers are fixed.
+    """
+    spark = df.sparkSession
+    path = path or scratch_path(spark, "numbered")
+    write_in_order(df.drop(id_col) if id_col in df.columns else df, order, path)
+    return read_numbered(spark, path, id_col)

@@ -63,7 +63,7 @@ def _catalog(spark: SparkSession, source_dir: str, *columns: str, present: tuple
 
 # Version of the stored numbering and model layout; part of every stored folder's key, so
 # a change to how they are built never reuses what an older build stored.
-STORE_VERSION = "2"
+STORE_VERSION = "3"
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
@@ -91,9 +91,8 @@ def _numbered(spark: SparkSession, source_dir: str) -> DataFrame:
     every job of the same input reuses it, so ids agree across all jobs and tables."""
     version = source_fingerprint(spark, feed_path(source_dir))
     wh = Warehouse(spark, f"{job_root(spark, source_dir, 'numbered')}/{version}")
-    stored = _stored(spark, wh.path("feed"))
-    if stored is not None:
-        return stored
+    if _stored(spark, wh.path("feed")) is not None:
+        return pipelines.read_numbered_feed(wh)
     return pipelines.store_numbered_feed(_feed(spark, source_dir), wh)
 
 

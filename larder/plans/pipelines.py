@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.layout import LIST_COLUMNS, ONE_ROW_TABLES, TABLES, list_column_of
 from larder.operators import analytics as A
 from larder.operators import profile as P
+from larder.operators.ids import read_numbered
 from larder.operators.normalize import assign_product_ids, catalog, curated_table
 from larder.operators.updates import apply_feed_updates
 from larder.sources.feed import parse_feed_lines
@@ -44,9 +45,14 @@ def table_summary(cat: DataFrame, tables: list[str] | None = None) -> DataFrame:
 
 
 def store_numbered_feed(feed: DataFrame, warehouse: Warehouse, name: str = "feed") -> DataFrame:
-    """Number the feed once and store it with its ids; returns the stored copy."""
-    ordered = assign_product_ids(feed, warehouse.path(f"{name}_in_id_order"))
-    return warehouse.write(ordered, name)
+    """Number the feed once and store it, in id order, as table ``name``; returns the
+    stored copy with its ids (see :func:`read_numbered_feed`)."""
+    return assign_product_ids(feed, warehouse.path(name))
+
+
+def read_numbered_feed(warehouse: Warehouse, name: str = "feed") -> DataFrame:
+    """A numbered feed stored by :func:`store_numbered_feed`, with its ids."""
+    return read_numbered(warehouse.spark, warehouse.path(name))
 
 
 def write_curated(numbered: DataFrame, warehouse: Warehouse, export_root: str | None = None) -> DataFrame:
@@ -144,7 +150,7 @@ def run_notebook_analyses(spark: SparkSession, feed: DataFrame, root: str,
     a table. Returns (analysis, result_rows)."""
     import_feed(spark, feed, root, numbered)
     tables = Warehouse(spark, f"{root}/tables")
-    cat = catalog(numbered if numbered is not None else tables.read("feed"))
+    cat = catalog(numbered if numbered is not None else read_numbered_feed(tables))
     results = Warehouse(spark, f"{root}/analyses")
     rows = []
     for name, df in notebook_analyses(cat, tables.read("product_infos")).items():
