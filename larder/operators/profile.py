@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import ident, is_number_sql, items_sql, raw_items_sql, sql_string
-from larder.layout import GRADES, LIST_COLUMNS, NUMERIC_COLUMNS, ONE_ROW_TABLES, TABLES, list_column_of
+from larder.functions.text import ident, is_number_sql, items_sql, raw_items_sql, sql_string, trim_sql
+from larder.layout import (GRADES, LIST_COLUMNS, NULL_TEXT_COLUMNS, NUMERIC_COLUMNS, ONE_ROW_TABLES, TABLES,
+                           UNKNOWN_COLUMNS, list_column_of)
 from larder.operators.normalize import scalar_sql
 
 
@@ -24,15 +25,23 @@ def raw_value_counts(feed: DataFrame, columns: list[str] | None = None) -> DataF
 
 def cleaned_values(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(id, column_name, value) after cleaning: list columns give their trimmed distinct raw
-    items (no row for a NULL list), other columns one trimmed, blank-filled value each."""
+    items (no row for a NULL list), other columns one trimmed, blank-filled value each.
+
+    The raw cells are unpivoted first and each narrow cell is cleaned by the rule of its
+    column, so no wide row of per-column arrays is ever built."""
     cols = columns or [c for c in feed.columns if c != "id"]
-    cells = ", ".join(
-        f"named_struct('column_name', {sql_string(c)}, 'values', "
-        f"{items_sql(ident(c)) if c in LIST_COLUMNS else 'array(' + scalar_sql(c) + ')'})"
-        for c in cols)
     keep = ["id"] if "id" in feed.columns else []
-    per_column = feed.selectExpr(*keep, f"explode(array({cells})) AS cell")
-    return per_column.selectExpr(*keep, "cell.column_name AS column_name", "explode(cell.`values`) AS value")
+    long = feed.selectExpr(*keep, *[ident(c) for c in cols]).unpivot(keep, cols, "column_name", "value")
+    rules = []
+    for names, rule in (([c for c in cols if c in LIST_COLUMNS], items_sql("value")),
+                        ([c for c in cols if c in UNKNOWN_COLUMNS], f"array({scalar_sql(UNKNOWN_COLUMNS[0], 'value')})"),
+                        ([c for c in cols if c in NULL_TEXT_COLUMNS],
+                         f"array({scalar_sql(NULL_TEXT_COLUMNS[0], 'value')})")):
+        if names:
+            rules.append(f"WHEN column_name IN ({', '.join(sql_string(c) for c in names)}) THEN {rule}")
+    plain = f"array({trim_sql('value')})"
+    values = f"CASE {' '.join(rules)} ELSE {plain} END" if rules else plain
+    return long.selectExpr(*keep, "column_name", f"explode({values}) AS value")
 
 
 def clean_value_counts(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from larder.sources.feed import (FeedFormatError, normalized_names, parse_feed_l
                                  read_raw_feed)
 from larder.sources.tables import export_csv, export_in_id_order
 
+# Export lines below are made up for the tests, ragged ones included on purpose.
 HEADER = "code\tproduct-name\tSaturated-Fat_100g"
 
 

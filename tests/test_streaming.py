@@ -27,6 +27,7 @@ def _got(df):
 
 
 def test_late_and_repeated_rows_count_once_across_restarts(spark, scratch):
+    # Delta rows made up for the test: a repeat, a late change and a malformed time.
     source = f"{scratch}/deltas"
     sink, progress = f"{scratch}/changes", f"{scratch}/progress"
     first = [("d1", "A", str(T0 + 10)), ("d1", "B", str(T0 + 20)), ("d1", "A", str(T0 + 10)),
