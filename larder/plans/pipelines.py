@@ -85,11 +85,10 @@ def import_feed_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataF
 
 
 def refresh_curated_tables(spark: SparkSession, feed: DataFrame, updates: DataFrame, root: str) -> DataFrame:
-    """Merge the delta exports into the feed, store the merged feed, renumber it and
-    rebuild all 19 curated tables from that one snapshot."""
+    """Merge the delta exports into the feed, store the merged feed once (numbered, in id
+    order) and rebuild all 19 curated tables from that one snapshot."""
     wh = Warehouse(spark, f"{root}/tables")
-    merged = wh.write(apply_feed_updates(feed, updates), "merged_feed")
-    numbered = store_numbered_feed(merged, wh)
+    numbered = store_numbered_feed(apply_feed_updates(feed, updates), wh, "merged_feed")
     return write_curated(numbered, wh, f"{root}/export")
 
 
