@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The notebook's choices, used as defaults.
+# Default parameters of the analyses: origins and brands to compare.
 DEFAULT_ORIGINS = ("en:france", "en:italy", "en:european-union")
 DEFAULT_BRANDS = ("agropen", "9hylls", "7-fjell")
 CORRELATION_MEASURES = ("fat_100g", "carbohydrates_100g", "proteins_100g", "fiber_100g",
