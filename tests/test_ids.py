@@ -1,10 +1,14 @@
 """Dense ordered numbering: exactly 1..n in sort order under any partitioning and skew."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from larder.operators.ids import number_rows
+from larder.operators.ids import number_rows, read_numbered
 
 keys = st.one_of(st.none(), st.sampled_from(["", "0", "00", "1", "10", "9", "a", "é", "é"]))
 
@@ -42,3 +46,14 @@ def test_one_hot_key_is_spread_over_partitions(spark, scratch):
     assert len(sizes) > 3 and max(sizes) < n / 3
     ids = numbered.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()
     assert tuple(ids) == (1, n, n)
+
+
+def test_files_are_numbered_in_part_order_beyond_five_digits(spark, scratch):
+    # Two stored ranges named as a writer with more than 100,000 tasks would name them;
+    # by text '100000' sorts before '99999', by part number it comes after.
+    folder = f"{scratch}/ordered"
+    os.makedirs(folder)
+    pq.write_table(pa.table({"k": ["a", "b"]}), f"{folder}/part-99999-run-c000.snappy.parquet")
+    pq.write_table(pa.table({"k": ["c", "d", "e"]}), f"{folder}/part-100000-run-c000.snappy.parquet")
+    got = {r["k"]: r["id"] for r in read_numbered(spark, folder).collect()}
+    assert got == {"a": 1, "b": 2, "c": 3, "d": 4, "e": 5}
