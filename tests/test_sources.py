@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.sources.feed import (FeedFormatError, normalized_names, parse_feed_lines, ragged_lines,
                                  read_raw_feed)
-from larder.sources.tables import export_csv, export_in_id_order
+from larder.sources.tables import Warehouse, export_csv, export_in_id_order
 
 # Export lines below are made up for the tests, ragged ones included on purpose.
 HEADER = "code\tproduct-name\tSaturated-Fat_100g"
@@ -91,3 +91,10 @@ def test_export_in_id_order_numbers_lines(spark, scratch):
         with open(f"{scratch}/out/{f}", encoding="utf-8") as fh:
             ids += [int(line.split(",")[0]) for line in fh.read().splitlines()[1:]]
     assert ids == sorted(ids) and len(ids) == 30
+
+
+def test_stored_tables_are_exposed_as_views(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/tables")
+    wh.write(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string"), "labels")
+    wh.register_views(["labels"])
+    assert spark.sql("SELECT count(*) FROM off_labels").first()[0] == 2
