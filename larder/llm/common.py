@@ -27,3 +27,14 @@ def word_count(text: Column) -> Column:
 def partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_shingles(df: DataFrame, text_col: str, out_col: str, words: int = 5) -> DataFrame:
+    """Add ``out_col``: hashes of all runs of ``words`` words of a text, sorted, repeats kept. A
+    shorter text is one run, one without words has none; null counts as empty."""
+    spaces = SPACES.replace("\\", "\\\\")
+    following = ", ".join(f"get(__words, i + {k})" for k in range(1, words))
+    return (df.withColumn("__words", F.expr(f"filter(split(coalesce(`{text_col}`, ''), '{spaces}'), w -> w != '')"))
+            .withColumn(out_col, F.expr(f"""sort_array(transform(
+                slice(__words, 1, greatest(size(__words) - {words - 1}, least(size(__words), 1))),
+                (w, i) -> xxhash64(w{', ' + following if following else ''})))""")).drop("__words"))

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import SPACES
+from larder.llm.common import with_shingles
 
 WORDS = 5
 STRATUM_BITS = 7
@@ -54,14 +54,8 @@ def with_signature(docs: DataFrame, text_col: str, out_col: str) -> DataFrame:
     A text with fewer than five words is one term, one without words has no samples; null
     counts as empty. White space between words makes no difference.
     """
-    spaces = SPACES.replace("\\", "\\\\")
-    next_words = ", ".join(f"get(__words, i + {k})" for k in range(1, WORDS))
     low = (1 << (64 - STRATUM_BITS)) - 1
     steps = {
-        "__words": f"filter(split(coalesce(`{text_col}`, ''), '{spaces}'), w -> w != '')",
-        "__terms": f"""sort_array(transform(
-            slice(__words, 1, greatest(size(__words) - {WORDS - 1}, least(size(__words), 1))),
-            (w, i) -> xxhash64(w, {next_words})))""",
         # Where a new term starts in the sorted hashes.
         "__runs": "filter(transform(__terms, (t, i) -> if(i = 0 OR t != __terms[i - 1], i, -1)), i -> i >= 0)",
         # Terms that occur once or start a stratum.
@@ -94,10 +88,10 @@ def with_signature(docs: DataFrame, text_col: str, out_col: str) -> DataFrame:
         out_col: f"""transform(__best, p -> cast(
             shiftleft(shiftright(p, {_STRATUM_SHIFT}), 24) | (p & {_TERM_MASK}L) AS int))""",
     }
-    out = docs
+    out = with_shingles(docs, text_col, "__terms", WORDS)
     for name, sql in steps.items():
         out = out.withColumn(name, F.expr(sql))
-    return out.drop(*[s for s in steps if s != out_col])
+    return out.drop("__terms", *[s for s in steps if s != out_col])
 
 
 def as_text(signature: Column) -> Column:
