@@ -140,11 +140,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                          "text", "bag").select("doc_id", "bag", F.xxhash64("bag").alias("k1"),
                                                F.xxhash64(F.lit(1), F.size("bag"), "bag").alias("k2"))
     hashed = stored(rows.mapInPandas(_bands, "doc_id long, k1 long, k2 long, bands array<long>"))
-    texts = hashed.groupBy("k1", "k2").agg(F.min("doc_id").alias("text_id"))
+    # Tables that are joined with frequent keys are stored: Spark splits such a key only if neither
+    # side is being aggregated.
+    texts = stored(hashed.groupBy("k1", "k2").agg(F.min("doc_id").alias("text_id")))
     members = stored(hashed.join(texts.withColumnRenamed("text_id", "doc_id"), ["doc_id", "k1", "k2"], "left_semi")
                      .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("text_id"), F.explode("bands").alias("band")))
-    leaders = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("text_id"), "text_id")).alias("first"),
-                                          F.count("*").alias("n")).where("n > 1")
+    leaders = stored(members.groupBy("band").agg(F.min(F.struct(F.xxhash64("text_id"), "text_id")).alias("first"),
+                                                 F.count("*").alias("n")).where("n > 1"))
     shared = stored(members.join(leaders, "band").select("band", "text_id", F.col("first.text_id").alias("leader")))
     pairs = shared.where("text_id != leader").select(F.col("leader").alias("a"), F.col("text_id").alias("b")).distinct()
     texts_docs = docs.select(F.col(id_col).cast("long").alias("text_id"), F.col(text_col).alias("text"))
@@ -156,7 +158,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     groups = components(links)
     grouped = stored(shared.join(groups, shared["text_id"] == groups["node"], "left")
                      .select("band", "text_id", "leader", F.coalesce("group", "text_id").alias("group")))
-    several = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    several = stored(grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                     .where("low != high"))
     unsettled = grouped.join(several, "band").select("band", "text_id", "leader", "group")
     heads = unsettled.where("text_id != leader").groupBy("band", "group").agg(F.min("text_id").alias("head"))
     more = (unsettled.where("text_id != leader").join(heads.withColumnRenamed("group", "other"), "band")
@@ -165,8 +168,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     more = _verified(more, bags, similarity)
     if not more.isEmpty():
         groups = components(links.union(more))
-    classes = texts.join(groups, texts["text_id"] == groups["node"], "left").select(
-        "k1", "k2", "text_id", F.coalesce("group", "text_id").alias("class_id"))
+    classes = stored(texts.join(groups, texts["text_id"] == groups["node"], "left").select(
+        "k1", "k2", "text_id", F.coalesce("group", "text_id").alias("class_id")))
     return hashed.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"]).select("doc_id", "class_id", "text_id")
 
 
