@@ -208,14 +208,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("text"))
     place = "row long, first long, last long"
     found = texts.where(f"length(text) >= {LENGTH}").mapInPandas(_find_snippets, f"{place}, anchor long, whole long")
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored, as Spark splits a frequent anchor in a join only if neither side is being aggregated.
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     again = stored(found.join(anchors, "anchor", "left_semi"))
-    kinds = again.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("row").alias("row"))
-    kinds = stored(kinds)
-    variants = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least"))
+    kinds = stored(again.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("row").alias("row")))
+    variants = stored(kinds.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least"))
+                      .where("variants > 1 AND least = 1"))
     copies = again.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
     # One snippet of each kind, where an anchor has several and one of them occurs once.
-    open_kinds = kinds.join(variants.where("variants > 1 AND least = 1"), "anchor").select(
+    open_kinds = kinds.join(variants, "anchor").select(
         "anchor", "whole", "row", (F.col("variants") > BUCKET_SNIPPETS).alias("large"))
     to_compare = again.join(open_kinds, ["anchor", "whole", "row"]).groupBy("anchor", "whole", "row", "large").agg(
         F.min(F.struct("first", "last")).alias("p"))
