@@ -15,7 +15,7 @@ from larder.layout import TRIM_CHARACTERS
 
 # A measure is a number when it is a plain decimal with an optional sign: '-5', '.5', '12.0'.
 # Exponents, comma decimals, units, spaces and NaN are malformed ('3e0', '1,5', '12 g', ' 3').
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def sql_string(value: str) -> str:

@@ -102,14 +102,16 @@ def added_sugar_by_category(cat: DataFrame) -> DataFrame:
 def low_sugar_brands(cat: DataFrame, max_avg: float = 10, k: int = 20) -> DataFrame:
     """Brands whose mean sugar is at most ``max_avg``, top k by the mean rounded half up.
 
-    The mean is taken in decimal arithmetic so that rounding halves up is exact.
+    The mean is taken in decimal arithmetic so that rounding halves up is exact. A brand with
+    a value too large for that (1e19 or more) gets a floating-point mean.
     """
     pairs = (cat.where(F.col("sugars_100g").isNotNull())
              .select(F.explode("brands_tags").alias("brand"),
-                     F.col("sugars_100g").cast("decimal(28,9)").alias("sugars")))
-    means = pairs.groupBy("brand").agg(F.avg("sugars").alias("mean"))
-    return (means.where(F.col("mean") <= F.lit(max_avg))
-            .select("brand", F.round("mean", 2).cast("double").alias("avg_sugars"))
+                     F.col("sugars_100g").alias("value"), F.col("sugars_100g").try_cast("decimal(28,9)").alias("sugars")))
+    means = pairs.groupBy("brand").agg(
+        F.avg("sugars").alias("mean"), F.when(F.count_if(F.col("sugars").isNull()) > 0, F.avg("value")).alias("rough"))
+    return (means.where(F.coalesce(F.col("rough"), F.col("mean").cast("double")) <= F.lit(max_avg))
+            .select("brand", F.coalesce(F.round("rough", 2), F.round("mean", 2).cast("double")).alias("avg_sugars"))
             .orderBy(F.desc("avg_sugars"), F.asc("brand")).limit(k))
 
 
@@ -161,7 +163,8 @@ def env_grade_by_origin(cat: DataFrame, origins=DEFAULT_ORIGINS) -> DataFrame:
     wanted = F.filter("origins_tags", lambda o: o.isin(origins))
     return (cat.select(F.explode(wanted).alias("origin"), "product_name",
                        F.col("environmental_score_grade").alias("environmental_grade"))
-            .orderBy(F.asc("origin"), F.asc_nulls_last("environmental_grade")))
+            # The name only spreads a frequent origin and grade over several tasks.
+            .orderBy(F.asc("origin"), F.asc_nulls_last("environmental_grade"), F.asc("product_name")))
 
 
 def origin_grade_counts(cat: DataFrame, origins=DEFAULT_ORIGINS) -> DataFrame:
@@ -188,13 +191,15 @@ def nutrient_correlation(cat: DataFrame, measures=CORRELATION_MEASURES) -> DataF
     rows = cat.select(*measures).dropna(subset=measures)
     aggs = [F.count("*").alias("n")]
     aggs += [F.stddev_samp(m).alias(f"sd{i}") for i, m in enumerate(measures)]
+    # Rounding can leave a constant measure a tiny deviation, so its range decides.
+    aggs += [(F.min(m) < F.max(m)).alias(f"varies{i}") for i, m in enumerate(measures)]
     aggs += [F.covar_samp(a, b).alias(f"cv{i}_{j}")
              for i, a in enumerate(measures) for j, b in enumerate(measures) if i < j]
     stats = rows.agg(*aggs)
     cells = []
     for i, a in enumerate(measures):
         for j, b in enumerate(measures):
-            defined = (F.col("n") >= 2) & (F.col(f"sd{i}") > 0) & (F.col(f"sd{j}") > 0)
+            defined = (F.col("n") >= 2) & F.col(f"varies{i}") & F.col(f"varies{j}")
             if i == j:
                 value = F.lit(1.0)
             else:

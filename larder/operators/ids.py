@@ -1,70 +1,22 @@
 """Dense, ordered row numbers (1..n) without funnelling rows through one task.
 
 A plain ``row_number()`` over an unpartitioned window moves every row to a single task.
-Instead the rows are sorted globally with ``ORDER BY`` -- Spark samples the sort key,
-range-partitions the rows and sorts each partition -- and written once as Parquet, one
-file per range, files named in range order. A row's number is then the number of rows in
-the files before its own plus its position in its file (``_metadata.row_index``). The
-per-file counts -- one row per file -- are summed in file order and broadcast; nothing
-reaches the driver.
-
-A unique tie-breaker (the scan position of the row) ends the sort key, so even a single
-value repeated on a third of all rows is split across ranges; only rows equal in every
-sort column can swap numbers, which is allowed. The written table cuts the lineage: a lost
-executor never re-runs the sort, and every reader sees the same numbering.
+Instead the rows are range-partitioned by the first few sort columns only, as Spark sends a
+sample of the partitioning key to its driver, and each partition is then sorted by the full
+order. The sorted rows are checkpointed, which fixes them. A row's number is the number of
+rows in earlier partitions plus its position in its own, and is stored with the row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.text import ident
-from larder.session import scratch_path
+from larder.session import checkpoint_root, scratch_path
 
+# How many sort columns decide the partition. Rows that agree in all of them share one.
+RANGE_COLUMNS = 4
 _TIE = "__scan_position"
-_FILE = "__file"
-_ROW = "__row"
-_START = "__start"
-
-
-def sort_key_sql(order: list[str]) -> str:
-    """One struct that sorts like ``order`` ascending with NULLs last: each SQL expression
-    is preceded by its NULL flag (false sorts first)."""
-    fields = []
-    for i, expr in enumerate(order):
-        fields += [f"'n{i}', ({expr}) IS NULL", f"'v{i}', {expr}"]
-    return f"named_struct({', '.join(fields)})"
-
-
-def write_in_order(df: DataFrame, order: list[str], path: str) -> None:
-    """Sort ``df`` globally by ``order`` (SQL expressions, ascending, NULLs last) and write
-    it to ``path`` as Parquet, one file per sorted range, files named in range order."""
-    spark = df.sparkSession
-    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
-    keys = ", ".join([f"{o} ASC NULLS LAST" for o in order] + [f"{_TIE} ASC"])
-    ordered = spark.sql(f"SELECT * FROM {{frame}} ORDER BY {keys}", frame=tied).drop(_TIE)
-    ordered.write.mode("overwrite").parquet(path)
-
-
-def read_numbered(spark: SparkSession, path: str, id_col: str = "id") -> DataFrame:
-    """Read rows written by :func:`write_in_order` with ``id_col`` = their position 1..n."""
-    stored = spark.read.parquet(path)
-    cols = [c for c in stored.columns if c != id_col]
-    located = stored.select("*", F.col("_metadata.file_name").alias(_FILE),
-                            F.col("_metadata.row_index").alias(_ROW))
-    # One row per written file, in write order (task number, then file counter). Its size is
-    # bounded by the number of sort partitions, so the running sum may use one task and the
-    # result may be broadcast.
-    files = (located.groupBy(_FILE).agg(F.count("*").alias("rows"))
-             .withColumn("task", F.coalesce(F.regexp_extract(_FILE, r"part-(\d+)", 1).try_cast("long"),
-                                            F.lit(0)))
-             .withColumn("part", F.coalesce(F.regexp_extract(_FILE, r"-c(\d+)\.", 1).try_cast("long"),
-                                            F.lit(0))))
-    in_order = Window.orderBy("task", "part", _FILE).rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select(_FILE, F.coalesce(F.sum("rows").over(in_order), F.lit(0)).alias(_START))
-    numbered = located.join(F.broadcast(starts), _FILE)
-    return numbered.selectExpr(f"{_START} + {_ROW} + 1 AS {ident(id_col)}", *[ident(c) for c in cols])
 
 
 def number_rows(df: DataFrame, order: list[str], id_col: str = "id", path: str | None = None) -> DataFrame:
@@ -72,9 +24,22 @@ def number_rows(df: DataFrame, order: list[str], id_col: str = "id", path: str |
 
     ``order`` lists SQL expressions sorted ascending with NULLs last, for instance
     ``['`code`', '`url`']``. Without ``path`` a new folder in the workspace is used. The
-    result reads the stored rows, so its numbers are fixed.
+    scan position breaks ties; if the partitioning key is the whole order, it also splits a
+    value that many rows share.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     path = path or scratch_path(spark, "numbered")
-    write_in_order(df.drop(id_col) if id_col in df.columns else df, order, path)
-    return read_numbered(spark, path, id_col)
+    rows = df.drop(id_col).withColumn(_TIE, F.monotonically_increasing_id())
+    keys = [F.expr(o).asc_nulls_last() for o in [*order, _TIE]]
+    leading = keys if len(order) <= RANGE_COLUMNS else keys[:RANGE_COLUMNS]
+    rows = rows.repartitionByRange(*leading).sortWithinPartitions(*keys).drop(_TIE).checkpoint()
+    rows = rows.withColumns({"__part": F.spark_partition_id(), "__at": F.monotonically_increasing_id()})
+    # One row per partition, so one task may sum them up and the result may be broadcast.
+    parts = rows.groupBy("__part").agg(F.count("*").alias("n"), F.min("__at").alias("__first"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("__part", "__first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start"))
+    numbered = rows.join(F.broadcast(starts), "__part").selectExpr(
+        f"__start + __at - __first + 1 AS `{id_col}`", *[f"`{c}`" for c in df.columns if c != id_col])
+    numbered.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import ident, is_number_sql, items_sql, raw_items_sql, sql_string, trim_sql
+from larder.functions.text import ident, is_number_sql, items_sql, number_sql, raw_items_sql, sql_string, trim_sql
 from larder.layout import (GRADES, LIST_COLUMNS, NULL_TEXT_COLUMNS, NUMERIC_COLUMNS, ONE_ROW_TABLES, TABLES,
                            UNKNOWN_COLUMNS, list_column_of)
 from larder.operators.normalize import scalar_sql
@@ -130,6 +130,14 @@ def duplicate_codes(feed: DataFrame) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
+def cast_measures(feed: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
+    """(id, column_name, value) for every numeric column of every product; text that is not a
+    plain number gives NULL."""
+    cells = ", ".join(f"named_struct('column_name', {sql_string(c)}, 'value', {number_sql(ident(c))})"
+                      for c in columns)
+    return feed.selectExpr("id", f"inline(array({cells}))").select("id", "column_name", "value")
+
+
 def unparseable_measures(feed: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     """(id, column_name, raw_value) for numeric values present but not plain numbers.
 

@@ -25,7 +25,9 @@ def _version_key(df: DataFrame, rank: int) -> F.Column:
     seconds = F.when(t.rlike(_INTEGER), t.try_cast("long"))
     file = F.col("delta_file") if "delta_file" in df.columns else F.lit(None).cast("string")
     return F.struct(F.coalesce(seconds, F.lit(-(2 ** 62))).alias("t"), F.lit(rank).alias("rank"),
-                    F.coalesce(file, F.lit("")).alias("file"))
+                    F.coalesce(file, F.lit("")).alias("file"),
+                    # Different rows of one time and file: the choice depends on their values only.
+                    F.xxhash64(*[ident(c) for c in df.columns if c not in ("id", "delta_file", "_key")]).alias("row"))
 
 
 def apply_feed_updates(feed: DataFrame, updates: DataFrame) -> DataFrame:

@@ -22,14 +22,14 @@ from larder.layout import TABLES, TAG_TABLES, list_column_of
 from larder.operators import analytics as A
 from larder.operators import model as M
 from larder.operators import profile as P
-from larder.operators.ids import sort_key_sql
-from larder.operators.normalize import (catalog, clean_sql, curated_table, explode_tags as _explode_tags,
-                                        feed_order, fill_blank_null_text as _fill_null,
+from larder.operators.normalize import (catalog, curated_table, explode_tags as _explode_tags,
+                                        fill_blank_null_text as _fill_null,
                                         fill_blank_unknown as _fill_unknown, split_columns as _split, trim_all)
 from larder.operators.updates import apply_feed_updates as merge_updates
 from larder.plans import pipelines
 from larder.session import workspace_root
-from larder.sources.feed import normalized_names, ragged_lines, read_feed
+from larder.sources.feed import (clean_feed, normalize_headers as _normalize, normalized_names, parse_feed_lines,
+                                 ragged_lines, read_feed)
 from larder.sources.tables import Warehouse, export_in_id_order
 from larder.streaming.daily_updates import daily_update_counts as _daily_counts
 
@@ -63,7 +63,7 @@ def _catalog(spark: SparkSession, source_dir: str, *columns: str, present: tuple
 
 # Version of the stored numbering and model layout; part of every stored folder's key, so
 # a change to how they are built never reuses what an older build stored.
-STORE_VERSION = "3"
+STORE_VERSION = "4"
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
@@ -86,14 +86,19 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _numbered(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feed with product ids, numbered once per version of the source files and stored;
-    every job of the same input reuses it, so ids agree across all jobs and tables."""
+def _numbered_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed's original text with product ids, numbered once per version of the source files
+    and stored; every job of the same input reuses it, so ids agree across all jobs and tables."""
     version = source_fingerprint(spark, feed_path(source_dir))
     wh = Warehouse(spark, f"{job_root(spark, source_dir, 'numbered')}/{version}")
     if _stored(spark, wh.path("feed")) is not None:
         return pipelines.read_numbered_feed(wh)
-    return pipelines.store_numbered_feed(_feed(spark, source_dir), wh)
+    return pipelines.store_numbered_feed(_normalize(spark.read.parquet(feed_path(source_dir))), wh)
+
+
+def _numbered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored feed with product ids, quotes neutralized."""
+    return clean_feed(_numbered_raw(spark, source_dir))
 
 
 def _build(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -229,7 +234,7 @@ def fill_blank_null_text(spark, source_dir):
 def unparseable_measures(spark, source_dir):
     """(id, column_name, raw_value) for malformed numbers; written to a quarantine table."""
     wh = Warehouse(spark, job_root(spark, source_dir, "quarantine"))
-    return wh.write(P.unparseable_measures(_numbered(spark, source_dir)), "unparseable_measures")
+    return wh.write(P.unparseable_measures(_numbered_raw(spark, source_dir)), "unparseable_measures")
 
 
 # Profiles ------------------------------------------------------------------------------
@@ -274,13 +279,24 @@ def distinct_grades(spark, source_dir):
 
 
 def duplicate_codes(spark, source_dir):
-    return P.duplicate_codes(_feed(spark, source_dir))
+    """Repeated codes, compared in the feed's original text."""
+    return P.duplicate_codes(spark.read.parquet(feed_path(source_dir)))
 
 
 def approx_distinct_values(spark, source_dir):
     return P.approx_distinct_values(_feed(spark, source_dir))
 
 
+def cast_measures(spark, source_dir):
+    """(id, column_name, value) for every numeric column, malformed text as NULL."""
+    return P.cast_measures(_numbered_raw(spark, source_dir))
+
+
+def read_raw_feed(spark, source_dir):
+    """The feed parsed from its raw export lines; malformed exports fail."""
+    return parse_feed_lines(spark.read.parquet(feed_path(source_dir, "feed_lines")))
+
+
 def ragged_feed_lines(spark, source_dir):
     """Raw export lines with the wrong field count; written to a quarantine table."""
     lines = spark.read.parquet(feed_path(source_dir, "feed_lines"))
@@ -338,7 +354,8 @@ def brand_scores(spark, source_dir, brands=None, top_brands: int = 3):
     cat = _catalog(spark, source_dir, "brands_tags", "product_name", "nutriscore_grade", "nutriscore_score")
     if brands is None:
         brands = [r[0] for r in A.top_items(cat, "brands_tags", "brand", top_brands).collect()]
-        brands = brands or list(A.DEFAULT_BRANDS)
+        if not brands:  # a feed without brands has no rows to show
+            return A.brand_scores(cat.limit(0))
     return A.brand_scores(cat, brands)
 
 
@@ -349,13 +366,10 @@ def iron_rich_in_top_categories(spark, source_dir):
 
 
 def top_environmental_score(spark, source_dir, k: int = 10):
-    """Highest environmental scores. Ties go to the product first in id order, which is
-    the feed order, so the raw columns break ties directly and no numbering is needed."""
-    feed = _feed(spark, source_dir).where("environmental_score_score IS NOT NULL")
-    wanted = ("product_name", "environmental_score_score", "carbon_footprint_100g")
-    key = sort_key_sql(feed_order(feed.columns))
-    cat = feed.selectExpr(f"{key} AS feed_order", *[f"{clean_sql(c)} AS {c}" for c in wanted])
-    return A.top_environmental_score(cat, k, tie_break=[F.col("feed_order").asc()])
+    """Highest environmental scores; ties go to the smaller product id."""
+    cat = catalog(_numbered(spark, source_dir),
+                  ("product_name", "environmental_score_score", "carbon_footprint_100g"))
+    return A.top_environmental_score(cat, k)
 
 
 def meat_fish_carbon_ranking(spark, source_dir):
@@ -507,7 +521,8 @@ def export_curated_csv(spark, source_dir, table: str = "product_infos"):
 
 
 def daily_update_counts(spark, source_dir):
-    """Daily change counts from the delta exports, read as a stream with saved progress."""
-    root = job_root(spark, source_dir, "daily_updates")
-    return _daily_counts(spark, source_dir.rstrip("/"), f"{root}/changes", f"{root}/progress",
-                         pattern="feed_updates.parquet")
+    """Daily change counts from the delta exports, read as a stream with saved progress. A
+    replaced table starts anew."""
+    source = feed_path(source_dir, "feed_updates")
+    root = f"{job_root(spark, source_dir, 'daily_updates')}/{source_fingerprint(spark, source)}"
+    return _daily_counts(spark, source, f"{root}/changes", f"{root}/progress")

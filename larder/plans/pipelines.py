@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from larder.layout import LIST_COLUMNS, ONE_ROW_TABLES, TABLES, list_column_of
 from larder.operators import analytics as A
 from larder.operators import profile as P
-from larder.operators.ids import read_numbered
 from larder.operators.normalize import assign_product_ids, catalog, curated_table
 from larder.operators.updates import apply_feed_updates
 from larder.sources.feed import parse_feed_lines
@@ -52,7 +51,7 @@ def store_numbered_feed(feed: DataFrame, warehouse: Warehouse, name: str = "feed
 
 def read_numbered_feed(warehouse: Warehouse, name: str = "feed") -> DataFrame:
     """A numbered feed stored by :func:`store_numbered_feed`, with its ids."""
-    return read_numbered(warehouse.spark, warehouse.path(name))
+    return warehouse.read(name)
 
 
 def write_curated(numbered: DataFrame, warehouse: Warehouse, export_root: str | None = None) -> DataFrame:

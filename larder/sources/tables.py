@@ -66,9 +66,9 @@ def export_csv(df: DataFrame, path: str, order_by: list[Column] | None = None,
 def export_in_id_order(table: DataFrame, path: str) -> DataFrame:
     """Export a curated table in id order and return (line_number, id) of every data line.
 
-    The rows are numbered once in id order and stored; the export is written from that
-    same numbering, so part file k holds lines after those of part file k-1.
+    The rows are numbered once in id order and stored; the export is sorted by that
+    numbering, so part file k holds lines after those of part file k-1.
     """
     numbered = number_rows(table, ["`id`"], "line_number")
-    numbered.select(*table.columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    export_csv(numbered.orderBy("line_number").select(*table.columns), path)
     return numbered.select("line_number", "id")

@@ -26,7 +26,9 @@ def changes(updates: DataFrame) -> DataFrame:
     """(day, code, last_modified_t) for every row with an integer modification time."""
     t = F.col("last_modified_t")
     valid = updates.where(t.rlike(_INTEGER) & F.col("code").isNotNull())
-    seconds = valid.select("code", t.cast("long").alias("last_modified_t"))
+    seconds = valid.select("code", t.try_cast("long").alias("last_modified_t"))
+    # Years 1 to 9999; a larger number is no time.
+    seconds = seconds.where(F.col("last_modified_t").between(-62135596800, 253402300799))
     # The UTC calendar day by arithmetic, independent of the session time zone.
     day = F.expr("date_from_unix_date(CAST(floor(last_modified_t / 86400) AS INT))")
     return seconds.select(day.alias("day"), "code", "last_modified_t")
@@ -34,17 +36,19 @@ def changes(updates: DataFrame) -> DataFrame:
 
 def start_change_log(spark: SparkSession, source: str, sink: str, checkpoint: str,
                      pattern: str | None = None, schema: StructType | None = None,
-                     files_per_batch: int = 1) -> StreamingQuery:
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """Start the stream from the Parquet delta files under folder ``source`` (optionally
     only the file names matching glob ``pattern``) into the change log at ``sink``.
 
-    Runs until every available file is processed (``availableNow``), in batches of
-    ``files_per_batch`` files. Call again after new files arrive or after a stop.
+    Runs until every available file is processed (``availableNow``), by default all
+    at once, else in batches of ``files_per_batch`` files. Call again after new files arrive or after a stop.
     """
     options = {"recursiveFileLookup": "true"}
     if pattern is not None:
         options["pathGlobFilter"] = pattern
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).options(**options)
+    reader = spark.readStream.options(**options)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if schema is None:
         schema = StructType([StructField(c, StringType(), True)
                              for c in spark.read.options(**options).parquet(source).columns])

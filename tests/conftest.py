@@ -28,3 +28,11 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="larder-test-")
+
+
+@pytest.fixture()
+def small_files(spark):
+    """Keeps Spark from joining small partitions, so that small tables are stored as several files."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -1,14 +1,10 @@
 """Dense ordered numbering: exactly 1..n in sort order under any partitioning and skew."""
 
-import os
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from larder.operators.ids import number_rows, read_numbered
+from larder.operators.ids import number_rows
 
 keys = st.one_of(st.none(), st.sampled_from(["", "0", "00", "1", "10", "9", "a", "é", "é"]))
 
@@ -48,12 +44,23 @@ def test_one_hot_key_is_spread_over_partitions(spark, scratch):
     assert tuple(ids) == (1, n, n)
 
 
-def test_files_are_numbered_in_part_order_beyond_five_digits(spark, scratch):
-    # Two stored ranges named as a writer with more than 100,000 tasks would name them;
-    # by text '100000' sorts before '99999', by part number it comes after.
-    folder = f"{scratch}/ordered"
-    os.makedirs(folder)
-    pq.write_table(pa.table({"k": ["a", "b"]}), f"{folder}/part-99999-run-c000.snappy.parquet")
-    pq.write_table(pa.table({"k": ["c", "d", "e"]}), f"{folder}/part-100000-run-c000.snappy.parquet")
-    got = {r["k"]: r["id"] for r in read_numbered(spark, folder).collect()}
-    assert got == {"a": 1, "b": 2, "c": 3, "d": 4, "e": 5}
+def test_ids_are_stored_over_several_files(spark, scratch, small_files):
+    df = spark.range(5000).select(F.format_string("%05d", F.col("id") * 7 % 5000).alias("k")).repartition(5)
+    path = f"{scratch}/stored"
+    number_rows(df, ["k"], "id", path)
+    stored = spark.read.parquet(path)
+    assert stored.select("_metadata.file_name").distinct().count() > 1
+    assert stored.where("id != cast(k AS long) + 1").count() == 0 and stored.count() == 5000
+
+
+def test_partitioning_key_is_short(spark, scratch):
+    # Spark's driver gets a sample of the partitioning key, so the wide column must not be in it.
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.range(2000).selectExpr(*[f"id % {m} AS k{m}" for m in (2, 3, 5, 7)], "repeat(id, 2000) AS wide")
+        got = number_rows(df, ["k2", "k3", "k5", "k7", "wide"], "id", f"{scratch}/wide")
+        assert got.agg(F.max("id"), F.count_distinct("id")).first() == (2000, 2000)
+        rows = got.orderBy("id").select("k2", "k3", "k5", "k7", "wide").collect()
+        assert rows == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -10,17 +10,31 @@ from larder.operators.normalize import assign_product_ids, catalog
 from larder.sources.feed import read_feed
 
 
-def _objective_gradient(x, y, w, b):
+def _log_loss(x, y, w, b):
     z = x @ w.T + b
     z -= z.max(axis=1, keepdims=True)
     p = np.exp(z)
     p /= p.sum(axis=1, keepdims=True)
-    onehot = np.zeros_like(p)
-    onehot[np.arange(len(y)), y] = 1.0
-    gw = (p - onehot).T @ x + w
-    gb = (p - onehot).sum(axis=0)
-    loss = -np.log(p[np.arange(len(y)), y]).sum() + 0.5 * (w ** 2).sum()
-    return loss, gw, gb
+    return -np.log(p[np.arange(len(y)), y]).sum() + 0.5 * (w ** 2).sum(), p
+
+
+def _minimum(x, y, classes):
+    """The least penalised log-loss, by Newton's method on all coefficients."""
+    design = np.column_stack([x, np.ones(len(x))])
+    width = design.shape[1]
+    theta = np.zeros((classes, width))
+    penalty = np.r_[np.ones(width - 1), 1e-9]
+    for _ in range(60):
+        loss, p = _log_loss(x, y, theta[:, :-1], theta[:, -1])
+        gradient = (p - np.eye(classes)[y]).T @ design + theta * penalty
+        hessian = np.zeros((classes * width, classes * width))
+        for i in range(classes):
+            for j in range(classes):
+                weight = p[:, i] * ((i == j) - p[:, j])
+                hessian[i * width:(i + 1) * width, j * width:(j + 1) * width] = (design.T * weight) @ design
+        hessian += np.diag(np.tile(penalty, classes))
+        theta -= np.linalg.solve(hessian, gradient.ravel()).reshape(theta.shape)
+    return loss
 
 
 def test_fit_reaches_the_penalised_log_loss_minimum(spark):
@@ -39,9 +53,8 @@ def test_fit_reaches_the_penalised_log_loss_minimum(spark):
     assert w.shape == (5, 8)
     labels = np.array([r["label"] for r in train.select("label").collect()], dtype=int)
     feats = np.array([r["features"].toArray() for r in train.select("features").collect()])
-    loss, gw, gb = _objective_gradient(feats, labels, w, b)
-    assert np.abs(gw[:4]).max() < 1e-3 * max(1.0, loss / n)
-    assert np.abs(gb[:4]).max() < 1e-3 * max(1.0, loss / n)
+    # The fifth grade adds nothing to the least loss, so the minimum is that over four.
+    assert _log_loss(feats, labels, w, b)[0] <= _minimum(feats, labels, 4) * (1 + 1e-4)
     coef = M.coefficient_table(model)
     assert coef.count() == 45
     assert coef.where("grade = 'e'").count() == 9

@@ -3,6 +3,7 @@
 import datetime
 from collections import defaultdict
 
+from larder.plans import jobs
 from larder.streaming.daily_updates import daily_update_counts
 
 DAY = 86400
@@ -42,3 +43,21 @@ def test_late_and_repeated_rows_count_once_across_restarts(spark, scratch):
 
     # A restart with nothing new changes nothing.
     assert _got(daily_update_counts(spark, source, sink, progress)) == _expected(first + second)
+
+
+def test_a_time_too_large_for_a_number_is_ignored(spark, scratch):
+    rows = [("d1", "A", str(T0)), ("d1", "B", "12345678901234567890"), ("d1", "C", "999999999999999")]
+    _write(spark, f"{scratch}/deltas", "day1", rows)
+    got = _got(daily_update_counts(spark, f"{scratch}/deltas", f"{scratch}/changes", f"{scratch}/progress"))
+    assert got == _expected(rows[:1])
+
+
+def test_job_reads_a_folder_of_part_files_and_a_replaced_table(spark, scratch):
+    table = f"{scratch}/feed_updates.parquet"
+    schema = "delta_file string, code string, last_modified_t string"
+    rows = [("d1", str(i), str(T0 + i * DAY // 10)) for i in range(40)]
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(table)
+    assert _got(jobs.daily_update_counts(spark, scratch)) == _expected(rows)
+    assert _got(jobs.daily_update_counts(spark, scratch)) == _expected(rows)
+    spark.createDataFrame(rows[:7], schema).repartition(2).write.mode("overwrite").parquet(table)
+    assert _got(jobs.daily_update_counts(spark, scratch)) == _expected(rows[:7])
