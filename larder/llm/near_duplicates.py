@@ -8,9 +8,9 @@ probability equal to their weighted Jaccard similarity. Points are drawn only un
 too late to change any register.
 
 Registers are joined into bands. Texts that agree in a band are candidates, and the overlap of
-their bags decides. To avoid all pairs of a large group, each band first compares its members
-with one leader. What is not linked by then is compared again, with one leader for each group
-in the band. Groups are the connected components of all links.
+their bags decides. To avoid all pairs of a large group, each band compares its members with one
+leader, the text that shares most bands with others. What is not connected with the leader by
+then gets another, up to ``ROUNDS`` times. Groups are the connected components of all links.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from larder.llm.common import stored, with_shingles
 
 BANDS, ROWS = 24, 5
+ROUNDS = 3
 SIMILARITY = 0.8
 
 
@@ -136,6 +137,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     words are one run; null and texts without words count as equal. Repeated rows get the same
     class. Other columns are ignored. An empty table gives an empty result.
     """
+    spark = docs.sparkSession
     rows = with_shingles(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")),
                          "text", "bag").select("doc_id", "bag", F.xxhash64("bag").alias("k1"),
                                                F.xxhash64(F.lit(1), F.size("bag"), "bag").alias("k2"))
@@ -145,29 +147,35 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = stored(hashed.groupBy("k1", "k2").agg(F.min("doc_id").alias("text_id")))
     members = stored(hashed.join(texts.withColumnRenamed("text_id", "doc_id"), ["doc_id", "k1", "k2"], "left_semi")
                      .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("text_id"), F.explode("bands").alias("band")))
-    leaders = stored(members.groupBy("band").agg(F.min(F.struct(F.xxhash64("text_id"), "text_id")).alias("first"),
-                                                 F.count("*").alias("n")).where("n > 1"))
-    shared = stored(members.join(leaders, "band").select("band", "text_id", F.col("first.text_id").alias("leader")))
-    pairs = shared.where("text_id != leader").select(F.col("leader").alias("a"), F.col("text_id").alias("b")).distinct()
+    sizes = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = stored(members.join(sizes, "band"))
+    # A text that shares its bands with many others is the most typical of its group.
+    typical = shared.groupBy("text_id").agg(F.sum("n").alias("shares"))
     texts_docs = docs.select(F.col(id_col).cast("long").alias("text_id"), F.col(text_col).alias("text"))
-    involved = shared.select("text_id").distinct()
-    bags = stored(with_shingles(texts_docs.join(involved, "text_id", "left_semi").dropDuplicates(["text_id"]), "text", "bag")
-                  .select("text_id", "bag"))
-    links = _verified(pairs, bags, similarity)
-
-    groups = components(links)
-    grouped = stored(shared.join(groups, shared["text_id"] == groups["node"], "left")
-                     .select("band", "text_id", "leader", F.coalesce("group", "text_id").alias("group")))
-    several = stored(grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                     .where("low != high"))
-    unsettled = grouped.join(several, "band").select("band", "text_id", "leader", "group")
-    heads = unsettled.where("text_id != leader").groupBy("band", "group").agg(F.min("text_id").alias("head"))
-    more = (unsettled.where("text_id != leader").join(heads.withColumnRenamed("group", "other"), "band")
-            .where("group != other AND text_id != head")
-            .select(F.least("head", "text_id").alias("a"), F.greatest("head", "text_id").alias("b")).distinct())
-    more = _verified(more, bags, similarity)
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    bags = stored(with_shingles(texts_docs.join(typical.select("text_id"), "text_id", "left_semi")
+                                .dropDuplicates(["text_id"]), "text", "bag").select("text_id", "bag"))
+    state = stored(shared.join(typical, "text_id").select(
+        "band", "text_id", "shares", F.col("text_id").alias("group"), F.lit(False).alias("led"), F.lit(False).alias("settled")))
+    links = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, group long")
+    for _ in range(ROUNDS):
+        leaders = stored(state.groupBy("band").agg(
+            F.max(F.when(~F.col("settled"), F.struct("shares", "text_id", "group"))).alias("leader"),
+            F.count_if(~F.col("led")).alias("others")).where("leader IS NOT NULL AND others > 1").drop("others"))
+        if leaders.isEmpty():
+            break
+        state = state.join(leaders, "band")
+        found = _verified(state.where("NOT led AND group != leader.group").select(
+            F.col("leader.text_id").alias("a"), F.col("text_id").alias("b")).distinct(), bags, similarity)
+        links = stored(links.union(found))
+        groups = components(links)
+        of_leader = groups.select(F.col("node").alias("leader_id"), F.col("group").alias("leader_group"))
+        state = stored(
+            state.select("band", "text_id", "shares", "led", "settled", F.col("leader.text_id").alias("leader_id"))
+            .join(groups, F.col("text_id") == F.col("node"), "left").join(of_leader, "leader_id", "left")
+            .select("band", "text_id", "shares", F.coalesce("group", "text_id").alias("group"),
+                    (F.col("led") | (F.col("text_id") == F.col("leader_id"))).alias("led"),
+                    (F.col("settled") | (F.coalesce("group", "text_id") == F.coalesce("leader_group", "leader_id"))).alias("settled")))
     classes = stored(texts.join(groups, texts["text_id"] == groups["node"], "left").select(
         "k1", "k2", "text_id", F.coalesce("group", "text_id").alias("class_id")))
     return hashed.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"]).select("doc_id", "class_id", "text_id")
