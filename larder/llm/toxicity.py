@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 CATEGORIES = ("quality", "toxic")
 FOLDS = 3
-MAX_LABELLED = 8192
+MAX_LABELLED = 4096
 # A word is used if it is this many standard deviations more or less common in a category.
 MIN_DEVIATION = 4.5
-MAX_WORDS = 1000
+MAX_WORDS = 250
 
 
 @dataclass(frozen=True)
