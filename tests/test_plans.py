@@ -41,9 +41,8 @@ def test_numbering_sorts_by_range_never_in_a_single_partition(spark, data_dir):
     assert "rangepartitioning" in plan and "SinglePartition" not in plan
     numbered = assign_product_ids(feed)
     plan = _plan(numbered.select("id", "code"))
-    # Only the one-row-per-file counts are gathered in one task, then broadcast.
-    assert plan.count("SinglePartition") <= 1
-    assert "BroadcastHashJoin" in plan
+    # Ids are stored with the rows, so reading them is a plain scan.
+    assert "FileScan" in plan and "Join" not in plan and "Exchange" not in plan
 
 
 def test_semi_join_broadcasts_only_the_bounded_top(spark, data_dir):
