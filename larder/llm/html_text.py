@@ -229,8 +229,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     of their ids, that mark their article; without any, every block counts as text. A null or
     empty page has an empty text. Repeated rows are treated alike, other columns ignored."""
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    sample = (rows.where("html RLIKE '(?i)<(article|main)' AND length(html) < 100000")
-              .orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(training_pages))
+    marked = rows.where("html RLIKE '(?i)<(article|main)' AND length(html) < 100000")
+    order = [F.xxhash64("page_id"), F.col("page_id")]
+    # Ids first: the best pages of every partition would be more than the driver can hold.
+    chosen = marked.select("page_id").orderBy(*order).limit(training_pages)
+    sample = (marked.join(F.broadcast(chosen), "page_id", "left_semi")
+              .orderBy(*order, F.xxhash64("html")).limit(training_pages).select("html"))
     model = train_labeller([r["html"] for r in sample.collect()])
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
