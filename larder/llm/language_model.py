@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.llm.common import stored
 from larder.llm.hashing import Hashes, mix
 
 SHARD_DOCUMENTS = 4096
@@ -116,13 +117,16 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
                        F.coalesce(training, F.lit(False)).alias("training"))
     rows = rows.withColumn("shard", F.floor(F.col("doc_id") / SHARD_DOCUMENTS))
     kind = "shard long, gram long, history long, n long"
-    words = rows.mapInPandas(_count(None), kind).groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0")
+    words = stored(rows.mapInPandas(_count(None), kind).groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0"))
     sums = words.agg(F.sum("n"), F.count("*"), F.max("n")).first()
     tokens, types = sums[0] or 0, sums[1]
     states = np.array([r["gram"] for r in words.where(F.col("n") >= max(tokens * STATE_SHARE, 2)).collect()], np.int64)
 
+    # Ordered by shard, so that both uses of the counts need the same columns and share one shuffle.
+    everywhere = Window.partitionBy("gram").orderBy("shard").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     counted = (rows.mapInPandas(_count(states), kind)
-               .withColumn("total", F.sum("n").over(Window.partitionBy("gram")))
+               .withColumn("total", F.sum("n").over(everywhere))
                .where("history = 0 OR total > 1"))
     # A row per state: what the discounted counts of its arcs add up to.
     masses = counted.where("history != 0").groupBy(F.col("history").alias("state")).agg(
