@@ -47,44 +47,52 @@ def pair(history: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _count(states: np.ndarray | None):
-    """Words of each shard and, given the states, pairs that start with one: how often they occur
-    in training texts. What only other texts hold has the count 0."""
+    """Words of each shard and, given the sorted states, pairs that start with one: how often they
+    occur in training texts. What only other texts hold has the count 0. ``history`` is the number
+    of the state (from 1) that a pair starts with; for a word it is 0, or minus its own number."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for shard, part in frame.groupby("shard"):
                 tokens = [text_tokens(t) for t in part["text"]]
-                words = np.concatenate(tokens)
                 known = np.repeat(part["training"].to_numpy(), [len(t) for t in tokens])
-                grams, history = [words], [np.zeros_like(words)]
-                trained = [known]
+                words = np.concatenate(tokens)
+                grams, number = np.unique(words, return_inverse=True)
+                n = np.bincount(number, known).astype(np.int64)
+                history = np.zeros_like(grams)
+                if states is not None:
+                    _, at, state = np.intersect1d(grams, states, assume_unique=True, return_indices=True)
+                    history[at] = -1 - state
+                yield pd.DataFrame({"shard": shard, "gram": grams, "history": history, "n": n})
                 if states is not None:
-                    before = np.r_[END, words[:-1]]
-                    own = np.isin(before, states)
-                    grams.append(pair(before[own], words[own]))
-                    history.append(before[own])
-                    trained.append(known[own])
-                grams, at, number = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
-                n = np.bincount(number, np.concatenate(trained)).astype(np.int64)
-                yield pd.DataFrame({"shard": shard, "gram": grams, "history": np.concatenate(history)[at], "n": n})
+                    state = -history[np.r_[np.searchsorted(grams, END), number[:-1]]]
+                    own = np.flatnonzero(state)
+                    del number, tokens
+                    state, known = state[own], known[own]
+                    grams, at, number = np.unique(pair(states[state - 1], words[own]), return_index=True, return_inverse=True)
+                    n = np.bincount(number, known).astype(np.int64)
+                    yield pd.DataFrame({"shard": shard, "gram": grams, "history": state[at], "n": n})
     return count
 
 
 class Automaton:
-    """The arcs that a shard's texts can take, from rows of ``gram``, ``history`` (0: the root),
+    """The arcs that a shard's texts can take, from rows of ``gram``, ``history`` (as counted),
     ``total`` (occurrences) and ``mass`` (of a state: what its own arcs hold)."""
 
     def __init__(self, arcs: pd.DataFrame, tokens: int, types: int, discount: float = DISCOUNT):
         arcs = arcs.drop_duplicates("gram").sort_values("gram")
-        root = arcs[arcs["history"] == 0]
+        root = arcs[arcs["history"] <= 0]
         self.words, self.counts = root["gram"].to_numpy(), root["total"].to_numpy()
         self.tokens, self.types = tokens, types
         unknown = discount * types / tokens if tokens else 1.0
         self.root = np.where(self.counts > 0, (self.counts - discount) / max(tokens, 1), unknown)
         # A state's failure weight is what its own arcs leave; 1 where there are none.
         self.failure = 1 - root["mass"].fillna(0).to_numpy() / np.maximum(self.counts, 1)
-        pairs = arcs[arcs["history"] != 0]
+        pairs = arcs[arcs["history"] > 0]
         self.pairs = pairs["gram"].to_numpy()
-        at = np.searchsorted(self.words, pairs["history"].to_numpy())
+        number = -root["history"].to_numpy()
+        place = np.zeros(number.max(initial=0) + 1, np.int64)
+        place[number] = np.arange(len(number))
+        at = place[pairs["history"].to_numpy()]
         self.arcs = (pairs["total"].to_numpy() - discount) / np.maximum(self.counts[at], 1) if len(at) else np.zeros(0)
 
     def read(self, tokens: np.ndarray) -> tuple[int, float, float]:
@@ -121,17 +129,18 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     sums = words.agg(F.sum("n"), F.count("*"), F.max("n")).first()
     tokens, types = sums[0] or 0, sums[1]
     states = np.array([r["gram"] for r in words.where(F.col("n") >= max(tokens * STATE_SHARE, 2)).collect()], np.int64)
+    states.sort()
 
     # Ordered by shard, so that both uses of the counts need the same columns and share one shuffle.
     everywhere = Window.partitionBy("gram").orderBy("shard").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     counted = (rows.mapInPandas(_count(states), kind)
                .withColumn("total", F.sum("n").over(everywhere))
-               .where("history = 0 OR total > 1"))
+               .where("history <= 0 OR total > 1"))
     # A row per state: what the discounted counts of its arcs add up to.
-    masses = counted.where("history != 0").groupBy(F.col("history").alias("state")).agg(
+    masses = counted.where("history > 0").groupBy(F.col("history").alias("state")).agg(
         F.sum(F.col("n") * (1 - DISCOUNT / F.col("total"))).alias("mass"))
-    arcs = (counted.join(F.broadcast(masses), (F.col("gram") == F.col("state")) & (F.col("history") == 0), "left")
+    arcs = (counted.join(F.broadcast(masses), F.col("history") == -F.col("state"), "left")
             .select("shard", "gram", "history", "total", "mass"))
 
     def score(texts: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
