@@ -133,9 +133,9 @@ def test_language_model_probabilities(spark, docs, nothing):
 
 
 def test_probabilities_after_each_state_add_up_to_one():
-    # Words 1, 2 and 3 with a state for 1, which has arcs for 2 and 3.
+    # Words 1, 2 and 3 with state number 1 for word 1, which has arcs for 2 and 3.
     first, second = pair(np.array([1]), np.array([2]))[0], pair(np.array([1]), np.array([3]))[0]
-    arcs = pd.DataFrame({"gram": [1, 2, 3, 9, first, second], "history": [0, 0, 0, 0, 1, 1], "total": [10, 6, 4, 0, 5, 3],
+    arcs = pd.DataFrame({"gram": [1, 2, 3, 9, first, second], "history": [-1, 0, 0, 0, 1, 1], "total": [10, 6, 4, 0, 5, 3],
                          "mass": [8 - 2 * DISCOUNT, *[None] * 5]})
     automaton = Automaton(arcs, 20, 3)
     for history in (1, 2):
