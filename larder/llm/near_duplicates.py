@@ -8,9 +8,12 @@ probability equal to their weighted Jaccard similarity. Points are drawn only un
 too late to change any register.
 
 Registers are joined into bands. Texts that agree in a band are candidates, and the overlap of
-their bags decides. To avoid all pairs of a large group, each band compares its members with one
-leader, the text that shares most bands with others. What is not connected with the leader by
-then gets another, up to ``ROUNDS`` times. Groups are the connected components of all links.
+their bags decides. To avoid all pairs of a large group, a band first compares its members with
+one leader, the text that shares most bands with others. While a band holds texts that nothing
+connects, more of them become leaders, four times as many each time, for ``ROUNDS`` rounds. Two
+candidates stay uncompared only if neither has led by then and no other links connect them, which
+takes a band of many texts that are alike but not similar enough. Groups are the connected
+components of all links.
 """
 
 from __future__ import annotations
@@ -25,8 +28,12 @@ from pyspark.sql import functions as F
 from larder.llm.common import stored, with_shingles
 
 BANDS, ROWS = 24, 5
-ROUNDS = 3
 SIMILARITY = 0.8
+# So many bits of each register are kept to compare texts without their bags.
+SKETCH_BITS = 4
+ROUNDS = 3
+# Each round has this many times the leaders of the one before.
+MORE_LEADERS = 4
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -82,7 +89,11 @@ def _bands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keys = np.arange(BANDS, dtype=np.uint64)[None, :]
             for row in range(ROWS):
                 keys = _mix(keys + points[:, :, row])
-            yield part.drop(columns="bag").assign(bands=list(keys.view(np.int64)))
+            bits = (points.reshape(len(part), 1, -1) >> np.arange(SKETCH_BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
+            bits = np.pad(bits.astype(bool), ((0, 0), (0, 0), (0, -bits.shape[2] % 64)))
+            sketch = np.packbits(bits.reshape(len(part), -1), axis=1).view(np.int64)
+            yield part.drop(columns="bag").assign(
+                bands=list(keys.view(np.int64)), size=part["bag"].map(len), sketch=list(sketch))
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
@@ -110,6 +121,19 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame
                   .select("a", "b", "bag_a", "bag_b").mapInPandas(_linked(similarity), "a long, b long"))
 
 
+def _promising(similarity: float) -> str:
+    """SQL condition that texts ``m`` and ``l`` can be similar enough, by their sizes and by the bits
+    kept of their registers. The limit on differing registers lies four standard deviations above
+    what texts just similar enough have."""
+    registers = BANDS * ROWS
+    words = -(-registers // 64)
+    differ = " + ".join("bit_count(" + " | ".join(
+        f"(m.sketch[{i}] ^ l.sketch[{i}])" for i in range(word, words * SKETCH_BITS, words)) + ")" for word in range(words))
+    share = 1 - similarity
+    limit = registers * share + 4 * (registers * share * similarity) ** 0.5
+    return f"least(m.size, l.size) >= {similarity} * greatest(m.size, l.size) AND {differ} <= {limit}"
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``group``, the smallest node connected with it, for all ends ``a``, ``b`` of links."""
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
@@ -141,12 +165,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = with_shingles(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")),
                          "text", "bag").select("doc_id", "bag", F.xxhash64("bag").alias("k1"),
                                                F.xxhash64(F.lit(1), F.size("bag"), "bag").alias("k2"))
-    hashed = stored(rows.mapInPandas(_bands, "doc_id long, k1 long, k2 long, bands array<long>"))
+    hashed = stored(rows.mapInPandas(
+        _bands, "doc_id long, k1 long, k2 long, bands array<long>, size long, sketch array<long>"))
     # Tables that are joined with frequent keys are stored: Spark splits such a key only if neither
     # side is being aggregated.
     texts = stored(hashed.groupBy("k1", "k2").agg(F.min("doc_id").alias("text_id")))
     members = stored(hashed.join(texts.withColumnRenamed("text_id", "doc_id"), ["doc_id", "k1", "k2"], "left_semi")
-                     .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("text_id"), F.explode("bands").alias("band")))
+                     .dropDuplicates(["doc_id"])
+                     .select(F.col("doc_id").alias("text_id"), "size", "sketch", F.explode("bands").alias("band")))
     sizes = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     shared = stored(members.join(sizes, "band"))
     # A text that shares its bands with many others is the most typical of its group.
@@ -154,28 +180,28 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts_docs = docs.select(F.col(id_col).cast("long").alias("text_id"), F.col(text_col).alias("text"))
     bags = stored(with_shingles(texts_docs.join(typical.select("text_id"), "text_id", "left_semi")
                                 .dropDuplicates(["text_id"]), "text", "bag").select("text_id", "bag"))
-    state = stored(shared.join(typical, "text_id").select(
-        "band", "text_id", "shares", F.col("text_id").alias("group"), F.lit(False).alias("led"), F.lit(False).alias("settled")))
+    # Texts that have not led their band, with the group they belong to so far.
+    waiting = stored(shared.drop("n").join(typical, "text_id").withColumn("group", F.col("text_id")))
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, group long")
-    for _ in range(ROUNDS):
-        leaders = stored(state.groupBy("band").agg(
-            F.max(F.when(~F.col("settled"), F.struct("shares", "text_id", "group"))).alias("leader"),
-            F.count_if(~F.col("led")).alias("others")).where("leader IS NOT NULL AND others > 1").drop("others"))
-        if leaders.isEmpty():
+    for turn in range(ROUNDS):
+        apart = stored(waiting.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                       .where("low != high").select("band"))
+        if apart.isEmpty():
             break
-        state = state.join(leaders, "band")
-        found = _verified(state.where("NOT led AND group != leader.group").select(
-            F.col("leader.text_id").alias("a"), F.col("text_id").alias("b")).distinct(), bags, similarity)
+        waiting = stored(waiting.join(apart, "band"))
+        leaders = stored(waiting.groupBy("band", F.pmod(F.xxhash64("text_id"), F.lit(MORE_LEADERS**turn)).alias("place"))
+                         .agg(F.max(F.struct("shares", "text_id", "group", "size", "sketch")).alias("leader"))
+                         .select("band", "leader.*"))
+        pairs = waiting.alias("m").join(leaders.alias("l"), F.expr(
+            f"m.band = l.band AND m.group != l.group AND {_promising(similarity)}"))
+        found = _verified(pairs.select(F.col("l.text_id").alias("a"), F.col("m.text_id").alias("b")).distinct(),
+                          bags, similarity)
         links = stored(links.union(found))
         groups = components(links)
-        of_leader = groups.select(F.col("node").alias("leader_id"), F.col("group").alias("leader_group"))
-        state = stored(
-            state.select("band", "text_id", "shares", "led", "settled", F.col("leader.text_id").alias("leader_id"))
-            .join(groups, F.col("text_id") == F.col("node"), "left").join(of_leader, "leader_id", "left")
-            .select("band", "text_id", "shares", F.coalesce("group", "text_id").alias("group"),
-                    (F.col("led") | (F.col("text_id") == F.col("leader_id"))).alias("led"),
-                    (F.col("settled") | (F.coalesce("group", "text_id") == F.coalesce("leader_group", "leader_id"))).alias("settled")))
+        waiting = stored(waiting.drop("group").join(leaders.select("band", "text_id"), ["band", "text_id"], "left_anti")
+                         .join(groups, F.col("text_id") == F.col("node"), "left").drop("node")
+                         .withColumn("group", F.coalesce("group", "text_id")))
     classes = stored(texts.join(groups, texts["text_id"] == groups["node"], "left").select(
         "k1", "k2", "text_id", F.coalesce("group", "text_id").alias("class_id")))
     return hashed.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"]).select("doc_id", "class_id", "text_id")
