@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import stored
+from larder.llm.common import word_count
 from larder.llm.hashing import Hashes, mix
 
 SHARD_DOCUMENTS = 4096
@@ -125,10 +125,13 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
                        F.coalesce(training, F.lit(False)).alias("training"))
     rows = rows.withColumn("shard", F.floor(F.col("doc_id") / SHARD_DOCUMENTS))
     kind = "shard long, gram long, history long, n long"
-    words = stored(rows.mapInPandas(_count(None), kind).groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0"))
-    sums = words.agg(F.sum("n"), F.count("*"), F.max("n")).first()
-    tokens, types = sums[0] or 0, sums[1]
-    states = np.array([r["gram"] for r in words.where(F.col("n") >= max(tokens * STATE_SHARE, 2)).collect()], np.int64)
+    # Counted beforehand, so that one pass over the words' counts finds the states as well.
+    length = rows.where("training").agg(F.sum(word_count(F.col("text")) + 1)).first()[0] or 0
+    frequent = F.col("n") >= max(length * STATE_SHARE, 2)
+    tokens, types, states = (
+        rows.mapInPandas(_count(None), kind).where("n > 0").groupBy("gram").agg(F.sum("n").alias("n"))
+        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.collect_list(F.when(frequent, F.col("gram")))).first())
+    states = np.array(states, np.int64)
     states.sort()
 
     # Ordered by shard, so that both uses of the counts need the same columns and share one shuffle.
