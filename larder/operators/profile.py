@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import ident, is_number_sql, items_sql, number_sql, raw_items_sql, sql_string, trim_sql
-from larder.layout import (GRADES, LIST_COLUMNS, NULL_TEXT_COLUMNS, NUMERIC_COLUMNS, ONE_ROW_TABLES, TABLES,
+from larder.layout import (GRADES, LIST_COLUMNS, MEASURES, NULL_TEXT_COLUMNS, NUMERIC_COLUMNS, ONE_ROW_TABLES, TABLES,
                            UNKNOWN_COLUMNS, list_column_of)
 from larder.operators.normalize import scalar_sql
 
@@ -149,6 +149,27 @@ def unparseable_measures(feed: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return feed.selectExpr("id", f"inline({bad})").select("id", "column_name", "raw_value")
 
 
+def implausible_products(values: DataFrame) -> DataFrame:
+    """(id, rule) for every rule that a product's nutrition values break, from the table of
+    measures as numbers. A missing value breaks no rule and adds nothing to the sum of macros.
+
+    The sum is taken over decimals, so that 33.3, 33.3 and 33.4 are exactly 100. Values of ten
+    million and more don't fit into them and are added as doubles.
+    """
+    macros = ("fat_100g", "carbohydrates_100g", "proteins_100g")
+    exact = " + ".join(f"try_cast(coalesce({c}, 0D) AS decimal(35, 28))" for c in macros)
+    rough = " + ".join(f"coalesce({c}, 0D)" for c in macros)
+    rules = {
+        "negative_value": f"least({', '.join(map(ident, MEASURES))}) < 0",
+        "macros_over_100": f"coalesce({exact} > 100, {rough} > 100)",
+        "saturated_fat_over_fat": "saturated_fat_100g > fat_100g",
+        "sugars_over_carbohydrates": "sugars_100g > carbohydrates_100g",
+        "added_sugars_over_sugars": "added_sugars_100g > sugars_100g",
+    }
+    broken = ", ".join(f"if({rule}, {sql_string(name)}, NULL)" for name, rule in rules.items())
+    return values.selectExpr("id", f"explode(array_compact(array({broken}))) AS rule")
+
+
 def approx_distinct_values(feed: DataFrame, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
     """(column_name, approx_distinct): estimated distinct non-NULL values of every column.
 

@@ -237,6 +237,14 @@ def unparseable_measures(spark, source_dir):
     return wh.write(P.unparseable_measures(_numbered_raw(spark, source_dir)), "unparseable_measures")
 
 
+def quarantine_implausible_products(spark, source_dir):
+    """(id, rule) for products with impossible or contradictory nutrition values; written to a
+    quarantine table, so that analyses can leave them out."""
+    wh = Warehouse(spark, job_root(spark, source_dir, "quarantine"))
+    values = curated_table(catalog(_numbered(spark, source_dir), TABLES["nutritional_values"]), "nutritional_values")
+    return wh.write(P.implausible_products(values), "implausible_products")
+
+
 # Profiles ------------------------------------------------------------------------------
 
 def raw_value_counts(spark, source_dir):

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from larder.layout import MEASURES
 from larder.operators import analytics as A
-from larder.operators.profile import cast_measures, duplicate_codes, unparseable_measures
+from larder.operators.profile import cast_measures, duplicate_codes, implausible_products, unparseable_measures
 from larder.operators.updates import apply_feed_updates
 from larder.sources.tables import export_in_id_order
 
@@ -53,3 +54,20 @@ def test_merge_of_equal_times_does_not_depend_on_order(spark):
     winners = {apply_feed_updates(feed, spark.createDataFrame(r, "delta_file string, " + schema).repartition(n)).first()["name"]
                for r, n in ((rows, 1), (rows[::-1], 3), (rows, 7))}
     assert len(winners) == 1
+
+
+def test_implausible_products_break_named_rules(spark):
+    products = [
+        {"fat_100g": 33.3, "carbohydrates_100g": 33.3, "proteins_100g": 33.4},
+        {"fat_100g": 33.3, "carbohydrates_100g": 33.3, "proteins_100g": 33.41},
+        {"fat_100g": 1e30},
+        {"sodium_100g": -0.1, "saturated_fat_100g": 2.0, "fat_100g": 1.0},
+        {"sugars_100g": 5.0, "carbohydrates_100g": 4.0, "added_sugars_100g": 6.0},
+        {"sugars_100g": 5.0, "carbohydrates_100g": 5.0, "saturated_fat_100g": 1.0},
+        {},
+    ]
+    values = spark.createDataFrame([(i, *[p.get(c) for c in MEASURES]) for i, p in enumerate(products)],
+                                   "id long, " + ", ".join(f"`{c}` double" for c in MEASURES))
+    assert sorted(map(tuple, implausible_products(values).collect())) == [
+        (1, "macros_over_100"), (2, "macros_over_100"), (3, "negative_value"), (3, "saturated_fat_over_fat"),
+        (4, "added_sugars_over_sugars"), (4, "sugars_over_carbohydrates")]
