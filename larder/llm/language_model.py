@@ -1,14 +1,15 @@
 """Score texts with a backoff language model stored as a weighted automaton.
 
 The automaton's root has an arc for every word of the training texts, weighted by its smoothed
-probability. A frequent word is also a state, with arcs for the words seen after it at least
-twice, and a failure arc to the root. Reading a word takes the state's arc for it, or else the
-failure arc and the root's arc; the weights on the way are the word's probability. The state
-after a word is the word's own, or the root.
+probability. Every word that others follow at least twice is also a state, with arcs for the words
+seen after it at least twice, and a failure arc to the root. Reading a word takes the state's arc
+for it, or else the failure arc and the root's arc; the weights on the way are the word's
+probability. The state after a word is the word's own, or the root.
 
 Counting and scoring work in shards, ranges of document ids. A shard first counts its own
 words and pairs. The counts of all shards are added up, and each shard gets back only the arcs
-that its texts can take, so no task needs the whole automaton.
+that its texts can take, so no task needs the whole automaton. Pairs are by far the most rows.
+They travel in packed arrays, one for each shard and range of hashes.
 """
 
 from __future__ import annotations
@@ -20,13 +21,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import word_count
 from larder.llm.hashing import Hashes, mix
 
 SHARD_DOCUMENTS = 4096
-# A word is a state if it makes up this share of all training words, so there are at most as
-# many states as the share fits into 1.
-STATE_SHARE = 1 / 4096
+# There is a range of pair hashes, added up in one task, for so many training words.
+RANGE_TOKENS = 1 << 21
 DISCOUNT = 0.6
 END = np.int64(1)
 
@@ -46,36 +45,86 @@ def pair(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(mix(history.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
 
 
-def _count(states: np.ndarray | None):
-    """Words of each shard and, given the sorted states, pairs that start with one: how often they
-    occur in training texts. What only other texts hold has the count 0. ``history`` is the number
-    of the state (from 1) that a pair starts with; for a word it is 0, or minus its own number."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit integers, all lowest bytes first, so that small ones compress well."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _pack_sorted(numbers: np.ndarray) -> bytes:
+    """The same for sorted integers, as the steps between them."""
+    return _pack(np.diff(numbers, prepend=np.int64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data))
+
+
+def _shards(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number, words, and whether each word is in a training text, of the shards in each frame."""
+    for frame in frames:
+        for shard, part in frame.groupby("shard"):
+            tokens = [text_tokens(t) for t in part["text"]]
+            yield shard, np.concatenate(tokens), np.repeat(part["training"].to_numpy(), [len(t) for t in tokens])
+
+
+def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often training texts hold each word of a shard; 0 for what only other texts hold."""
+    for shard, words, known in _shards(frames):
+        grams, number = np.unique(words, return_inverse=True)
+        yield pd.DataFrame({"shard": shard, "gram": grams, "n": np.bincount(number, known).astype(np.int64)})
+
+
+def _count_pairs(ranges: int):
+    """The same for pairs, packed: ``grams``, ``n``, and the first word of each as its place ``state``
+    in ``states``."""
+    limits = np.array([(i << 64) // ranges - (1 << 63) for i in range(1, ranges)], np.int64)
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for shard, part in frame.groupby("shard"):
-                tokens = [text_tokens(t) for t in part["text"]]
-                known = np.repeat(part["training"].to_numpy(), [len(t) for t in tokens])
-                words = np.concatenate(tokens)
-                grams, number = np.unique(words, return_inverse=True)
-                n = np.bincount(number, known).astype(np.int64)
-                history = np.zeros_like(grams)
-                if states is not None:
-                    _, at, state = np.intersect1d(grams, states, assume_unique=True, return_indices=True)
-                    history[at] = -1 - state
-                yield pd.DataFrame({"shard": shard, "gram": grams, "history": history, "n": n})
-                if states is not None:
-                    state = -history[np.r_[np.searchsorted(grams, END), number[:-1]]]
-                    own = np.flatnonzero(state)
-                    del number, tokens
-                    state, known = state[own], known[own]
-                    grams, at, number = np.unique(pair(states[state - 1], words[own]), return_index=True, return_inverse=True)
-                    n = np.bincount(number, known).astype(np.int64)
-                    yield pd.DataFrame({"shard": shard, "gram": grams, "history": state[at], "n": n})
+        for shard, words, known in _shards(frames):
+            history = np.r_[END, words[:-1]]
+            grams, at, number = np.unique(pair(history, words), return_index=True, return_inverse=True)
+            n, history = np.bincount(number, known), history[at]
+            del words, known, at, number
+            cuts = [0, *np.searchsorted(grams, limits), len(grams)]
+            for place, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:
+                    states, state = np.unique(history[a:b], return_inverse=True)
+                    yield pd.DataFrame([(place, shard, _pack_sorted(grams[a:b]), _pack(n[a:b]), _pack_sorted(states), _pack(state))],
+                                       columns=["range", "shard", "grams", "n", "states", "state"])
     return count
 
 
+def _totals(frame: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Pairs of each row, and for the pairs of all rows the count in the row and in all of them."""
+    grams = [_unpack_sorted(g) for g in frame["grams"]]
+    n = np.concatenate([_unpack(x) for x in frame["n"]])
+    number = np.unique(np.concatenate(grams), return_inverse=True)[1]
+    return grams, n, np.bincount(number, n).astype(np.int64)[number]
+
+
+def _pair_arcs(frame: pd.DataFrame) -> pd.DataFrame:
+    """For each row, its pairs that are arcs."""
+    grams, _, total = _totals(frame)
+    totals = np.split(total, np.cumsum([len(g) for g in grams])[:-1])
+    return pd.DataFrame({"shard": frame["shard"], "grams": [_pack_sorted(g[t > 1]) for g, t in zip(grams, totals)],
+                         "totals": [_pack(t[t > 1]) for t in totals]})
+
+
+def _masses(frame: pd.DataFrame) -> pd.DataFrame:
+    """What the discounted counts of each state's arcs add up to."""
+    _, n, total = _totals(frame)
+    history = np.concatenate([_unpack_sorted(s)[_unpack(i)] for s, i in zip(frame["states"], frame["state"])])
+    own = (total > 1) & (n > 0)
+    states, state = np.unique(history[own], return_inverse=True)
+    return pd.DataFrame({"state": states, "mass": np.bincount(state, n[own] * (1 - DISCOUNT / total[own]), len(states))})
+
+
 class Automaton:
-    """The arcs that a shard's texts can take, from rows of ``gram``, ``history`` (as counted),
+    """The arcs that a shard's texts can take, from rows of ``gram``, ``history`` (over 0 for a pair),
     ``total`` (occurrences) and ``mass`` (of a state: what its own arcs hold)."""
 
     def __init__(self, arcs: pd.DataFrame, tokens: int, types: int, discount: float = DISCOUNT):
@@ -88,12 +137,7 @@ class Automaton:
         # A state's failure weight is what its own arcs leave; 1 where there are none.
         self.failure = 1 - root["mass"].fillna(0).to_numpy() / np.maximum(self.counts, 1)
         pairs = arcs[arcs["history"] > 0]
-        self.pairs = pairs["gram"].to_numpy()
-        number = -root["history"].to_numpy()
-        place = np.zeros(number.max(initial=0) + 1, np.int64)
-        place[number] = np.arange(len(number))
-        at = place[pairs["history"].to_numpy()]
-        self.arcs = (pairs["total"].to_numpy() - discount) / np.maximum(self.counts[at], 1) if len(at) else np.zeros(0)
+        self.pairs, self.arcs = pairs["gram"].to_numpy(), pairs["total"].to_numpy() - discount
 
     def read(self, tokens: np.ndarray) -> tuple[int, float, float]:
         """Known tokens, log10 probability by add-one counts, and by the automaton. A text starts in
@@ -104,7 +148,7 @@ class Automaton:
         if len(self.pairs):
             taken = pair(self.words[state], tokens)
             arc = np.minimum(np.searchsorted(self.pairs, taken), len(self.pairs) - 1)
-            weight = weight + np.where(self.pairs[arc] == taken, self.arcs[arc], 0)
+            weight = weight + np.where(self.pairs[arc] == taken, self.arcs[arc] / np.maximum(self.counts[state], 1), 0)
         count = self.counts[at]
         base = np.log10((count + 1) / (self.tokens + self.types + 1)).sum()
         return int((count > 0).sum()), float(base), float(np.log10(weight).sum())
@@ -124,30 +168,28 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
     rows = rows.withColumn("shard", F.floor(F.col("doc_id") / SHARD_DOCUMENTS))
-    kind = "shard long, gram long, history long, n long"
-    # Counted beforehand, so that one pass over the words' counts finds the states as well.
-    length = rows.where("training").agg(F.sum(word_count(F.col("text")) + 1)).first()[0] or 0
-    frequent = F.col("n") >= max(length * STATE_SHARE, 2)
-    tokens, types, states = (
-        rows.mapInPandas(_count(None), kind).where("n > 0").groupBy("gram").agg(F.sum("n").alias("n"))
-        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.collect_list(F.when(frequent, F.col("gram")))).first())
-    states = np.array(states, np.int64)
-    states.sort()
-
-    # Ordered by shard, so that both uses of the counts need the same columns and share one shuffle.
-    everywhere = Window.partitionBy("gram").orderBy("shard").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = (rows.mapInPandas(_count(states), kind)
-               .withColumn("total", F.sum("n").over(everywhere))
-               .where("history <= 0 OR total > 1"))
-    # A row per state: what the discounted counts of its arcs add up to.
-    masses = counted.where("history > 0").groupBy(F.col("history").alias("state")).agg(
-        F.sum(F.col("n") * (1 - DISCOUNT / F.col("total"))).alias("mass"))
-    arcs = (counted.join(F.broadcast(masses), F.col("history") == -F.col("state"), "left")
-            .select("shard", "gram", "history", "total", "mass"))
+    words = rows.mapInPandas(_count_words, "shard long, gram long, n long")
+    tokens, types = (words.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n"))
+                     .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
+
+    # Both uses of the counted pairs take the same columns, so that they share one shuffle.
+    pairs = rows.mapInPandas(_count_pairs(tokens // RANGE_TOKENS + 1), "range int, shard long, grams binary, "
+                             "n binary, states binary, state binary").groupBy("range")
+    masses = pairs.applyInPandas(_masses, "state long, mass double").groupBy("state").agg(F.sum("mass").alias("mass"))
+    arcs = (words.withColumn("total", F.sum("n").over(Window.partitionBy("gram")))
+            .join(masses, F.col("gram") == F.col("state"), "left")
+            .select("shard", "gram", "total", "mass", F.lit(None).cast("binary").alias("grams"),
+                    F.lit(None).cast("binary").alias("totals"))
+            .unionByName(pairs.applyInPandas(_pair_arcs, "shard long, grams binary, totals binary").select(
+                "shard", F.lit(0).cast("long").alias("gram"), F.lit(0).cast("long").alias("total"),
+                F.lit(None).cast("double").alias("mass"), "grams", "totals")))
 
     def score(texts: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
-        automaton = Automaton(arcs, tokens, types)
+        packed = arcs["grams"].notna()
+        own = arcs.loc[~packed, ["gram", "total", "mass"]].assign(history=0)
+        after = [pd.DataFrame({"gram": _unpack_sorted(g), "total": _unpack(t), "history": 1})
+                 for g, t in zip(arcs.loc[packed, "grams"], arcs.loc[packed, "totals"])]
+        automaton = Automaton(pd.concat([own, *after]), tokens, types)
         found = [(len(t), *automaton.read(t)) for t in map(text_tokens, texts["text"])]
         scores = pd.DataFrame(found, columns=["n_tokens", "n_known", "base_score", "score"])
         return pd.DataFrame({"doc_id": texts["doc_id"].to_numpy(), "held_out": ~texts["training"].to_numpy(),

@@ -132,6 +132,17 @@ def test_language_model_probabilities(spark, docs, nothing):
     assert score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_rare_words_are_states_however_large_the_corpus(spark):
+    texts = ["rare pair", "rare pair", "rare pair", "pair rare", "common " * 50_000]
+    docs = spark.createDataFrame([(i * 3000, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") != 3000).collect()}
+    # 'rare' follows an end twice of four times, 'pair' follows 'rare' twice of three times, and an
+    # end follows 'pair' twice of three times. What the arcs leave goes to all words by their counts.
+    expected = [arc / n + (1 - arc / n) * (count - DISCOUNT) / 50_010
+                for arc, n, count in ((2 - DISCOUNT, 4, 3), (2 - DISCOUNT, 3, 3), (2 - DISCOUNT, 3, 4))]
+    assert abs(got[0] - np.log10(expected).sum()) < 1e-9 and got[0] == got[3000]
+
+
 def test_probabilities_after_each_state_add_up_to_one():
     # Words 1, 2 and 3 with state number 1 for word 1, which has arcs for 2 and 3.
     first, second = pair(np.array([1]), np.array([2]))[0], pair(np.array([1]), np.array([3]))[0]
