@@ -20,13 +20,15 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.common import stored
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
+# Smaller where an order is kept, as pieces of a group change places.
+ORDERED_GROUP_PIECES = 1024
 # The share of tokens, documents and attention cost in a sequence's remaining room.
 WEIGHTS = (1.0, 0.01, 0.01)
 
@@ -54,13 +56,13 @@ def _tokenize(file: str, size: int):
         encoding = load_encoding(SparkFiles.get(file))
         for frame in frames:
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for doc_id, text, place in zip(frame["doc_id"], frame["text"], frame["place"]):
                 ids = np.array([*encoding.encode(text or "", allowed_special="all"), 0], "<u4")
                 first = len(ids) % size or size
                 starts = [0, *range(first, len(ids), size)]
-                rows += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b]))
+                rows += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b]), place)
                          for n, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "place"])
     return tokenize
 
 
@@ -91,7 +93,7 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray) ->
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS,
                    max_documents: int | None = None, max_attention: int | None = None,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", order: Column | None = None) -> DataFrame:
     """Place every document in sequences of at most ``tokens`` tokens.
 
     A document is its token ids and a final id 0. Longer ones are cut into full pieces, where
@@ -103,13 +105,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_
     A null or empty text is a single id 0. Repeated rows are packed separately. Other columns
     are ignored. An empty table gives an empty result. Pieces are packed in random groups of
     about ``GROUP_PIECES``, each in one task, which costs at most a part of a sequence each.
+
+    With ``order``, an integer for each row, the sequences are numbered in that order: groups are
+    ``ORDERED_GROUP_PIECES`` consecutive pieces, full ones included, and the sequences of a group
+    follow the mean place of their pieces.
     """
+    ordered = order is not None
     spark = docs.sparkSession
     spark.sparkContext.addFile(tokenizer_path)
     pieces = stored(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                    (order if ordered else F.lit(0)).cast("long").alias("place"))
         .mapInPandas(_tokenize(os.path.basename(tokenizer_path), tokens),
-                     "doc_id long, piece int, start long, length long, ids_crc32 long")
+                     "doc_id long, piece int, start long, length long, ids_crc32 long, place long")
+        .transform(lambda df: df.orderBy("place", "doc_id", "piece") if ordered else df).drop("place")
         .withColumn("row", F.monotonically_increasing_id()))
     full = F.col("length") == tokens
     groups = pieces.where(~full).count() // GROUP_PIECES + 1
@@ -120,10 +129,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_
                                    .otherwise(F.raise_error(F.lit("a piece exceeds max_attention"))))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("row", ignore_index=True) if ordered else frame
         bins, offsets = best_fit(frame["length"].to_numpy(), capacity, np.array(WEIGHTS))
+        if ordered:
+            place = np.bincount(bins, np.arange(len(bins))) / np.bincount(bins)
+            bins = np.argsort(np.argsort(place, kind="stable"))[bins]
         return frame.assign(sequence_id=frame["group"] * (1 << 32) + bins, offset=offsets).drop(columns=["group", "row"])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    if ordered:
+        # A row's number has its partition in the upper bits and its place there in the lower 33.
+        numbered = pieces.withColumn("part", F.shiftright("row", 33))
+        earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        starts = numbered.groupBy("part").agg(F.count("*").alias("n")).select(
+            "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+        at = F.col("first") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+        return (numbered.join(F.broadcast(starts), "part")
+                .withColumn("group", F.floor(at / ORDERED_GROUP_PIECES)).drop("part", "first")
+                .groupBy("group").applyInPandas(pack, schema))
     packed = (pieces.where(~full).withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
               .groupBy("group").applyInPandas(pack, schema))
     alone = pieces.where(full).withColumns(

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack
 from larder.llm.fingerprint import fingerprints, likeness
 from larder.llm.language_model import DISCOUNT, Automaton, pair, score_texts
 from larder.llm.near_duplicates import near_duplicate_classes, overlap, signatures
@@ -114,6 +115,20 @@ def test_packing_round_trip(docs, nothing):
     assert pack_documents(nothing, path).count() == 0
 
 
+def test_sequences_keep_the_order_of_stored_rows(spark, scratch):
+    rows = [(i * 7919 % 6000, "a " * (i % 40)) for i in range(6000)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).orderBy(F.desc("doc_id")).write.parquet(f"{scratch}/docs")
+    got = pack(spark, spark.read.parquet(f"{scratch}/docs"), scratch).orderBy("sequence_id", "offset").toPandas()
+    assert len(got) == 6000
+    assert np.abs(got["doc_id"].to_numpy() - np.arange(6000)[::-1]).max() < 1024
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = pack_documents(docs, path, tokens=16, order=F.col("doc_id")).orderBy("sequence_id", "offset").toPandas()
+    assert (got["length"] == 16).any() and got.groupby("sequence_id")["length"].sum().max() <= 16
+    place = got.sort_values(["doc_id", "piece"]).index.to_numpy()
+    assert np.abs(place - np.arange(len(got))).max() < 1024
+
+
 def test_best_fit_keeps_every_limit():
     lengths = np.random.default_rng(0).integers(1, 100, 500)
     capacity = np.array([100.0, 3, 6000])
