@@ -10,10 +10,10 @@ too late to change any register.
 Registers are joined into bands. Texts that agree in a band are candidates, and the overlap of
 their bags decides. To avoid all pairs of a large group, a band first compares its members with
 one leader, the text that shares most bands with others. While a band holds texts that nothing
-connects, more of them become leaders, four times as many each time, for ``ROUNDS`` rounds. Two
-candidates stay uncompared only if neither has led by then and no other links connect them, which
-takes a band of many texts that are alike but not similar enough. Groups are the connected
-components of all links.
+connects, more of them become leaders, four times as many each time, for ``ROUNDS`` rounds. That
+leaves bands of many texts that are alike but mostly not similar enough. Their texts are joined by
+their rarest runs, as many as a similar text cannot all lack, so every pair that can be similar
+is compared. Groups are the connected components of all links.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.common import stored, with_shingles
@@ -134,6 +134,31 @@ def _promising(similarity: float) -> str:
     return f"least(m.size, l.size) >= {similarity} * greatest(m.size, l.size) AND {differ} <= {limit}"
 
 
+def _elements(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The runs of each bag, where the second, third, ... of equal ones count as others."""
+    for frame in frames:
+        for text_id, bag in zip(frame["text_id"], frame["bag"]):
+            nth = np.arange(len(bag)) - np.searchsorted(bag, bag)
+            yield pd.DataFrame({"text_id": text_id, "element": _mix(bag.view(np.uint64) + _mix(nth.astype(np.uint64))).view(np.int64)})
+
+
+def _sharing_rare_runs(texts: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``texts`` (``text_id``, ``group``, ``size``) from different groups, with
+    all that are similar enough. Such texts share at least ``similarity`` of either one's runs, so
+    they share one of the rarest runs of each, if these are more than the rest."""
+    elements = stored(bags.join(texts.select("text_id"), "text_id").mapInPandas(_elements, "text_id long, element long"))
+    counts = elements.groupBy("element").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("text_id").orderBy("n", "element")
+    rare = stored(elements.join(counts, "element").withColumn("place", F.row_number().over(rarest))
+                  .join(texts, "text_id")
+                  .where(f"n > 1 AND place <= size - ceil({similarity} * size - 1e-6) + 1")
+                  .select("text_id", "group", "size", "element"))
+    return rare.alias("m").join(rare.alias("l"), F.expr(
+        "m.element = l.element AND l.text_id < m.text_id AND m.group != l.group "
+        f"AND least(m.size, l.size) >= {similarity} * greatest(m.size, l.size)")).select(
+            F.col("l.text_id").alias("a"), F.col("m.text_id").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``group``, the smallest node connected with it, for all ends ``a``, ``b`` of links."""
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
@@ -184,12 +209,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     waiting = stored(shared.drop("n").join(typical, "text_id").withColumn("group", F.col("text_id")))
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, group long")
-    for turn in range(ROUNDS):
+    for turn in range(ROUNDS + 1):
         apart = stored(waiting.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                        .where("low != high").select("band"))
         if apart.isEmpty():
             break
         waiting = stored(waiting.join(apart, "band"))
+        if turn == ROUNDS:
+            texts_apart = stored(waiting.select("text_id", "group", "size").distinct())
+            found = _verified(_sharing_rare_runs(texts_apart, bags, similarity), bags, similarity)
+            groups = components(links.union(found))
+            break
         leaders = stored(waiting.groupBy("band", F.pmod(F.xxhash64("text_id"), F.lit(MORE_LEADERS**turn)).alias("place"))
                          .agg(F.max(F.struct("shares", "text_id", "group", "size", "sketch")).alias("leader"))
                          .select("band", "leader.*"))

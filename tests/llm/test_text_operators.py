@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack
+from larder.llm import near_duplicates
 from larder.llm.fingerprint import fingerprints, likeness
 from larder.llm.language_model import DISCOUNT, Automaton, pair, score_texts
 from larder.llm.near_duplicates import near_duplicate_classes, overlap, signatures
@@ -71,6 +72,27 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicate_classes(nothing).count() == 0
 
 
+def test_near_duplicates_in_a_large_family_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "ROUNDS", 0)  # no leaders, so all links come from the exact join
+    rng, base = np.random.default_rng(0), words(5, 300)
+    texts = []
+    for i in range(250):
+        text = list(base)
+        for at in rng.integers(0, 300, 5):
+            text[at] = f"own{i}"
+        texts.append(text)
+    runs = [{tuple(t[k:k + 5]) for k in range(296)} for t in texts]
+    common = [r for r in set(zip(*[base[k:] for k in range(5)]))]
+    holds = np.array([[r in own for r in common] for own in runs], np.float32)
+    both = holds @ holds.T
+    group = np.arange(len(texts))
+    for a, b in np.argwhere(np.triu(both / (2 * 296 - both) >= 0.8, 1)):
+        group[group == max(group[a], group[b])] = min(group[a], group[b])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == group.tolist()
+
+
 def test_signatures_estimate_weighted_overlap():
     rng = np.random.default_rng(0)
     errors = []
