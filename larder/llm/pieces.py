@@ -57,7 +57,7 @@ class Pieces:
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         self.parts = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
         self.fits = lru_cache(1 << 20)(lambda left, right: self.merge(left + right) == [left, right])
-        self.encode_word = lru_cache(1 << 17)(self.encode_part)
+        self.encode_word = lru_cache(1 << 19)(self.encode_part)
 
     def merge(self, text: str) -> list[str]:
         """Encode a short text by merging: the best pair first, of equal ones the leftmost."""
