@@ -52,6 +52,11 @@ def number_sql(x: str) -> str:
     return f"CASE WHEN {is_number_sql(x)} THEN try_cast({x} AS DOUBLE) END"
 
 
+def integer_sql(x: str) -> str:
+    """Text to a 64-bit integer; any other text and NULL become NULL."""
+    return f"CASE WHEN {x} RLIKE '^-?[0-9]+\\\\z' THEN try_cast({x} AS BIGINT) END"
+
+
 def raw_items_sql(x: str) -> str:
     """The distinct raw items of a comma list (exact comparison, before trimming). NULL and
     '' give an empty array; ',,' and a trailing comma give an empty item."""

@@ -10,9 +10,12 @@ partial aggregation, which also absorbs hot keys such as one dominant category).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.layout import GRADES
+from larder.session import checkpoint_root
+
 # Default parameters of the analyses: origins and brands to compare.
 DEFAULT_ORIGINS = ("en:france", "en:italy", "en:european-union")
 DEFAULT_BRANDS = ("agropen", "9hylls", "7-fjell")
@@ -209,3 +212,71 @@ def nutrient_correlation(cat: DataFrame, measures=CORRELATION_MEASURES) -> DataF
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                   F.when(defined, value).cast("double").alias("corr")))
     return stats.select(F.inline(F.array(*cells)))
+
+
+def recommend_alternatives(cat: DataFrame, k: int = 3) -> DataFrame:
+    """For every scored product the ``k`` best-scored products of its main category, if better.
+
+    ``cat`` holds ``id``, ``product_name``, ``nutriscore_score`` (lower is better) and
+    ``main_category``. Products with a better score than one's own come first in the category, so
+    its ``k`` best are enough for all of its products and no products are paired.
+    """
+    scored = cat.where("nutriscore_score IS NOT NULL AND main_category != ''")
+    best_first = Window.partitionBy("main_category").orderBy("nutriscore_score", "id")
+    best = (scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            .groupBy("main_category").agg(F.array_sort(F.collect_list(F.struct(
+                "rank", F.col("id").alias("alternative_id"), F.col("product_name").alias("alternative_name"),
+                F.col("nutriscore_score").alias("alternative_score")))).alias("best")))
+    # Stored, so that Spark can split a category with very many products in the join.
+    checkpoint_root(cat.sparkSession)
+    return (scored.select("id", "main_category", "nutriscore_score").join(best.checkpoint(), "main_category")
+            .selectExpr("id", "inline(filter(best, b -> b.alternative_score < nutriscore_score))")
+            .select("id", "rank", "alternative_id", "alternative_name", "alternative_score"))
+
+
+def ingredient_associations(cat: DataFrame, min_support: str = "0.01", min_confidence: str = "0.5") -> DataFrame:
+    """Ordered pairs of ingredients that occur together: products with both, their share of all
+    products with ingredients (support), their share of those with ``ingredient`` (confidence), and
+    how many times that exceeds the share of ``other`` among all (lift).
+
+    A pair is at most as frequent as its ingredients, so only ingredients that reach
+    ``min_support`` (decimal text, compared exactly) are paired. There can be no more of these than
+    the mean number of ingredients divided by ``min_support``, which bounds what is broadcast.
+    """
+    lists = cat.select(F.array_remove(F.array_distinct("ingredients_tags"), "").alias("items")).where("size(items) > 0")
+    n = lists.count()
+    counts = (lists.select(F.explode("items").alias("ingredient")).groupBy("ingredient").agg(F.count("*").alias("own"))
+              .where(f"own >= {min_support} * {n}"))
+    checkpoint_root(cat.sparkSession)
+    frequent = counts.checkpoint()
+    others = frequent.select(F.col("ingredient").alias("other"), F.col("own").alias("others"))
+    pairs = (lists.select(F.explode("items").alias("ingredient"), "items").join(F.broadcast(frequent), "ingredient")
+             .select("ingredient", "own", F.explode(F.expr("filter(items, i -> i > ingredient)")).alias("other"))
+             .join(F.broadcast(others), "other")
+             .groupBy("ingredient", "other", "own", "others").agg(F.count("*").alias("products"))
+             .where(f"products >= {min_support} * {n}"))
+    both_ways = pairs.selectExpr("""inline(array(
+        named_struct('ingredient', ingredient, 'other', other, 'own', own, 'others', others, 'products', products),
+        named_struct('ingredient', other, 'other', ingredient, 'own', others, 'others', own, 'products', products)))""")
+    return both_ways.where(f"products >= {min_confidence} * own").selectExpr(
+        "ingredient", "other", "products", f"products / {max(n, 1)}D AS support", "products / own AS confidence",
+        f"CAST(products AS DOUBLE) * {max(n, 1)} / (CAST(own AS DOUBLE) * others) AS lift")
+
+
+def grade_summary(cat: DataFrame) -> DataFrame:
+    """Products per nutrition grade for each pair of country of sale and category, for each country,
+    for each category and in all; NULL stands for all countries or categories.
+
+    A product counts once in each of its rows. It is repeated for its countries, its categories and
+    for the totals within the scan, and counts are combined before the shuffle.
+    """
+    both = cat.where("size(countries_fr) > 0 AND size(categories_tags) > 0")
+    rows = (both.select("nutriscore_grade", F.explode(F.expr("array_append(array_distinct(countries_fr), NULL)")).alias("country"),
+                        "categories_tags")
+            .select("nutriscore_grade", "country",
+                    F.explode(F.expr("array_append(array_distinct(categories_tags), NULL)")).alias("category"), F.lit(1).alias("n")))
+    # The total is there even if no product counts.
+    total = cat.sparkSession.createDataFrame([(None, None, None, 0)], rows.schema)
+    return rows.unionByName(total).groupBy("country", "category").agg(
+        F.sum("n").cast("long").alias("products"),
+        *[F.count_if((F.col("nutriscore_grade") == g) & (F.col("n") == 1)).alias(f"grade_{g}") for g in GRADES])

@@ -22,6 +22,8 @@ from larder.layout import TABLES, TAG_TABLES, list_column_of
 from larder.operators import analytics as A
 from larder.operators import model as M
 from larder.operators import profile as P
+from larder.operators.history import product_history
+from larder.operators.matching import same_products
 from larder.operators.normalize import (catalog, curated_table, explode_tags as _explode_tags,
                                         fill_blank_null_text as _fill_null,
                                         fill_blank_unknown as _fill_unknown, split_columns as _split, trim_all)
@@ -407,6 +409,36 @@ def nutrient_correlation(spark, source_dir):
                                              present=A.CORRELATION_MEASURES))
 
 
+def recommend_alternatives(spark, source_dir, k: int = 3):
+    """The k best-scored products of the same category for every product with a worse score."""
+    columns = ("product_name", "nutriscore_score", "main_category")
+    return A.recommend_alternatives(catalog(_numbered(spark, source_dir), columns), k)
+
+
+def ingredient_associations(spark, source_dir, min_support: str = "0.01", min_confidence: str = "0.5"):
+    """Ingredients that go together, with support, confidence and lift."""
+    cat = _catalog(spark, source_dir, "ingredients_tags", present=("ingredients_tags",))
+    return A.ingredient_associations(cat, min_support, min_confidence)
+
+
+def grade_summary_by_country_and_category(spark, source_dir):
+    """Products per nutrition grade for every country and category, with all subtotals."""
+    columns = ("countries_fr", "categories_tags")
+    return A.grade_summary(_catalog(spark, source_dir, *columns, "nutriscore_grade", present=columns))
+
+
+def link_same_products(spark, source_dir):
+    """Groups of catalogue entries that describe one product, also under different barcodes."""
+    return same_products(catalog(_numbered(spark, source_dir), ("code", "product_name", "brands_tags")))
+
+
+def build_product_history(spark, source_dir):
+    """Every version of every product, stored with all feed columns; returns periods and changes."""
+    feed, updates = (_normalize(spark.read.parquet(feed_path(source_dir, t))) for t in ("food_feed", "feed_updates"))
+    history = Warehouse(spark, job_root(spark, source_dir, "history")).write(product_history(feed, updates), "product_history")
+    return history.select("code", "version", "valid_from", "valid_to", "changed_columns")
+
+
 # Grade model ---------------------------------------------------------------------------
 
 def _features(spark, source_dir):

@@ -269,6 +269,44 @@ APPLY_FEED_UPDATES = (
     f"UNION ALL SELECT {', '.join(FEED_COLUMNS)} FROM newest")
 
 # Every statement above, by the job it checks.
+# The k best of each category, compared with every product of it.
+RECOMMEND_ALTERNATIVES = (
+    f"{CATALOG_CTE}, s AS (SELECT k.id, {_trim('k.product_name')} AS name, {_num('k.nutriscore_score')} AS score, "
+    f"{_trim('k.main_category')} AS category FROM k), "
+    "p AS (SELECT a.id, b.id AS alternative_id, b.name AS alternative_name, b.score AS alternative_score, "
+    "row_number() OVER (PARTITION BY a.id ORDER BY b.score, b.id) AS rank "
+    "FROM s a JOIN s b ON a.category = b.category AND a.category != '' AND b.score < a.score) "
+    "SELECT id, CAST(rank AS INTEGER) AS rank, alternative_id, alternative_name, alternative_score FROM p WHERE rank <= 3")
+
+INGREDIENT_ASSOCIATIONS = (
+    f"{CATALOG_CTE}, i AS (SELECT DISTINCT id, item FROM (SELECT id, unnest(ingredients_tags) AS item FROM cat) WHERE item != ''), "
+    "n AS (SELECT count(DISTINCT id) AS n FROM i), c AS (SELECT item, count(*) AS c FROM i GROUP BY item), "
+    "p AS (SELECT a.item AS ingredient, b.item AS other, count(*) AS products FROM i a JOIN i b "
+    "ON a.id = b.id AND a.item != b.item GROUP BY ALL) "
+    "SELECT ingredient, other, products, products / n AS support, products / x.c AS confidence, "
+    "(products / x.c) / (y.c / n) AS lift FROM p, n, c x, c y WHERE x.item = ingredient AND y.item = other "
+    "AND products * 100 >= n AND products * 2 >= x.c")
+
+GRADE_SUMMARY = (
+    f"{CATALOG_CTE}, r AS (SELECT DISTINCT id, country, category, nutriscore_grade AS g FROM (SELECT id, nutriscore_grade, country, "
+    "unnest(categories_tags) AS category FROM (SELECT *, unnest(countries_fr) AS country FROM cat))) "
+    "SELECT country, category, count(DISTINCT id) AS products, "
+    + ", ".join(f"count(DISTINCT CASE WHEN g = '{g}' THEN id END) AS grade_{g}" for g in GRADES)
+    + " FROM r GROUP BY CUBE (country, category)")
+
+_VERSION_TIME = "CASE WHEN regexp_full_match(last_modified_t, '-?[0-9]+') THEN TRY_CAST(last_modified_t AS BIGINT) END"
+_FEED = ", ".join(FEED_COLUMNS)
+BUILD_PRODUCT_HISTORY = (
+    f"WITH b AS (SELECT 1 AS source, {_FEED} FROM food_feed UNION ALL SELECT 0, {_FEED} FROM feed_updates), "
+    f"t AS (SELECT *, {_VERSION_TIME} AS valid_from FROM b), "
+    f"v AS (SELECT * FROM t WHERE code IS NOT NULL AND valid_from IS NOT NULL QUALIFY row_number() OVER "
+    f"(PARTITION BY code, valid_from ORDER BY source, {_ORDER}) = 1), "
+    f"h AS (SELECT code, valid_from, row_number() OVER w AS version, lead(valid_from) OVER w AS valid_to, "
+    + ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END AS {c}_" for c in FEED_COLUMNS)
+    + " FROM v WINDOW w AS (PARTITION BY code ORDER BY valid_from)) "
+    "SELECT code, version, valid_from, valid_to, CASE WHEN version = 1 THEN [] ELSE list_filter(["
+    + ", ".join(f"{c}_" for c in FEED_COLUMNS) + "], lambda x: x IS NOT NULL) END AS changed_columns FROM h")
+
 REFERENCE_SQL = {
     **{f"build_{name}": sql for name, sql in BUILD_TABLES.items()},
     "top_additives": TOP_ADDITIVES,
@@ -308,4 +346,8 @@ REFERENCE_SQL = {
     "import_feed": IMPORT_FEED,
     "daily_update_counts": DAILY_UPDATE_COUNTS,
     "apply_feed_updates": APPLY_FEED_UPDATES,
+    "recommend_alternatives": RECOMMEND_ALTERNATIVES,
+    "ingredient_associations": INGREDIENT_ASSOCIATIONS,
+    "grade_summary_by_country_and_category": GRADE_SUMMARY,
+    "build_product_history": BUILD_PRODUCT_HISTORY,
 }

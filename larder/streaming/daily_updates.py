@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 _INTEGER = r"^-?[0-9]+$"
+CHANGE_LOG = "code string, last_modified_t long, day date"
 
 
 def changes(updates: DataFrame) -> DataFrame:
@@ -74,4 +75,5 @@ def daily_update_counts(spark: SparkSession, source: str, sink: str, checkpoint:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return daily_counts(spark.read.parquet(sink))
+    # Without any valid change the log has no files to take its columns from.
+    return daily_counts(spark.read.schema(CHANGE_LOG).parquet(sink))

@@ -11,7 +11,9 @@ from larder.plans.reference_sql import REFERENCE_SQL
 ODD_CHECKED = ["build_categories", "build_brands_infos", "build_nutritional_infos", "assign_product_ids",
                "apply_feed_updates",
                "top_additives", "category_macros", "low_sugar_brands", "duplicate_codes",
-               "clean_value_counts", "unparseable_measures", "daily_update_counts", "ragged_feed_lines"]
+               "clean_value_counts", "unparseable_measures", "daily_update_counts", "ragged_feed_lines",
+               "recommend_alternatives", "ingredient_associations", "grade_summary_by_country_and_category",
+               "build_product_history"]
 
 
 def _check(spark, name, source_dir):

@@ -61,3 +61,10 @@ def test_job_reads_a_folder_of_part_files_and_a_replaced_table(spark, scratch):
     assert _got(jobs.daily_update_counts(spark, scratch)) == _expected(rows)
     spark.createDataFrame(rows[:7], schema).repartition(2).write.mode("overwrite").parquet(table)
     assert _got(jobs.daily_update_counts(spark, scratch)) == _expected(rows[:7])
+
+
+def test_no_valid_change_gives_an_empty_result(spark, scratch):
+    for name, rows in (("empty", []), ("invalid", [("d1", "A", "not-a-time"), ("d1", None, str(T0))])):
+        _write(spark, f"{scratch}/{name}", "day1", rows)
+        counts = daily_update_counts(spark, f"{scratch}/{name}", f"{scratch}/{name}-changes", f"{scratch}/{name}-progress")
+        assert counts.columns == ["day", "changes", "products"] and counts.count() == 0
