@@ -32,13 +32,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     # Links point from the larger node to the smaller one.
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
     while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # Done when every node but the roots has one link, and that with a root.
+        smaller = F.count_if(F.col("b") < F.col("a"))
+        if both.groupBy("a").agg(smaller.alias("up"), F.count("*").alias("all")).where("up > 1 OR up = 1 AND all > 1").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         links = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct().checkpoint()
         links = (_to_smallest(links).select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
                  .where("a != b").distinct().checkpoint())
