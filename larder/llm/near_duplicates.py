@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.common import stored, with_shingles
+from larder.operators.components import connected_components
 
 BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
 # So many bits of each register are kept to compare texts without their bags.
 SKETCH_BITS = 4
 ROUNDS = 3
+_PAIR = ("l.text_id AS text_a", "m.text_id AS text_b", "l.group AS group_a", "m.group AS group_b")
 # Each round has this many times the leaders of the one before.
 MORE_LEADERS = 4
 
@@ -114,11 +116,12 @@ def _linked(similarity: float):
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose bags are similar enough."""
-    return stored(pairs.join(bags.selectExpr("text_id AS b", "bag AS bag_b"), "b")
-                  .join(bags.selectExpr("text_id AS a", "bag AS bag_a"), "a")
+    """Links ``a``, ``b`` between the groups ``group_a`` and ``group_b`` of the texts ``text_a`` and
+    ``text_b`` of each pair whose bags are similar enough."""
+    return stored(pairs.join(bags.selectExpr("text_id AS text_b", "bag AS bag_b"), "text_b")
+                  .join(bags.selectExpr("text_id AS text_a", "bag AS bag_a"), "text_a")
                   .where(f"least(size(bag_a), size(bag_b)) >= {similarity} * greatest(size(bag_a), size(bag_b))")
-                  .select("a", "b", "bag_a", "bag_b").mapInPandas(_linked(similarity), "a long, b long"))
+                  .selectExpr("group_a AS a", "group_b AS b", "bag_a", "bag_b").mapInPandas(_linked(similarity), "a long, b long"))
 
 
 def _promising(similarity: float) -> str:
@@ -143,7 +146,7 @@ def _elements(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sharing_rare_runs(texts: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``texts`` (``text_id``, ``group``, ``size``) from different groups, with
+    """Pairs of ``texts`` (``text_id``, ``group``, ``size``) from different groups, with
     all that are similar enough. Such texts share at least ``similarity`` of either one's runs, so
     they share one of the rarest runs of each, if these are more than the rest."""
     elements = stored(bags.join(texts.select("text_id"), "text_id").mapInPandas(_elements, "text_id long, element long"))
@@ -155,25 +158,7 @@ def _sharing_rare_runs(texts: DataFrame, bags: DataFrame, similarity: float) ->
                   .select("text_id", "group", "size", "element"))
     return rare.alias("m").join(rare.alias("l"), F.expr(
         "m.element = l.element AND l.text_id < m.text_id AND m.group != l.group "
-        f"AND least(m.size, l.size) >= {similarity} * greatest(m.size, l.size)")).select(
-            F.col("l.text_id").alias("a"), F.col("m.text_id").alias("b")).distinct()
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``group``, the smallest node connected with it, for all ends ``a``, ``b`` of links."""
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
-    groups = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("group"))
-    total = None
-    while True:
-        groups = stored(groups)
-        now = groups.agg(F.sum(F.col("group").cast("decimal(38,0)"))).first()[0]
-        if now == total:
-            return groups
-        total = now
-        near = both.join(groups, both["b"] == groups["node"]).groupBy("a").agg(F.min("group").alias("near"))
-        closer = groups.join(near, groups["node"] == near["a"]).select("node", F.least("group", "near").alias("group"))
-        ahead = groups.select(F.col("node").alias("group"), F.col("group").alias("ahead"))
-        groups = closer.join(ahead, "group").select("node", F.least("group", "ahead").alias("group"))
+        f"AND least(m.size, l.size) >= {similarity} * greatest(m.size, l.size)")).selectExpr(*_PAIR).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -186,7 +171,6 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     words are one run; null and texts without words count as equal. Repeated rows get the same
     class. Other columns are ignored. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     rows = with_shingles(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")),
                          "text", "bag").select("doc_id", "bag", F.xxhash64("bag").alias("k1"),
                                                F.xxhash64(F.lit(1), F.size("bag"), "bag").alias("k2"))
@@ -207,8 +191,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                                 .dropDuplicates(["text_id"]), "text", "bag").select("text_id", "bag"))
     # Texts that have not led their band, with the group they belong to so far.
     waiting = stored(shared.drop("n").join(typical, "text_id").withColumn("group", F.col("text_id")))
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, group long")
+    # The group of every text that does not name its own.
+    groups = docs.sparkSession.createDataFrame([], "node long, group long")
     for turn in range(ROUNDS + 1):
         apart = stored(waiting.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                        .where("low != high").select("band"))
@@ -217,21 +201,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         waiting = stored(waiting.join(apart, "band"))
         if turn == ROUNDS:
             texts_apart = stored(waiting.select("text_id", "group", "size").distinct())
-            found = _verified(_sharing_rare_runs(texts_apart, bags, similarity), bags, similarity)
-            groups = components(links.union(found))
-            break
-        leaders = stored(waiting.groupBy("band", F.pmod(F.xxhash64("text_id"), F.lit(MORE_LEADERS**turn)).alias("place"))
-                         .agg(F.max(F.struct("shares", "text_id", "group", "size", "sketch")).alias("leader"))
-                         .select("band", "leader.*"))
-        pairs = waiting.alias("m").join(leaders.alias("l"), F.expr(
-            f"m.band = l.band AND m.group != l.group AND {_promising(similarity)}"))
-        found = _verified(pairs.select(F.col("l.text_id").alias("a"), F.col("m.text_id").alias("b")).distinct(),
-                          bags, similarity)
-        links = stored(links.union(found))
-        groups = components(links)
-        waiting = stored(waiting.drop("group").join(leaders.select("band", "text_id"), ["band", "text_id"], "left_anti")
-                         .join(groups, F.col("text_id") == F.col("node"), "left").drop("node")
-                         .withColumn("group", F.coalesce("group", "text_id")))
+            pairs = _sharing_rare_runs(texts_apart, bags, similarity)
+        else:
+            leaders = stored(waiting.groupBy("band", F.pmod(F.xxhash64("text_id"), F.lit(MORE_LEADERS**turn)).alias("place"))
+                             .agg(F.max(F.struct("shares", "text_id", "group", "size", "sketch")).alias("leader"))
+                             .select("band", "leader.*"))
+            pairs = waiting.alias("m").join(leaders.alias("l"), F.expr(
+                f"m.band = l.band AND m.group != l.group AND {_promising(similarity)}")).selectExpr(*_PAIR).distinct()
+        # Only the new links are followed, as links between the groups found before.
+        merged = connected_components(_verified(pairs, bags, similarity)).selectExpr("node AS group", "root")
+        groups = stored(groups.join(merged, "group", "left").select("node", F.coalesce("root", "group").alias("group"))
+                        .union(merged))
+        if turn < ROUNDS:
+            waiting = stored(waiting.join(leaders.select("band", "text_id"), ["band", "text_id"], "left_anti")
+                             .join(merged, "group", "left").withColumn("group", F.coalesce("root", "group")).drop("root"))
     classes = stored(texts.join(groups, texts["text_id"] == groups["node"], "left").select(
         "k1", "k2", "text_id", F.coalesce("group", "text_id").alias("class_id")))
     return hashed.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"]).select("doc_id", "class_id", "text_id")
