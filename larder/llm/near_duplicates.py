@@ -11,9 +11,10 @@ Registers are joined into bands. Texts that agree in a band are candidates, and
 their bags decides. To avoid all pairs of a large group, a band first compares its members with
 one leader, the text that shares most bands with others. While a band holds texts that nothing
 connects, more of them become leaders, four times as many each time, for ``ROUNDS`` rounds. That
-leaves bands of many texts that are alike but mostly not similar enough. Their texts are joined by
-their rarest runs, as many as a similar text cannot all lack, so every pair that can be similar
-is compared. Groups are the connected components of all links.
+leaves bands of many texts that are alike but mostly not similar enough. These are cut into blocks,
+and every two blocks of a band are compared as a whole: the common runs of all their texts are
+counted at once, so that no pairs are stored or sent. Groups are the connected components of all
+links.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common import stored, with_shingles
@@ -36,6 +37,10 @@ ROUNDS = 3
 _PAIR = ("l.text_id AS text_a", "m.text_id AS text_b", "l.group AS group_a", "m.group AS group_b")
 # Each round has this many times the leaders of the one before.
 MORE_LEADERS = 4
+# A block holds about so many runs, where each text counts as some more, which bounds their number.
+BLOCK_RUNS, TEXT_RUNS = 1 << 20, 512
+# Runs that so many texts of two blocks hold are counted by products of matrices.
+FREQUENT = 64
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -137,28 +142,60 @@ def _promising(similarity: float) -> str:
     return f"least(m.size, l.size) >= {similarity} * greatest(m.size, l.size) AND {differ} <= {limit}"
 
 
-def _elements(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The runs of each bag, where the second, third, ... of equal ones count as others."""
-    for frame in frames:
-        for text_id, bag in zip(frame["text_id"], frame["bag"]):
-            nth = np.arange(len(bag)) - np.searchsorted(bag, bag)
-            yield pd.DataFrame({"text_id": text_id, "element": _mix(bag.view(np.uint64) + _mix(nth.astype(np.uint64))).view(np.int64)})
-
-
-def _sharing_rare_runs(texts: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of ``texts`` (``text_id``, ``group``, ``size``) from different groups, with
-    all that are similar enough. Such texts share at least ``similarity`` of either one's runs, so
-    they share one of the rarest runs of each, if these are more than the rest."""
-    elements = stored(bags.join(texts.select("text_id"), "text_id").mapInPandas(_elements, "text_id long, element long"))
-    counts = elements.groupBy("element").agg(F.count("*").alias("n"))
-    rarest = Window.partitionBy("text_id").orderBy("n", "element")
-    rare = stored(elements.join(counts, "element").withColumn("place", F.row_number().over(rarest))
-                  .join(texts, "text_id")
-                  .where(f"n > 1 AND place <= size - ceil({similarity} * size - 1e-6) + 1")
-                  .select("text_id", "group", "size", "element"))
-    return rare.alias("m").join(rare.alias("l"), F.expr(
-        "m.element = l.element AND l.text_id < m.text_id AND m.group != l.group "
-        f"AND least(m.size, l.size) >= {similarity} * greatest(m.size, l.size)")).selectExpr(*_PAIR).distinct()
+def common_runs(bags: list[np.ndarray]) -> np.ndarray:
+    """How many runs two bags have in common, in row ``i`` and column ``j`` for bags ``i < j``."""
+    owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    # The second, third, ... of equal runs in a bag count as others.
+    nth = np.concatenate([np.arange(len(b)) - np.searchsorted(b, b) for b in bags]).astype(np.uint64)
+    runs = _mix(np.concatenate(bags).view(np.uint64) + _mix(nth))
+    _, run, holders = np.unique(runs, return_inverse=True, return_counts=True)
+    common = np.zeros((len(bags), len(bags)), np.float32)
+
+    column = np.cumsum(holders >= FREQUENT) - 1
+    own = holders[run] >= FREQUENT
+    rows, columns = owner[own], column[run[own]]
+    for at in range(0, column[-1] + 1 if len(column) else 0, 1024):
+        here = (columns >= at) & (columns < at + 1024)
+        holds = np.zeros((len(bags), 1024), np.float32)
+        holds[rows[here], columns[here] - at] = 1
+        common += holds @ holds.T
+
+    order = np.argsort(run[~own], kind="stable")
+    run, owner = run[~own][order], owner[~own][order]
+    for step in range(1, FREQUENT):
+        same = run[step:] == run[:-step]
+        if not same.any():
+            break
+        np.add.at(common, (owner[:-step][same], owner[step:][same]), 1)
+    return common
+
+
+def _links_in_blocks(similarity: float):
+    """Links between the groups of the texts in two blocks, at most one for each text."""
+    def find(frame: pd.DataFrame) -> pd.DataFrame:
+        size = frame["bag"].map(len).to_numpy()
+        common = common_runs(list(frame["bag"]))
+        near = np.triu(common >= similarity * (size[:, None] + size - common), 1)
+        near |= near.T
+        group = frame["group"].to_numpy()
+        root, before = group.copy(), None
+        while before is None or (root != before).any():
+            before = root.copy()
+            for i in np.flatnonzero(near.any(axis=1)):
+                root[i] = min(root[i], root[near[i]].min())
+        return pd.DataFrame({"a": group, "b": root})[group != root].drop_duplicates()
+    return find
+
+
+def _linked_in_blocks(waiting: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links between the groups of all texts that share a ``band`` and are similar enough."""
+    blocks = stored(waiting.groupBy("band").agg(F.ceil(F.sum(F.col("size") + TEXT_RUNS) / BLOCK_RUNS).alias("blocks")))
+    own = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
+    return stored(waiting.join(blocks, "band")
+                  .select("band", "text_id", "group", own.alias("own"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+                  .select("band", "text_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+                  .join(bags, "text_id").groupBy("band", "low", "high")
+                  .applyInPandas(_links_in_blocks(similarity), "a long, b long"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -200,16 +237,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             break
         waiting = stored(waiting.join(apart, "band"))
         if turn == ROUNDS:
-            texts_apart = stored(waiting.select("text_id", "group", "size").distinct())
-            pairs = _sharing_rare_runs(texts_apart, bags, similarity)
+            links = _linked_in_blocks(waiting, bags, similarity)
         else:
             leaders = stored(waiting.groupBy("band", F.pmod(F.xxhash64("text_id"), F.lit(MORE_LEADERS**turn)).alias("place"))
                              .agg(F.max(F.struct("shares", "text_id", "group", "size", "sketch")).alias("leader"))
                              .select("band", "leader.*"))
             pairs = waiting.alias("m").join(leaders.alias("l"), F.expr(
                 f"m.band = l.band AND m.group != l.group AND {_promising(similarity)}")).selectExpr(*_PAIR).distinct()
+            links = _verified(pairs, bags, similarity)
         # Only the new links are followed, as links between the groups found before.
-        merged = connected_components(_verified(pairs, bags, similarity)).selectExpr("node AS group", "root")
+        merged = connected_components(links).selectExpr("node AS group", "root")
         groups = stored(groups.join(merged, "group", "left").select("node", F.coalesce("root", "group").alias("group"))
                         .union(merged))
         if turn < ROUNDS:
