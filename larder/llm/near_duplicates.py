@@ -9,9 +9,8 @@ too late to change any register.
 
 Registers are joined into bands. Texts that agree in a band are candidates, and the overlap of
 their bags decides. To avoid all pairs of a large group, a band first compares its members with
-one leader, the text that shares most bands with others. While a band holds texts that nothing
-connects, more of them become leaders, four times as many each time, for ``ROUNDS`` rounds. That
-leaves bands of many texts that are alike but mostly not similar enough. These are cut into blocks,
+one leader, the text that shares most bands with others, which connects most of a group. What
+remains are mostly bands of texts that are alike but not similar enough. These are cut into blocks,
 and every two blocks of a band are compared as a whole: the common runs of all their texts are
 counted at once, so that no pairs are stored or sent. Groups are the connected components of all
 links.
@@ -33,9 +32,10 @@ BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
 # So many bits of each register are kept to compare texts without their bags.
 SKETCH_BITS = 4
-ROUNDS = 3
+# So many times a band compares its members with leaders before it is cut into blocks.
+ROUNDS = 1
 _PAIR = ("l.text_id AS text_a", "m.text_id AS text_b", "l.group AS group_a", "m.group AS group_b")
-# Each round has this many times the leaders of the one before.
+# Each of these rounds has this many times the leaders of the one before.
 MORE_LEADERS = 4
 # A block holds about so many runs, where each text counts as some more, which bounds their number.
 BLOCK_RUNS, TEXT_RUNS = 1 << 20, 512
