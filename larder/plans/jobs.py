@@ -24,6 +24,8 @@ from larder.operators import model as M
 from larder.operators import profile as P
 from larder.operators.history import product_history
 from larder.operators.matching import same_products
+from larder.operators.search import TABLES as INDEX_TABLES, build_index, search
+from larder.operators.sessions import contributor_sessions as _sessions, edits
 from larder.operators.normalize import (catalog, curated_table, explode_tags as _explode_tags,
                                         fill_blank_null_text as _fill_null,
                                         fill_blank_unknown as _fill_unknown, split_columns as _split, trim_all)
@@ -439,6 +441,24 @@ def build_product_history(spark, source_dir):
     return history.select("code", "version", "valid_from", "valid_to", "changed_columns")
 
 
+DEFAULT_SEARCHES = ("chocolat noir", "pain complet bio", "crème fraîche")
+
+
+def search_products(spark, source_dir, searches=DEFAULT_SEARCHES, k: int = 10):
+    """The k products that best match each search text. The word index is stored once per version
+    of the feed, so later searches do not read the feed."""
+    index = Warehouse(spark, f"{job_root(spark, source_dir, 'search')}/{source_fingerprint(spark, feed_path(source_dir))}")
+    if any(_stored(spark, index.path(t)) is None for t in INDEX_TABLES):
+        build_index(_numbered_raw(spark, source_dir), index)
+    return search(index, list(searches), k)
+
+
+def contributor_sessions(spark, source_dir, gap: int = 1800):
+    """Bouts of editing per contributor, from the feed and its delta exports."""
+    feed, updates = (edits(spark.read.parquet(feed_path(source_dir, t))) for t in ("food_feed", "feed_updates"))
+    return _sessions(feed.unionByName(updates).distinct(), gap)
+
+
 # Grade model ---------------------------------------------------------------------------
 
 def _features(spark, source_dir):

@@ -307,6 +307,16 @@ BUILD_PRODUCT_HISTORY = (
     "SELECT code, version, valid_from, valid_to, CASE WHEN version = 1 THEN [] ELSE list_filter(["
     + ", ".join(f"{c}_" for c in FEED_COLUMNS) + "], lambda x: x IS NOT NULL) END AS changed_columns FROM h")
 
+_TIMES = " UNION ".join(
+    f"SELECT {who} AS contributor, code, CASE WHEN regexp_full_match({at}, '-?[0-9]+') THEN TRY_CAST({at} AS BIGINT) END AS t FROM {table}"
+    for table in ("food_feed", "feed_updates") for who, at in (("creator", "created_t"), ("last_modified_by", "last_modified_t")))
+CONTRIBUTOR_SESSIONS = (
+    f"WITH e AS (SELECT * FROM ({_TIMES}) WHERE contributor IS NOT NULL AND t IS NOT NULL), "
+    "f AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY contributor ORDER BY t) < 1800 THEN 0 ELSE 1 END AS new FROM e), "
+    "s AS (SELECT *, sum(new) OVER (PARTITION BY contributor ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM f) "
+    "SELECT contributor, min(t) AS started_at, max(t) AS ended_at, count(*) AS edits, count(DISTINCT code) AS products "
+    "FROM s GROUP BY contributor, session")
+
 REFERENCE_SQL = {
     **{f"build_{name}": sql for name, sql in BUILD_TABLES.items()},
     "top_additives": TOP_ADDITIVES,
@@ -350,4 +360,5 @@ REFERENCE_SQL = {
     "ingredient_associations": INGREDIENT_ASSOCIATIONS,
     "grade_summary_by_country_and_category": GRADE_SUMMARY,
     "build_product_history": BUILD_PRODUCT_HISTORY,
+    "contributor_sessions": CONTRIBUTOR_SESSIONS,
 }

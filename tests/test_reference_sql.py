@@ -13,7 +13,7 @@ ODD_CHECKED = ["build_categories", "build_brands_infos", "build_nutritional_info
                "top_additives", "category_macros", "low_sugar_brands", "duplicate_codes",
                "clean_value_counts", "unparseable_measures", "daily_update_counts", "ragged_feed_lines",
                "recommend_alternatives", "ingredient_associations", "grade_summary_by_country_and_category",
-               "build_product_history"]
+               "build_product_history", "contributor_sessions"]
 
 
 def _check(spark, name, source_dir):
