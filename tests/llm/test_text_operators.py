@@ -72,8 +72,10 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicate_classes(nothing).count() == 0
 
 
-def test_near_duplicates_in_a_large_family_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "ROUNDS", 0)  # no leaders, so all links come from the exact join
+@pytest.mark.parametrize("block_runs", [near_duplicates.BLOCK_RUNS, 60_000])  # one block, or several
+def test_near_duplicates_in_a_large_family_match_all_pairs(spark, monkeypatch, block_runs):
+    monkeypatch.setattr(near_duplicates, "BLOCK_RUNS", block_runs)
+    monkeypatch.setattr(near_duplicates, "ROUNDS", 0)  # no leaders, so all links come from the blocks
     rng, base = np.random.default_rng(0), words(5, 300)
     texts = []
     for i in range(250):
