@@ -8,8 +8,9 @@ probability. The state after a word is the word's own, or the root.
 
 Counting and scoring work in shards, ranges of document ids. A shard first counts its own
 words and pairs. The counts of all shards are added up, and each shard gets back only the arcs
-that its texts can take, so no task needs the whole automaton. Pairs are by far the most rows.
-They travel in packed arrays, one for each shard and range of hashes.
+that its texts can take, so no task needs the whole automaton. Pairs are by far the most rows, and
+most occur once. Short hashes sort those out before the rest is counted. Both travel in packed
+arrays, one for each shard and range of hashes.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from larder.llm.hashing import Hashes, mix
 SHARD_DOCUMENTS = 4096
 # There is a range of pair hashes, added up in one task, for so many training words.
 RANGE_TOKENS = 1 << 21
+# Short hashes have so many bits more than the number of training words: one in 64 pairs clashes.
+SPARE_BITS = 6
 DISCOUNT = 0.6
 END = np.int64(1)
 
@@ -78,23 +81,59 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"shard": shard, "gram": grams, "n": np.bincount(number, known).astype(np.int64)})
 
 
-def _count_pairs(ranges: int):
-    """The same for pairs, packed: ``grams``, ``n``, and the first word of each as its place ``state``
-    in ``states``."""
-    limits = np.array([(i << 64) // ranges - (1 << 63) for i in range(1, ranges)], np.int64)
+def _cut(values: np.ndarray, ranges: int, bits: int = 64) -> Iterator[tuple[int, int, int]]:
+    """Number, start and end of each range of hashes of ``bits`` bits that sorted ``values`` fall in."""
+    limits = np.array([(i << bits) // ranges - (1 << bits - 1) for i in range(1, ranges)], np.int64)
+    cuts = [0, *np.searchsorted(values, limits).tolist(), len(values)]
+    return ((place, a, b) for place, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _shorten_pairs(ranges: int, bits: int):
+    """The first ``bits`` bits of the hashes of a shard's pairs, packed. A pair that training texts
+    hold more than once is there twice; ``counted`` says whether they hold it at all."""
+    def shorten(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard, words, known in _shards(frames):
+            short = pair(np.r_[END, words[:-1]], words) >> np.int64(64 - bits)
+            own = np.sort(short[known])
+            own = own[np.r_[[True, True][:len(own)], own[2:] != own[:-2]].astype(bool)]
+            for counted, some in (True, own), (False, np.unique(short[~known])):
+                found = [(place, shard, counted, _pack_sorted(some[a:b])) for place, a, b in _cut(some, ranges, bits)]
+                yield pd.DataFrame(found, columns=["range", "shard", "counted", "short"])
+    return shorten
+
+
+def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
+    """For each row, its short hashes that training texts hold more than once."""
+    short = [_unpack_sorted(s) for s in frame["short"]]
+    values, n = np.unique(np.concatenate([np.zeros(0, np.int64), *(s for s, c in zip(short, frame["counted"]) if c)]),
+                          return_counts=True)
+    values = values[n > 1]
+    return pd.DataFrame({"shard": frame["shard"], "short": [_pack_sorted(np.unique(s[_among(s, values)])) for s in short]})
+
+
+def _count_pairs(ranges: int, bits: int):
+    """How often a shard's training texts hold each pair whose short hash is repeated, packed:
+    ``grams``, ``n``, and the first word of each as its place ``state`` in ``states``."""
+    def count(texts: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
+        short = np.unique(np.concatenate([np.zeros(0, np.int64), *map(_unpack_sorted, repeated["short"])]))
+        found = []
+        for shard, words, known in _shards([texts]):
             history = np.r_[END, words[:-1]]
-            grams, at, number = np.unique(pair(history, words), return_index=True, return_inverse=True)
-            n, history = np.bincount(number, known), history[at]
-            del words, known, at, number
-            cuts = [0, *np.searchsorted(grams, limits), len(grams)]
-            for place, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if a < b:
-                    states, state = np.unique(history[a:b], return_inverse=True)
-                    yield pd.DataFrame([(place, shard, _pack_sorted(grams[a:b]), _pack(n[a:b]), _pack_sorted(states), _pack(state))],
-                                       columns=["range", "shard", "grams", "n", "states", "state"])
+            grams = pair(history, words)
+            kept = _among(grams >> np.int64(64 - bits), short)
+            grams, at, number = np.unique(grams[kept], return_index=True, return_inverse=True)
+            n, history = np.bincount(number, known[kept], len(grams)), history[kept][at]
+            for place, a, b in _cut(grams, ranges):
+                states, state = np.unique(history[a:b], return_inverse=True)
+                found.append((place, shard, _pack_sorted(grams[a:b]), _pack(n[a:b]), _pack_sorted(states), _pack(state)))
+        return pd.DataFrame(found, columns=["range", "shard", "grams", "n", "states", "state"])
     return count
 
 
@@ -172,9 +211,16 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     tokens, types = (words.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n"))
                      .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
-    # Both uses of the counted pairs take the same columns, so that they share one shuffle.
-    pairs = rows.mapInPandas(_count_pairs(tokens // RANGE_TOKENS + 1), "range int, shard long, grams binary, "
-                             "n binary, states binary, state binary").groupBy("range")
+    # Most pairs occur once and are no arcs. Short hashes tell which may occur again; a clash of two
+    # only lets a pair be counted that turns out to occur once.
+    ranges, bits = tokens // RANGE_TOKENS + 1, min(tokens.bit_length() + SPARE_BITS, 64)
+    repeated = (rows.mapInPandas(_shorten_pairs(ranges, bits), "range int, shard long, counted boolean, short binary")
+                .groupBy("range").applyInPandas(_repeated, "shard long, short binary"))
+    # Both uses of the texts by shard take the same columns, so that they share one shuffle. So do
+    # both uses of the counted pairs.
+    shards = rows.groupBy("shard")
+    pairs = shards.cogroup(repeated.groupBy("shard")).applyInPandas(
+        _count_pairs(ranges, bits), "range int, shard long, grams binary, n binary, states binary, state binary").groupBy("range")
     masses = pairs.applyInPandas(_masses, "state long, mass double").groupBy("state").agg(F.sum("mass").alias("mass"))
     arcs = (words.withColumn("total", F.sum("n").over(Window.partitionBy("gram")))
             .join(masses, F.col("gram") == F.col("state"), "left")
@@ -195,7 +241,7 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
         return pd.DataFrame({"doc_id": texts["doc_id"].to_numpy(), "held_out": ~texts["training"].to_numpy(),
                              "train_tokens": tokens}).join(scores)
 
-    scored = rows.groupBy("shard").cogroup(arcs.groupBy("shard")).applyInPandas(
+    scored = shards.cogroup(arcs.groupBy("shard")).applyInPandas(
         score, "doc_id long, held_out boolean, train_tokens long, n_tokens long, n_known long, "
                "base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
