@@ -19,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.hashing import Hashes, mix
@@ -39,7 +40,11 @@ _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 def text_tokens(text: str) -> np.ndarray:
     """Hashes of a text's words, A-Z in lower case, and of the end."""
-    data = _LOWER[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
+    return _byte_tokens((text or "").encode("utf-8", "surrogatepass"))
+
+
+def _byte_tokens(text: bytes) -> np.ndarray:
+    data = _LOWER[np.frombuffer(text, np.uint8)]
     edge = np.flatnonzero(np.diff(np.r_[True, _SPACE[data], True]))
     return np.append(Hashes(data)(edge[::2], edge[1::2]).view(np.int64), END)
 
@@ -49,12 +54,12 @@ def pair(history: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers, all lowest bytes first, so that small ones compress well."""
-    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers, compressed with all lowest bytes first."""
+    return zstandard.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def _pack_sorted(numbers: np.ndarray) -> bytes:
@@ -66,19 +71,43 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpack(data))
 
 
-def _shards(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _pack_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield frame.assign(text=[zstandard.compress((t or "").encode("utf-8", "surrogatepass"), 1) for t in frame["text"]])
+
+
+def _packed_tokens(text: bytes) -> np.ndarray:
+    return _byte_tokens(zstandard.decompress(text))
+
+
+def _shards(frames: Iterator[pd.DataFrame], tokens_of=text_tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Number, words, and whether each word is in a training text, of the shards in each frame."""
     for frame in frames:
         for shard, part in frame.groupby("shard"):
-            tokens = [text_tokens(t) for t in part["text"]]
-            yield shard, np.concatenate(tokens), np.repeat(part["training"].to_numpy(), [len(t) for t in tokens])
+            tokens = [tokens_of(t) for t in part["text"]]
+            yield shard, np.concatenate(tokens), np.repeat(part["training"].to_numpy(bool), [len(t) for t in tokens])
+
+
+def _word_counts(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words and how often training texts hold them; 0 for what only other texts hold."""
+    grams, number = np.unique(words, return_inverse=True)
+    return grams, np.bincount(number, known, len(grams)).astype(np.int64)
 
 
 def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often training texts hold each word of a shard; 0 for what only other texts hold."""
-    for shard, words, known in _shards(frames):
-        grams, number = np.unique(words, return_inverse=True)
-        yield pd.DataFrame({"shard": shard, "gram": grams, "n": np.bincount(number, known).astype(np.int64)})
+    for _, words, known in _shards(frames):
+        grams, n = _word_counts(words[known], known[known])
+        yield pd.DataFrame({"gram": grams, "n": n})
+
+
+def _pack_words(ranges: int):
+    """The words of a shard by range, packed: ``grams`` and ``n``."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shard, words, known in _shards(frames):
+            grams, n = _word_counts(words, known)
+            yield pd.DataFrame([(place, shard, _pack_sorted(grams[a:b]), _pack(n[a:b])) for place, a, b in _cut(grams, ranges)],
+                               columns=["range", "shard", "grams", "n"])
+    return count
 
 
 def _cut(values: np.ndarray, ranges: int, bits: int = 64) -> Iterator[tuple[int, int, int]]:
@@ -124,7 +153,7 @@ def _count_pairs(ranges: int, bits: int):
     def count(texts: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
         short = np.unique(np.concatenate([np.zeros(0, np.int64), *map(_unpack_sorted, repeated["short"])]))
         found = []
-        for shard, words, known in _shards([texts]):
+        for shard, words, known in _shards([texts], _packed_tokens):
             history = np.r_[END, words[:-1]]
             grams = pair(history, words)
             kept = _among(grams >> np.int64(64 - bits), short)
@@ -153,13 +182,34 @@ def _pair_arcs(frame: pd.DataFrame) -> pd.DataFrame:
                          "totals": [_pack(t[t > 1]) for t in totals]})
 
 
-def _masses(frame: pd.DataFrame) -> pd.DataFrame:
-    """What the discounted counts of each state's arcs add up to."""
-    _, n, total = _totals(frame)
-    history = np.concatenate([_unpack_sorted(s)[_unpack(i)] for s, i in zip(frame["states"], frame["state"])])
-    own = (total > 1) & (n > 0)
-    states, state = np.unique(history[own], return_inverse=True)
-    return pd.DataFrame({"state": states, "mass": np.bincount(state, n[own] * (1 - DISCOUNT / total[own]), len(states))})
+def _masses(ranges: int):
+    """What the discounted counts of each state's arcs add up to, with the range of the state."""
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        _, n, total = _totals(frame)
+        history = np.concatenate([_unpack_sorted(s)[_unpack(i)] for s, i in zip(frame["states"], frame["state"])])
+        own = (total > 1) & (n > 0)
+        states, state = np.unique(history[own], return_inverse=True)
+        place = np.repeat(*np.array([(p, b - a) for p, a, b in _cut(states, ranges)], np.int64).reshape(-1, 2).T)
+        return pd.DataFrame({"range": place, "state": states,
+                             "mass": np.bincount(state, n[own] * (1 - DISCOUNT / total[own]), len(states))})
+    return add
+
+
+def _word_arcs(frame: pd.DataFrame, masses: pd.DataFrame) -> pd.DataFrame:
+    """For each row, the occurrences and mass of its words, but for those that are no states and
+    that no other row holds: their shard knows all about them."""
+    if frame.empty:
+        return pd.DataFrame(columns=["shard", "grams", "totals", "masses"])
+    grams, n, total = _totals(frame)
+    masses = masses.sort_values("state")
+    states, mass = masses["state"].to_numpy(), np.append(masses["mass"].to_numpy(), 0.0)
+    found, start = [], 0
+    for shard, own in zip(frame["shard"], grams):
+        part = slice(start, start := start + len(own))
+        own_mass = mass[np.where(_among(own, states), np.searchsorted(states, own), -1)]
+        kept = (total[part] != n[part]) | (own_mass > 0)
+        found.append((shard, _pack_sorted(own[kept]), _pack(total[part][kept]), _pack(own_mass[kept].view(np.int64))))
+    return pd.DataFrame(found, columns=["shard", "grams", "totals", "masses"])
 
 
 class Automaton:
@@ -207,8 +257,7 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
     rows = rows.withColumn("shard", F.floor(F.col("doc_id") / SHARD_DOCUMENTS))
-    words = rows.mapInPandas(_count_words, "shard long, gram long, n long")
-    tokens, types = (words.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n"))
+    tokens, types = (rows.where("training").mapInPandas(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
                      .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
     # Most pairs occur once and are no arcs. Short hashes tell which may occur again; a clash of two
@@ -218,27 +267,36 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
                 .groupBy("range").applyInPandas(_repeated, "shard long, short binary"))
     # Both uses of the texts by shard take the same columns, so that they share one shuffle. So do
     # both uses of the counted pairs.
-    shards = rows.groupBy("shard")
+    shards = (rows.select("doc_id", "training", "shard", "text")
+              .mapInPandas(_pack_texts, "doc_id long, training boolean, shard long, text binary").groupBy("shard"))
     pairs = shards.cogroup(repeated.groupBy("shard")).applyInPandas(
         _count_pairs(ranges, bits), "range int, shard long, grams binary, n binary, states binary, state binary").groupBy("range")
-    masses = pairs.applyInPandas(_masses, "state long, mass double").groupBy("state").agg(F.sum("mass").alias("mass"))
-    arcs = (words.withColumn("total", F.sum("n").over(Window.partitionBy("gram")))
-            .join(masses, F.col("gram") == F.col("state"), "left")
-            .select("shard", "gram", "total", "mass", F.lit(None).cast("binary").alias("grams"),
-                    F.lit(None).cast("binary").alias("totals"))
-            .unionByName(pairs.applyInPandas(_pair_arcs, "shard long, grams binary, totals binary").select(
-                "shard", F.lit(0).cast("long").alias("gram"), F.lit(0).cast("long").alias("total"),
-                F.lit(None).cast("double").alias("mass"), "grams", "totals")))
+    masses = (pairs.applyInPandas(_masses(ranges), "range int, state long, mass double")
+              .groupBy("range", "state").agg(F.sum("mass").alias("mass")))
+    words = rows.mapInPandas(_pack_words(ranges), "range int, shard long, grams binary, n binary")
+    arcs = (words.groupBy("range").cogroup(masses.groupBy("range"))
+            .applyInPandas(_word_arcs, "shard long, grams binary, totals binary, masses binary")
+            .unionByName(pairs.applyInPandas(_pair_arcs, "shard long, grams binary, totals binary"), allowMissingColumns=True))
 
     def score(texts: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
-        packed = arcs["grams"].notna()
-        own = arcs.loc[~packed, ["gram", "total", "mass"]].assign(history=0)
-        after = [pd.DataFrame({"gram": _unpack_sorted(g), "total": _unpack(t), "history": 1})
-                 for g, t in zip(arcs.loc[packed, "grams"], arcs.loc[packed, "totals"])]
+        known = texts["training"].to_numpy(bool)
+        read = [_packed_tokens(t) for t in texts["text"]]
+        words = np.concatenate([np.zeros(0, np.int64), *read])
+        grams, total = _word_counts(words, np.repeat(known, [len(t) for t in read]))
+        mass = np.zeros(len(grams))
+        after = []
+        for row in arcs.itertuples():
+            gram, totals = _unpack_sorted(row.grams), _unpack(row.totals)
+            if row.masses is None:
+                after.append(pd.DataFrame({"gram": gram, "total": totals, "history": 1}))
+            else:
+                at = np.searchsorted(grams, gram)
+                total[at], mass[at] = totals, _unpack(row.masses).view(np.float64)
+        own = pd.DataFrame({"gram": grams, "total": total, "mass": mass, "history": 0})
         automaton = Automaton(pd.concat([own, *after]), tokens, types)
-        found = [(len(t), *automaton.read(t)) for t in map(text_tokens, texts["text"])]
+        found = [(len(t), *automaton.read(t)) for t in read]
         scores = pd.DataFrame(found, columns=["n_tokens", "n_known", "base_score", "score"])
-        return pd.DataFrame({"doc_id": texts["doc_id"].to_numpy(), "held_out": ~texts["training"].to_numpy(),
+        return pd.DataFrame({"doc_id": texts["doc_id"].to_numpy(), "held_out": ~known,
                              "train_tokens": tokens}).join(scores)
 
     scored = shards.cogroup(arcs.groupBy("shard")).applyInPandas(

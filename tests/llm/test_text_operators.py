@@ -1,6 +1,7 @@
 """Operators on texts against brute force, on small rows with nulls, empty texts and repeats.
 All texts are made up for the tests."""
 
+import math
 import os
 import zlib
 from collections import Counter
@@ -171,6 +172,19 @@ def test_language_model_probabilities(spark, docs, nothing):
     assert score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_base_scores_match_plain_counting(spark):
+    texts = {n: " ".join(f"w{(n * k) % (7 + n)}" for k in range(n * 3)) + (" Only" if n == 4 else "") for n in range(9)}
+    texts |= {5000: "w1 W1 w2 only", 9000: None}  # other shards
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    words = {n: [*(t or "").lower().split(), "<end>"] for n, t in texts.items()}
+    counts = Counter(w for n, found in words.items() if n % 3 for w in found)
+    tokens = sum(counts.values())
+    for row in score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+        own = words[row["doc_id"]]
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(w in counts for w in own), tokens)
+        assert row["base_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / (tokens + len(counts) + 1)) for w in own))
+
+
 def test_rare_words_are_states_however_large_the_corpus(spark):
     texts = ["rare pair", "rare pair", "rare pair", "pair rare", "common " * 50_000]
     docs = spark.createDataFrame([(i * 3000, t) for i, t in enumerate(texts)], "doc_id long, text string")
