@@ -22,10 +22,12 @@ from larder.layout import TABLES, TAG_TABLES, list_column_of
 from larder.operators import analytics as A
 from larder.operators import model as M
 from larder.operators import profile as P
+from larder.operators.categories import held_out_accuracy, predict_categories
 from larder.operators.history import product_history
 from larder.operators.matching import same_products
 from larder.operators.search import TABLES as INDEX_TABLES, build_index, search
 from larder.operators.sessions import contributor_sessions as _sessions, edits
+from larder.operators.spellings import spelling_variants
 from larder.operators.normalize import (catalog, curated_table, explode_tags as _explode_tags,
                                         fill_blank_null_text as _fill_null,
                                         fill_blank_unknown as _fill_unknown, split_columns as _split, trim_all)
@@ -36,6 +38,7 @@ from larder.sources.feed import (clean_feed, normalize_headers as _normalize, no
                                  ragged_lines, read_feed)
 from larder.sources.tables import Warehouse, export_in_id_order
 from larder.streaming.daily_updates import daily_update_counts as _daily_counts
+from larder.streaming.grade_alerts import grade_change_alerts as _grade_alerts
 
 
 def feed_path(source_dir: str, table: str = "food_feed") -> str:
@@ -417,6 +420,25 @@ def recommend_alternatives(spark, source_dir, k: int = 3):
     return A.recommend_alternatives(catalog(_numbered(spark, source_dir), columns), k)
 
 
+def brand_spelling_variants(spark, source_dir, max_distance: int = 2, min_ratio: int = 10):
+    """Rare brand spellings with the frequent spelling they are probably a variant of."""
+    brands = _catalog(spark, source_dir, "brands_tags", present=("brands_tags",))
+    spellings = (brands.select(F.explode(F.array_distinct("brands_tags")).alias("spelling"))
+                 .groupBy("spelling").agg(F.count("*").alias("products")))
+    return spelling_variants(spellings, max_distance, min_ratio)
+
+
+def predict_missing_categories(spark, source_dir):
+    """(id, product_name, predicted_category) for every product without a main category; stored, next to
+    the accuracy on labelled products that were held out."""
+    products = catalog(_numbered(spark, source_dir), ("product_name", "ingredients_tags", "main_category"))
+    labelled = products.where("main_category != ''")
+    wh = Warehouse(spark, job_root(spark, source_dir, "categories"))
+    wh.write(held_out_accuracy(labelled), "accuracy")
+    found = predict_categories(labelled, products.where("coalesce(main_category, '') = ''"))
+    return wh.write(found.select("id", "product_name", "predicted_category"), "predictions")
+
+
 def ingredient_associations(spark, source_dir, min_support: str = "0.01", min_confidence: str = "0.5"):
     """Ingredients that go together, with support, confidence and lift."""
     cat = _catalog(spark, source_dir, "ingredients_tags", present=("ingredients_tags",))
@@ -586,3 +608,12 @@ def daily_update_counts(spark, source_dir):
     source = feed_path(source_dir, "feed_updates")
     root = f"{job_root(spark, source_dir, 'daily_updates')}/{source_fingerprint(spark, source)}"
     return _daily_counts(spark, source, f"{root}/changes", f"{root}/progress")
+
+
+def grade_change_alerts(spark, source_dir):
+    """Products whose nutrition grade got worse, from the delta exports read as a stream with saved
+    progress. Replaced tables start anew."""
+    feed, updates = feed_path(source_dir), feed_path(source_dir, "feed_updates")
+    version = f"{source_fingerprint(spark, feed)}-{source_fingerprint(spark, updates)}"
+    root = f"{job_root(spark, source_dir, 'grade_alerts')}/{version}"
+    return _grade_alerts(spark, feed, updates, f"{root}/alerts", f"{root}/progress")
