@@ -95,11 +95,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     Checks, before anything is parsed, that every file has a header, that all headers are
     equal and that no data line is ragged; raises :class:`FeedFormatError` otherwise. Only
     at most two header lines and one ragged line reach the driver.
+    Every line must be there once, as repeats are not looked for: that would shuffle all lines.
     Values are split at tabs; an empty field is NULL; quotes are data (then neutralized).
     """
-    lines = lines.dropDuplicates(["source_file", "line_number"])
     headers = (lines.where(F.col("line_number") == 1)
-               .groupBy("line").agg(F.count("*").alias("files")))
+               .groupBy("line").agg(F.count_distinct("source_file").alias("files")))
     distinct_headers = headers.limit(2).collect()
     if len(distinct_headers) != 1:
         raise FeedFormatError(f"expected one common header line, found {len(distinct_headers)}")
