@@ -188,7 +188,7 @@ def train_labeller(pages: list[str], steps: int = 150, seed: int = 0) -> list[np
     """Fit the labeller on pages that mark their article."""
     rng = np.random.default_rng(seed)
     sequences = [b for p in pages for b in [split_blocks(p)] if any(marked_as_text(path) for path, _ in b)]
-    sequences = [_with_other_containers(b, rng)[:200] for b in sequences]
+    sequences = [_with_other_containers(b, rng) for b in sequences]
     size = PATH_SIZE + WORDS_SIZE + 1
     model = [rng.normal(0, 0.1, (size + 1 + HIDDEN, 4 * HIDDEN)).astype(np.float32) for _ in range(2)]
     model.append(np.zeros(2 * HIDDEN + 1, np.float32))
@@ -226,7 +226,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     one per line.
 
     The labeller is trained on at most ``training_pages`` pages, those with the smallest hashes
-    of their ids, that mark their article; without any, every block counts as text. A null or
+    of their ids, that mark their article and are shorter than 100,000 characters; without any,
+    every block counts as text. A null or
     empty page has an empty text. Repeated rows are treated alike, other columns ignored."""
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     marked = rows.where("html RLIKE '(?i)<(article|main)' AND length(html) < 100000")

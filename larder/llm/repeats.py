@@ -1,16 +1,17 @@
 """Remove long passages that occur more than once in a corpus, byte by byte.
 
-Every string of ``LENGTH`` bytes that also starts elsewhere is found, in three steps.
-
-1. Of the shorter strings inside a window of ``LENGTH`` bytes, the one with the smallest hash
-   is its anchor. Equal windows have equal anchors at equal places, so only windows whose
-   anchor occurs again can repeat. Neighbouring windows with one anchor form a snippet.
-2. Snippets that occur more than once as a whole are repeated.
-3. The others are compared with snippets of the same anchor, as suffixes of a text. Each shard
-   of snippets gets its Burrows-Wheeler transform. The transforms are merged by refining their
-   interleave: a pass over the merged transform sorts all suffixes by one more symbol, without
-   comparing them again. Suffixes that are still together after ``LENGTH`` bytes are repeats. A
-   symbol is a block of ``BLOCK`` bytes, so five passes are enough.
+Every string of a given length (400 bytes unless told otherwise) that also starts elsewhere is
+found, in three steps.
+
+1. Of the shorter strings inside a window of that length, the one with the smallest hash is its
+   anchor. Equal windows have equal anchors at equal places, so only windows whose anchor occurs
+   again can repeat. Neighbouring windows with one anchor form a snippet.
+2. Snippets of the same anchor are compared as suffixes of a text; of a snippet that occurs more
+   than once, two copies take part. Each shard of snippets gets its Burrows-Wheeler transform. The
+   transforms are merged by refining their interleave: a pass over the merged transform sorts all
+   suffixes by one more symbol, without comparing them again. Suffixes that are still together
+   after the whole length are repeats. A symbol is a fifth of it, so five passes are enough.
+3. What repeats in a snippet is removed from all of its copies.
 
 An anchor with more different snippets than one task should hold is settled by counting the
 hashes of its windows instead.
@@ -30,24 +31,24 @@ from larder.llm.common import stored
 from larder.llm.hashing import Hashes, mix
 
 LENGTH = 400
-ANCHOR = 150
-BLOCK = 80
+BLOCKS = 5
 SHARDS = 4
 BUCKET_SNIPPETS = 2000
 SEGMENT = 1 << 23
 
 
-def snippets(text: np.ndarray) -> tuple[np.ndarray, ...]:
+def snippets(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """First and last window start of each snippet, the anchor's hash and the snippet's."""
-    n = len(text) - LENGTH + 1
+    n = len(text) - length + 1
+    anchor_size = max(length - 250, length // BLOCKS)
     if n <= 0:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     hashes = Hashes(text)
-    at = np.arange(len(text) - ANCHOR + 1)
-    grams = hashes(at, at + ANCHOR)
+    at = np.arange(len(text) - anchor_size + 1)
+    grams = hashes(at, at + anchor_size)
     # The hash's upper bits and the place: the smallest value is the first smallest hash.
     marked = (grams >> np.uint64(24) << np.uint64(24)) | at.astype(np.uint64)
-    width = LENGTH - ANCHOR + 1
+    width = length - anchor_size + 1
     padded = np.full(-(-len(marked) // width) * width, np.uint64(2**64 - 1))
     padded[:len(marked)] = marked
     blocks = padded.reshape(-1, width)
@@ -57,22 +58,39 @@ def snippets(text: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
     last = np.r_[first[1:], n] - 1
     anchor = anchor[first]
-    whole = mix(hashes(first, last + LENGTH) + (anchor - first).astype(np.uint64))
+    whole = mix(hashes(first, last + length) + (anchor - first).astype(np.uint64))
     return first, last, grams[anchor], whole
 
 
-def _find_snippets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _find_snippets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         parts = []
         for row, text in zip(frame["row"], frame["text"]):
             text = np.frombuffer(text, np.uint8)
-            for at in range(0, max(len(text) - LENGTH + 1, 0), SEGMENT):
-                first, last, anchor, whole = snippets(text[at:at + SEGMENT + LENGTH - 1])
+            for at in range(0, max(len(text) - length + 1, 0), SEGMENT):
+                first, last, anchor, whole = snippets(text[at:at + SEGMENT + length - 1], length)
                 parts.append((np.full(len(first), row), first + at, last + at, anchor.view(np.int64), whole.view(np.int64)))
         if parts:
             yield pd.DataFrame(dict(zip(("row", "first", "last", "anchor", "whole"), map(np.concatenate, zip(*parts)))))
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Stable order of small non-negative integers. Sorting them together with their places is
+    several times faster than a stable argsort."""
+    bits = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def _ranks(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Ranks from 0 without gaps, given the order by ``keys``; equal keys share one."""
+    new = np.zeros(len(order), bool)
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(new)
+    return ranks
+
+
 def _transform(symbol: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order and Burrows-Wheeler transform of one shard. ``follows`` is the suffix one
     symbol later, -1 for suffixes without symbols, which come first in their own order."""
@@ -81,11 +99,13 @@ def _transform(symbol: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.
     rank[ends] = np.arange(len(ends))
     ahead = np.where(follows < 0, np.arange(len(symbol)), follows)
     while True:
-        rank, known = np.unique(rank * (rank.max() + 1) + rank[ahead], return_inverse=True)
-        if len(rank) == len(symbol):
+        later = rank[ahead]
+        order = _order(later)
+        order = order[_order(rank[order])]
+        rank = _ranks(order, rank, later)
+        if rank[order[-1]] == len(order) - 1:
             break
-        rank, ahead = known, ahead[ahead]
-    order = np.argsort(known)
+        ahead = ahead[ahead]
     before = np.full(len(symbol), -1)
     inner = np.flatnonzero(follows >= 0)
     before[follows[inner]] = symbol[inner]
@@ -106,7 +126,7 @@ def merge_transforms(transforms: list[np.ndarray], ends: list[int], depth: int)
         merged = np.empty_like(symbols)
         merged[np.argsort(shard, kind="stable")] = symbols
         going = np.flatnonzero(merged >= 0)
-        going = going[np.argsort(merged[going], kind="stable")]
+        going = going[_order(merged[going])]
         symbol, within = merged[going], group[going]
         new = np.ones(len(shard), bool)
         new[len(of_ends) + 1:] = (symbol[1:] != symbol[:-1]) | (within[1:] != within[:-1])
@@ -116,8 +136,9 @@ def merge_transforms(transforms: list[np.ndarray], ends: list[int], depth: int)
     return shard, common
 
 
-def repeated_starts(texts: list[bytes], length: int = LENGTH, block: int = BLOCK, shards: int = SHARDS) -> list[np.ndarray]:
-    """For each text, whether the ``length`` bytes from each place also start elsewhere."""
+def repeated_starts(texts: list[bytes], length: int = LENGTH, block: int = LENGTH // BLOCKS, shards: int = SHARDS) -> list[np.ndarray]:
+    """For each text, whether the ``length`` bytes from each place also start elsewhere. ``length``
+    is a multiple of ``block``, the bytes of a symbol."""
     sizes = np.array([len(t) + 1 for t in texts])
     begin = np.cumsum(sizes) - sizes
     symbols = [Hashes(np.frombuffer(t, np.uint8)) for t in texts]
@@ -125,7 +146,7 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH, block: int = BLOCK
     for b, t, h in zip(begin, texts, symbols):
         at = np.arange(max(len(t) - block + 1, 0))
         symbol[b + at], follows[b + at] = h(at, at + block), b + at + block
-    symbol = np.unique(symbol, return_inverse=True)[1]
+    symbol = _ranks(np.argsort(symbol), symbol)
     cuts = [*begin[::-(-len(texts) // shards)], sizes.sum()]
     orders, transforms, ends = [], [], []
     for a, b in zip(cuts, cuts[1:]):
@@ -149,37 +170,39 @@ def _spans(hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
 
 
-def _compare(frame: pd.DataFrame) -> pd.DataFrame:
-    parts = [(np.zeros(0, np.int64),) * 3]
-    for row, first, last, hit in zip(frame["row"], frame["first"], frame["last"], repeated_starts(list(frame["snippet"]))):
-        a, b = _spans(hit[:last - first + 1])
-        parts.append((np.full(len(a), row), first + a, first + b))
-    return pd.DataFrame(dict(zip(("row", "first", "last"), map(np.concatenate, zip(*parts)))))
+def _compare(frame: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Repeated runs of windows of each snippet, found with a second copy of those that have one."""
+    texts = [*frame["snippet"], *frame["snippet"][frame["copied"]]]
+    parts = [(np.zeros(0, np.int64),) * 4]
+    for anchor, whole, hit in zip(frame["anchor"], frame["whole"], repeated_starts(texts, length, length // BLOCKS)):
+        a, b = _spans(hit)
+        parts.append((np.full(len(a), anchor), np.full(len(a), whole), a, b))
+    return pd.DataFrame(dict(zip(("anchor", "whole", "a", "b"), map(np.concatenate, zip(*parts)))))
 
 
-def _cut_snippets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut_snippets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for r in frame.itertuples(index=False):
-            yield pd.DataFrame([(r.row, p["first"], p["last"], p["anchor"], p["large"], r.text[p["first"]:p["last"] + LENGTH])
-                                for p in r.places], columns=["row", "first", "last", "anchor", "large", "snippet"])
+            yield pd.DataFrame([(p["anchor"], p["whole"], p["copied"], p["large"], r.text[p["first"]:p["last"] + length])
+                                for p in r.places], columns=["anchor", "whole", "copied", "large", "snippet"])
 
 
-def _windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _windows(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for r in frame.itertuples(index=False):
-            at = np.arange(r.last - r.first + 1)
-            keys = Hashes(np.frombuffer(r.snippet, np.uint8))(at, at + LENGTH)
-            yield pd.DataFrame({"row": r.row, "first": at + r.first, "window": keys.view(np.int64)})
+            at = np.arange(len(r.snippet) - length + 1)
+            keys = Hashes(np.frombuffer(r.snippet, np.uint8))(at, at + length)
+            yield pd.DataFrame({"anchor": r.anchor, "whole": r.whole, "copied": r.copied, "a": at, "window": keys.view(np.int64)})
 
 
-def _remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _remove(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         removed, spans, kept = [], [], []
         for text, places in zip(frame.pop("text"), frame.pop("places")):
             edges = np.zeros(len(text) + 1, np.int64)
             for p in places if places is not None else ():
                 edges[p["first"]] += 1
-                edges[p["last"] + LENGTH] -= 1
+                edges[p["last"] + length] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             removed.append(int(gone.sum()))
             spans.append(len(_spans(gone)[0]))
@@ -195,50 +218,49 @@ def as_text(kept):
     return decode(kept)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the remaining
-    bytes) for every row of ``docs``, without the bytes of any 400-byte string that also starts
-    elsewhere in the corpus, in the same text or another.
+    bytes) for every row of ``docs``, without the bytes of any string of ``length`` bytes that
+    also starts elsewhere in the corpus, in the same text or another.
 
     Strings are judged on the texts as they come and do not cross texts; null counts as empty.
-    No occurrence of a repeated string stays. ``id_col`` must not repeat. Other columns are
-    ignored. An empty table gives an empty result.
+    No occurrence of a repeated string stays. ``length`` is a multiple of 5. ``id_col`` must not
+    repeat. Other columns are ignored. An empty table gives an empty result.
     """
+    if length <= 0 or length % BLOCKS:
+        raise ValueError(f"length must be a positive multiple of {BLOCKS}, not {length}")
     texts = docs.select(F.col(id_col).cast("long").alias("row"),
                         F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("text"))
-    place = "row long, first long, last long"
-    found = texts.where(f"length(text) >= {LENGTH}").mapInPandas(_find_snippets, f"{place}, anchor long, whole long")
+    kind, runs = ["anchor", "whole"], "anchor long, whole long, a long, b long"
+    found = texts.where(f"length(text) >= {length}").mapInPandas(
+        lambda frames: _find_snippets(frames, length), "row long, first long, last long, anchor long, whole long")
     # Stored, as Spark splits a frequent anchor in a join only if neither side is being aggregated.
     anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     again = stored(found.join(anchors, "anchor", "left_semi"))
-    kinds = stored(again.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("row").alias("row")))
-    variants = stored(kinds.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least"))
-                      .where("variants > 1 AND least = 1"))
-    copies = again.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
-    # One snippet of each kind, where an anchor has several and one of them occurs once.
-    open_kinds = kinds.join(variants, "anchor").select(
-        "anchor", "whole", "row", (F.col("variants") > BUCKET_SNIPPETS).alias("large"))
-    to_compare = again.join(open_kinds, ["anchor", "whole", "row"]).groupBy("anchor", "whole", "row", "large").agg(
-        F.min(F.struct("first", "last")).alias("p"))
-    by_row = to_compare.groupBy("row").agg(F.collect_list(
-        F.struct("p.first", "p.last", "anchor", "large")).alias("places"))
-    cut = texts.join(by_row, "row").mapInPandas(_cut_snippets, f"{place}, anchor long, large boolean, snippet binary")
-    cut = stored(cut)
+    kinds = stored(again.groupBy(*kind).agg((F.count("*") > 1).alias("copied"), F.min(F.struct("row", "first", "last")).alias("p")))
+    large = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(f"n > {BUCKET_SNIPPETS}")
+                   .select("anchor", F.lit(True).alias("large")))
+    by_row = (kinds.join(large, "anchor", "left").groupBy(F.col("p.row").alias("row")).agg(F.collect_list(F.struct(
+        "p.first", "p.last", *kind, "copied", F.coalesce("large", F.lit(False)).alias("large"))).alias("places")))
+    cut = stored(texts.join(by_row, "row").select("text", "places").mapInPandas(
+        lambda frames: _cut_snippets(frames, length),
+        "anchor long, whole long, copied boolean, large boolean, snippet binary"))
     buckets = cut.where("NOT large").count() // BUCKET_SNIPPETS + 1
     compared = (cut.where("NOT large").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-                .groupBy("bucket").applyInPandas(_compare, place))
-    windows = cut.where("large").select("row", "first", "last", "snippet").mapInPandas(
-        _windows, "row long, first long, window long")
-    counted = windows.join(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1"), "window", "left_semi")
-    places = copies.select("row", "first", "last").union(compared).union(
-        counted.select("row", "first", F.col("first").alias("last")))
-    places = places.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+                .groupBy("bucket").applyInPandas(lambda frame: _compare(frame, length), runs))
+    windows = cut.where("large").drop("large").mapInPandas(
+        lambda frames: _windows(frames, length), "anchor long, whole long, copied boolean, a long, window long")
+    repeated = windows.groupBy("window").agg((F.count("*") + F.count_if("copied")).alias("n")).where("n > 1")
+    counted = windows.join(repeated, "window", "left_semi").select(*kind, "a", F.col("a").alias("b"))
+    places = (again.join(stored(compared.union(counted)), kind).groupBy("row").agg(F.collect_list(F.struct(
+        (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("last"))).alias("places")))
     return (texts.join(places, "row", "left").withColumn("n_bytes", F.length("text").cast("long"))
             .select(F.col("row").alias("doc_id"), "n_bytes", "text", "places")
-            .mapInPandas(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+            .mapInPandas(lambda frames: _remove(frames, length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def repeated_passages(spark, sf_dir: str) -> DataFrame:
-    """What is left of every document without repeated passages."""
+    """What is left of every document without repeated passages, and whether it had any."""
     return remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"))

@@ -11,6 +11,7 @@ to a category is beyond chance. Scoring is a column expression over all document
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 
 CATEGORIES = ("quality", "toxic")
 FOLDS = 3
-MAX_LABELLED = 4096
+MAX_LABELLED = 8192
 # A word is used if it is this many standard deviations more or less common in a category.
 MIN_DEVIATION = 4.5
-MAX_WORDS = 250
+MAX_WORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -117,8 +118,10 @@ def probability(model: LinearModel, words: Column, earlier: list[Column]) -> Col
     """The model's probability for a document with these hashed words."""
     total = F.lit(model.constant)
     if model.words:
-        coefficients = F.create_map(*[F.lit(x) for pair in model.words.items() for x in pair])
-        known = F.array_intersect(words, F.array(*map(F.lit, model.words)))
+        # One literal for all words: one for each would fill the driver's memory with plan nodes.
+        pairs = F.lit(json.dumps([{"word": w, "weight": c} for w, c in model.words.items()]))
+        coefficients = F.map_from_entries(F.from_json(pairs, "array<struct<word: bigint, weight: double>>"))
+        known = F.array_intersect(words, F.map_keys(coefficients))
         total = total + F.aggregate(known, F.lit(0.0), lambda a, w: a + coefficients[w])
     for weight, p in zip(model.earlier, earlier):
         total = total + weight * p
