@@ -34,6 +34,8 @@ LENGTH = 400
 BLOCKS = 5
 SHARDS = 4
 BUCKET_SNIPPETS = 2000
+# Snippets of several anchors are merged together; arrays of this many stay in a processor's cache.
+MERGED_SNIPPETS = 200
 SEGMENT = 1 << 23
 
 
@@ -86,8 +88,8 @@ def _ranks(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     new = np.zeros(len(order), bool)
     for key in keys:
         new[1:] |= key[order[1:]] != key[order[:-1]]
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(new)
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(new, dtype=np.int32)
     return ranks
 
 
@@ -106,7 +108,7 @@ def _transform(symbol: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.
         if rank[order[-1]] == len(order) - 1:
             break
         ahead = ahead[ahead]
-    before = np.full(len(symbol), -1)
+    before = np.full(len(symbol), -1, np.int32)
     inner = np.flatnonzero(follows >= 0)
     before[follows[inner]] = symbol[inner]
     return order, before[order]
@@ -119,12 +121,12 @@ def merge_transforms(transforms: list[np.ndarray], ends: list[int], depth: int)
     ``ends`` counts the suffixes without symbols; -1 in a transform marks a text's start."""
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     of_ends = np.repeat(np.arange(len(transforms), dtype=np.uint8), ends)
-    symbols = np.concatenate(transforms)
-    group = np.zeros(len(shard), np.int64)
-    common = np.full(len(shard), depth)
+    group = np.zeros(len(shard), np.int32)
+    common = np.full(len(shard), depth, np.int32)
     for step in range(depth):
-        merged = np.empty_like(symbols)
-        merged[np.argsort(shard, kind="stable")] = symbols
+        merged = np.empty(len(shard), np.int32)
+        for n, transform in enumerate(transforms):
+            merged[shard == n] = transform
         going = np.flatnonzero(merged >= 0)
         going = going[_order(merged[going])]
         symbol, within = merged[going], group[going]
@@ -132,7 +134,7 @@ def merge_transforms(transforms: list[np.ndarray], ends: list[int], depth: int)
         new[len(of_ends) + 1:] = (symbol[1:] != symbol[:-1]) | (within[1:] != within[:-1])
         shard = np.concatenate([of_ends, shard[going]])
         common[new & (common == depth)] = step
-        group = np.cumsum(new)
+        group = np.cumsum(new, dtype=np.int32)
     return shard, common
 
 
@@ -181,10 +183,16 @@ def _compare(frame: pd.DataFrame, length: int) -> pd.DataFrame:
 
 
 def _cut_snippets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    columns = ["anchor", "whole", "copied", "large", "snippet"]
     for frame in frames:
-        for r in frame.itertuples(index=False):
-            yield pd.DataFrame([(p["anchor"], p["whole"], p["copied"], p["large"], r.text[p["first"]:p["last"] + length])
-                                for p in r.places], columns=["anchor", "whole", "copied", "large", "snippet"])
+        rows, size = [], 0
+        for text, places in zip(frame["text"], frame["places"]):
+            rows += [(p["anchor"], p["whole"], p["copied"], p["large"], text[p["first"]:p["last"] + length]) for p in places]
+            size += len(text)
+            if size > SEGMENT:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def _windows(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -245,7 +253,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut = stored(texts.join(by_row, "row").select("text", "places").mapInPandas(
         lambda frames: _cut_snippets(frames, length),
         "anchor long, whole long, copied boolean, large boolean, snippet binary"))
-    buckets = cut.where("NOT large").count() // BUCKET_SNIPPETS + 1
+    buckets = cut.where("NOT large").count() // MERGED_SNIPPETS + 1
     compared = (cut.where("NOT large").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
                 .groupBy("bucket").applyInPandas(lambda frame: _compare(frame, length), runs))
     windows = cut.where("large").drop("large").mapInPandas(
