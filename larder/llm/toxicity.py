@@ -12,6 +12,7 @@ to a category is beyond chance. Scoring is a column expression over all document
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], right: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system by conjugate gradients, without its matrix in memory."""
+    x, rest = np.zeros_like(right), right
+    ahead = rest / diagonal
+    size = first = rest @ ahead
+    for _ in range(10 * len(right)):
+        if size <= 1e-16 * first:
+            break
+        change = times(ahead)
+        far = size / (ahead @ change)
+        x, rest = x + far * ahead, rest - far * change
+        scaled = rest / diagonal
+        size, before = rest @ scaled, size
+        ahead = scaled + size / before * ahead
+    return x
+
+
 class _Sample:
     """Labelled documents as pairs of a row and a word number."""
 
@@ -69,22 +87,29 @@ class _Sample:
         column = np.full(len(self.vocabulary), -1)
         column[chosen] = np.arange(len(chosen))
         known = column[self.words] >= 0
-        x = np.zeros((len(y), len(chosen) + earlier.shape[1] + 1))
-        x[self.rows[known], column[self.words[known]]] = 1
-        x[:, len(chosen):-1], x[:, -1] = earlier, 1
+        rows, columns, k = self.rows[known], column[self.words[known]], len(chosen)
+        dense = np.column_stack([earlier, np.ones(len(y))])
+
+        def scores(w):
+            return np.bincount(rows, w[columns], len(y)) + dense @ w[k:]
+
+        def totals(of_rows, dense=dense):
+            return np.r_[np.bincount(columns, of_rows[rows], k), dense.T @ of_rows]
+
         # Newton's method; both answers weigh the same in total, small coefficients are preferred.
         weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)) * use
-        penalty = np.r_[np.full(x.shape[1] - 1, 1.0), 1e-6]
-        w = np.zeros(x.shape[1])
+        penalty = np.r_[np.full(k + earlier.shape[1], 1.0), 1e-6]
+        w = np.zeros(len(penalty))
         for _ in range(25):
-            p = _sigmoid(x @ w)
-            step = np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + np.diag(penalty),
-                                   x.T @ (weight * (p - y)) + penalty * w)
+            p = _sigmoid(scores(w))
+            curve = weight * p * (1 - p)
+            step = _solve(lambda v: totals(curve * scores(v)) + penalty * v, totals(weight * (p - y)) + penalty * w,
+                          totals(curve, dense**2) + penalty)
             w -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-            if np.abs(step).max() < 1e-8:
+            if np.abs(step).max() < 1e-6:
                 break
         return LinearModel(dict(zip(self.vocabulary[chosen].tolist(), w.tolist())),
-                           tuple(w[len(chosen):-1].tolist()), float(w[-1])), _sigmoid(x @ w)
+                           tuple(w[len(chosen):-1].tolist()), float(w[-1])), _sigmoid(scores(w))
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES,
