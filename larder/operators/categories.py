@@ -48,9 +48,10 @@ def predict_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
              .agg(F.max(F.struct("n", "main_category")).alias("best"), F.sum("n").alias("total"))
              .selectExpr("best.main_category", "best.n / total AS share").first())
     rules = learn_rules(labelled).where(F.col("whole_name") | (F.col("sureness") > F.lit(usual["share"] or 0.0)))
-    chosen = (features(products).drop("main_category").join(rules, ["whole_name", "feature"])
+    # Merged, as Spark takes the features for smaller than they are and would send them all to its driver.
+    chosen = (features(products).drop("main_category").join(rules.hint("merge"), ["whole_name", "feature"])
               .groupBy("id").agg(F.max(F.struct("whole_name", "sureness", "category")).alias("rule")))
-    return products.join(chosen, "id", "left").select(
+    return products.join(chosen.hint("merge"), "id", "left").select(
         *[products[c] for c in products.columns],
         F.coalesce("rule.category", F.lit(usual["main_category"]).cast("string")).alias("predicted_category"))
 

@@ -66,6 +66,16 @@ def test_categories_beat_the_most_frequent_one(spark, data_dir):
     assert accuracy["products"] > 50 and accuracy["accuracy"] > accuracy["usual_share"]
 
 
+def test_features_are_never_broadcast(spark, scratch):
+    # Their size is estimated from a few columns of a wide, compressed file, so they look small to Spark.
+    schema = "id long, product_name string, ingredients_tags array<string>, main_category string"
+    spark.createDataFrame([(1, "Rye bread", ["flour"], "breads"), (2, "White bread", None, None)], schema).write.parquet(f"{scratch}/products")
+    products = spark.read.parquet(f"{scratch}/products")
+    predicted = predict_categories(products.where("main_category != ''"), products.where("main_category IS NULL"))
+    assert "Broadcast" not in predicted._jdf.queryExecution().executedPlan().toString()
+    assert [r["predicted_category"] for r in predicted.collect()] == ["breads"]
+
+
 def _expected_alerts(feed, updates):
     versions = {}
     for rows, is_update in ((feed, False), (updates, True)):
