@@ -17,6 +17,7 @@ from larder.operators import analytics as A
 from larder.operators import profile as P
 from larder.operators.normalize import assign_product_ids, catalog, curated_table
 from larder.operators.updates import apply_feed_updates
+from larder.session import checkpoint_root
 from larder.sources.feed import parse_feed_lines
 from larder.sources.tables import Warehouse, export_csv
 
@@ -87,7 +88,9 @@ def refresh_curated_tables(spark: SparkSession, feed: DataFrame, updates: DataFr
     """Merge the delta exports into the feed, store the merged feed once (numbered, in id
     order) and rebuild all 19 curated tables from that one snapshot."""
     wh = Warehouse(spark, f"{root}/tables")
-    numbered = store_numbered_feed(apply_feed_updates(feed, updates), wh, "merged_feed")
+    checkpoint_root(spark)
+    merged = apply_feed_updates(feed, updates).checkpoint()  # numbering reads it twice
+    numbered = store_numbered_feed(merged, wh, "merged_feed")
     return write_curated(numbered, wh, f"{root}/export")
 
 

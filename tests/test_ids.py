@@ -1,10 +1,14 @@
 """Dense ordered numbering: exactly 1..n in sort order under any partitioning and skew."""
 
+from pathlib import Path
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from larder.operators.ids import number_rows
+from larder.session import checkpoint_root
 
 keys = st.one_of(st.none(), st.sampled_from(["", "0", "00", "1", "10", "9", "a", "é", "é"]))
 
@@ -64,3 +68,19 @@ def test_partitioning_key_is_short(spark, scratch):
         assert rows == sorted(rows)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_wide_rows_are_stored_once_and_without_a_checkpoint(spark, scratch):
+    # 50,000 rows with NULLs and repeats among the leading columns, as several ranges.
+    df = spark.range(50_000).selectExpr("if(id % 50 = 0, NULL, CAST(id * 7919 % 40009 AS string)) AS a", "id % 3 AS b",
+                                        "if(id % 2 = 0, NULL, 'x') AS c", "'y' AS d", "CAST(id AS string) AS e")
+    order = ["a", "b", "c", "d", "e"]
+    checkpoint_root(spark)
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
+    got = number_rows(df, order, "id", f"{scratch}/stored")
+    assert checkpoints.exists() and set(checkpoints.glob("rdd-*")) == before
+    window = Window.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    expected = df.withColumn("id", F.row_number().over(window).cast("long")).select("id", *order)
+    assert got.count() == 50_000 and got.exceptAll(expected).isEmpty()
+    assert got.select("_metadata.file_name").distinct().count() > 1
