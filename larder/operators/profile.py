@@ -32,6 +32,11 @@ def cleaned_values(feed: DataFrame, columns: list[str] | None = None) -> DataFra
     cols = columns or [c for c in feed.columns if c != "id"]
     keep = ["id"] if "id" in feed.columns else []
     long = feed.selectExpr(*keep, *[ident(c) for c in cols]).unpivot(keep, cols, "column_name", "value")
+    return _clean_cells(long, cols, keep)
+
+
+def _clean_cells(long: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
+    """``long`` (``column_name``, ``value`` and the columns ``keep``) with its values cleaned, one row each."""
     rules = []
     for names, rule in (([c for c in cols if c in LIST_COLUMNS], items_sql("value")),
                         ([c for c in cols if c in UNKNOWN_COLUMNS], f"array({scalar_sql(UNKNOWN_COLUMNS[0], 'value')})"),
@@ -44,9 +49,14 @@ def cleaned_values(feed: DataFrame, columns: list[str] | None = None) -> DataFra
     return long.selectExpr(*keep, "column_name", f"explode({values}) AS value")
 
 
-def clean_value_counts(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(column_name, value, count) of the cleaned values of every column."""
+def clean_value_counts(feed: DataFrame, columns: list[str] | None = None, raw: DataFrame | None = None) -> DataFrame:
+    """(column_name, value, count) of the cleaned values of every column.
+
+    With the stored :func:`raw_value_counts` of the same columns as ``raw``, every distinct cell is
+    cleaned only once, as what a cell gives depends on nothing but its column and text."""
     cols = columns or [c for c in feed.columns if c != "id"]
+    if raw is not None:
+        return _clean_cells(raw, cols, ["count"]).groupBy("column_name", "value").agg(F.sum("count").alias("count"))
     return cleaned_values(feed.selectExpr(*[ident(c) for c in cols]), cols).groupBy("column_name", "value").count()
 
 

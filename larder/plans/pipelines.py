@@ -105,9 +105,10 @@ def explore_feed(spark: SparkSession, feed: DataFrame, root: str, numbered: Data
         numbered = store_numbered_feed(feed, Warehouse(spark, f"{root}/tables"))
     columns = [c for c in numbered.columns if c != "id"]
     lists = [c for c in columns if c in LIST_COLUMNS]
+    raw = wh.write(P.raw_value_counts(numbered, columns), "raw_value_counts")
     stats = {
-        "raw": (wh.write(P.raw_value_counts(numbered, columns), "raw_value_counts"), "column_name", columns),
-        "clean": (wh.write(P.clean_value_counts(numbered, columns), "clean_value_counts"), "column_name", columns),
+        "raw": (raw, "column_name", columns),
+        "clean": (wh.write(P.clean_value_counts(numbered, columns, raw), "clean_value_counts"), "column_name", columns),
         "multi": (wh.write(P.multi_valued_ids(numbered, lists), "multi_valued_ids"), "column_name", lists),
         "duplicate": (wh.write(P.duplicate_ids(catalog(numbered)), "duplicate_ids"), "table_name", list(TABLES)),
     }

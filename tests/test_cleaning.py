@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from feeds import EDGE_ROWS, make_feed
 from larder.functions.text import cast_measure, clean_items, trim_punctuation
 from larder.operators.normalize import assign_product_ids, catalog, curated_tables, explode_tags
-from larder.operators.profile import multi_valued_ids
-from larder.sources.feed import clean_feed
+from larder.operators.profile import clean_value_counts, multi_valued_ids, raw_value_counts
+from larder.sources.feed import clean_feed, read_feed
 
 
 def _tables(spark):
@@ -105,3 +105,9 @@ def test_dedup_after_trim_is_opt_in(spark):
     merged = catalog(feed, ["categories_tags"], dedup_after_trim=True).collect()
     assert sorted(default[0]["categories_tags"]) == ["en:snacks", "en:snacks"]
     assert max(len(r["categories_tags"]) for r in merged if "en:snacks" in r["categories_tags"]) == 1
+
+
+def test_clean_counts_from_raw_counts(spark, data_dir):
+    feed = read_feed(spark, f"{data_dir}/odd/food_feed.parquet")
+    plain, reused = clean_value_counts(feed), clean_value_counts(feed, raw=raw_value_counts(feed))
+    assert plain.count() > 1000 and plain.exceptAll(reused).isEmpty() and reused.exceptAll(plain).isEmpty()
