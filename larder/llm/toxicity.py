@@ -6,16 +6,18 @@ probabilities come from models that have not seen the document (out-of-fold), so
 model learns how far an earlier one can be trusted on new text.
 
 The models learn from a bounded sample of labelled documents and use only the words whose link
-to a category is beyond chance. Scoring is a column expression over all documents.
+to a category is beyond chance. A task fits them, so the driver gets the coefficients and never the
+documents. Scoring is a column expression over all documents.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +114,22 @@ class _Sample:
                            tuple(w[len(chosen):-1].tolist()), float(w[-1])), _sigmoid(scores(w))
 
 
+def _fit_chain(rows: pd.DataFrame, categories: tuple[str, ...]) -> pd.DataFrame:
+    """One model per category, in order, from rows with a label for each and hashed ``words``."""
+    sample = _Sample([np.asarray(w, np.int64) for w in rows["words"]])
+    fold = np.arange(len(rows)) % FOLDS
+    earlier, models = np.zeros((len(rows), 0)), []
+    for category in categories:
+        y = rows[category].to_numpy(float)
+        models.append(sample.fit(fold >= 0, earlier, y)[0])
+        unseen = np.zeros(len(rows))
+        for k in range(FOLDS):
+            unseen[fold == k] = sample.fit(fold != k, earlier, y)[1][fold == k]
+        earlier = np.column_stack([earlier, unseen])
+    return pd.DataFrame([(n, list(m.words), list(m.words.values()), list(m.earlier), m.constant) for n, m in enumerate(models)],
+                        columns=["place", "words", "weights", "earlier", "constant"])
+
+
 def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES,
                 id_col: str = "doc_id", text_col: str = "text",
                 max_labelled: int = MAX_LABELLED) -> list[LinearModel]:
@@ -125,18 +143,19 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = (texts.join(F.broadcast(chosen), "doc_id")
             .select("doc_id", *categories, hashed_words(F.col("text")).alias("words"))
-            .orderBy("doc_id").limit(max_labelled).toPandas())
-    sample = _Sample([np.asarray(w, np.int64) for w in rows["words"]])
-    fold = np.arange(len(rows)) % FOLDS
-    earlier, models = np.zeros((len(rows), 0)), []
-    for category in categories:
-        y = rows[category].to_numpy(float)
-        models.append(sample.fit(fold >= 0, earlier, y)[0])
-        unseen = np.zeros(len(rows))
-        for k in range(FOLDS):
-            unseen[fold == k] = sample.fit(fold != k, earlier, y)[1][fold == k]
-        earlier = np.column_stack([earlier, unseen])
-    return models
+            .orderBy("doc_id").limit(max_labelled))
+
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = list(frames)
+        if sample:
+            yield _fit_chain(pd.concat(sample), categories)
+
+    fitted = rows.coalesce(1).mapInPandas(
+        fit, "place int, words array<long>, weights array<double>, earlier array<double>, constant double").toPandas()
+    if fitted.empty:
+        fitted = _fit_chain(pd.DataFrame(columns=[*categories, "words"]), categories)
+    return [LinearModel(dict(zip(map(int, m.words), map(float, m.weights))), tuple(map(float, m.earlier)), float(m.constant))
+            for m in fitted.sort_values("place").itertuples()]
 
 
 def probability(model: LinearModel, words: Column, earlier: list[Column]) -> Column:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack
-from larder.llm import near_duplicates
+from larder.llm import near_duplicates, toxicity
 from larder.llm.fingerprint import fingerprints, likeness
 from larder.llm.language_model import DISCOUNT, Automaton, pair, score_texts
 from larder.llm.near_duplicates import near_duplicate_classes, overlap, signatures
 from larder.llm.packing import best_fit, pack_documents
 from larder.llm.repeats import remove_repeats, repeated_starts
-from larder.llm.toxicity import score_toxicity
+from larder.llm.toxicity import score_toxicity, train_chain
 
 # The columns 'group' and 'bag' clash with names that operators use inside.
 SCHEMA = "doc_id long, text string, `group` string, bag string"
@@ -220,3 +220,10 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert score_toxicity(nothing, labels.limit(0)).count() == 0
 
 
+def test_labelled_texts_never_reach_the_driver(spark, monkeypatch):
+    # Texts made up for the test. Tasks import the module anew, so only the driver lacks the sample.
+    docs = spark.createDataFrame([(i, "rude words" if i % 3 == 0 else "kind words") for i in range(90)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "CAST(doc_id % 3 = 0 AS int) AS toxic")
+    monkeypatch.setattr(toxicity, "_Sample", None)
+    quality, toxic = train_chain(docs, labels)
+    assert not quality.words and len(toxic.words) == 2 and len(toxic.earlier) == 1
