@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack
-from larder.llm import near_duplicates, toxicity
+from larder.llm import near_duplicates, repeats, toxicity
 from larder.llm.fingerprint import fingerprints, likeness
+from larder.llm.hashing import Hashes
 from larder.llm.language_model import DISCOUNT, Automaton, pair, score_texts
 from larder.llm.near_duplicates import near_duplicate_classes, overlap, signatures
 from larder.llm.packing import best_fit, pack_documents
@@ -227,3 +228,13 @@ def test_labelled_texts_never_reach_the_driver(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "_Sample", None)
     quality, toxic = train_chain(docs, labels)
     assert not quality.words and len(toxic.words) == 2 and len(toxic.earlier) == 1
+
+
+def test_short_texts_are_hashed_together(monkeypatch):
+    made = []
+    monkeypatch.setattr(repeats, "Hashes", lambda text: made.append(len(text)) or Hashes(text))
+    texts = [f"{i:03d} {'shared passage ' * 3}{i:03d}".encode() for i in range(100)] + [b"", b"short"]
+    found = repeated_starts(texts, 40, 8)
+    assert made == [sum(map(len, texts)) + len(texts)]
+    windows = Counter(t[i:i + 40] for t in texts for i in range(len(t) - 39))
+    assert [f.tolist() for f in found] == [[len(t) - i >= 40 and windows[t[i:i + 40]] > 1 for i in range(len(t))] for t in texts]
