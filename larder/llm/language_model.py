@@ -30,6 +30,9 @@ SHARD_DOCUMENTS = 4096
 RANGE_TOKENS = 1 << 21
 # Short hashes have so many bits more than the number of training words: one in 64 pairs clashes.
 SPARE_BITS = 6
+# Texts are compressed in blocks of about so many bytes.
+BLOCK_BYTES = 1 << 22
+TEXT_LEVEL = 5
 DISCOUNT = 0.6
 END = np.int64(1)
 
@@ -72,12 +75,31 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
 
 
 def _pack_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The texts of a shard compressed together, which takes less room than one by one."""
     for frame in frames:
-        yield frame.assign(text=[zstandard.compress((t or "").encode("utf-8", "surrogatepass"), 1) for t in frame["text"]])
-
-
-def _packed_tokens(text: bytes) -> np.ndarray:
-    return _byte_tokens(zstandard.decompress(text))
+        found = []
+        for shard, part in frame.groupby("shard", dropna=False):
+            ids = part["doc_id"].to_numpy()
+            texts = [(t or "").encode("utf-8", "surrogatepass") for t in part["text"]]
+            sizes = np.array([len(t) for t in texts])
+            block = np.cumsum(sizes) // BLOCK_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+            for a, b in zip(cuts, cuts[1:]):
+                # A shard without a number holds the rows without an id.
+                found.append((shard, None if pd.isna(shard) else _pack(ids[a:b]), _pack(part["training"].to_numpy()[a:b]),
+                              _pack(sizes[a:b]), zstandard.compress(b"".join(texts[a:b]), TEXT_LEVEL)))
+        yield pd.DataFrame(found, columns=["shard", "ids", "known", "sizes", "texts"])
+
+
+def _unpack_texts(frame: pd.DataFrame) -> pd.DataFrame:
+    """``shard``, ``doc_id``, ``training`` and ``text``, as bytes, of every packed text."""
+    parts = [pd.DataFrame({"shard": np.zeros(0, np.int64), "doc_id": np.zeros(0, np.int64), "training": np.zeros(0, bool), "text": []})]
+    for row in frame.itertuples():
+        ends, texts = np.cumsum(_unpack(row.sizes)).tolist(), zstandard.decompress(row.texts)
+        ids = np.full(len(ends), np.nan) if row.ids is None else _unpack(row.ids)
+        parts.append(pd.DataFrame({"shard": row.shard, "doc_id": ids, "training": _unpack(row.known).astype(bool),
+                                   "text": [texts[a:b] for a, b in zip([0, *ends], ends)]}))
+    return pd.concat(parts[1:] or parts, ignore_index=True)
 
 
 def _shards(frames: Iterator[pd.DataFrame], tokens_of=text_tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -153,7 +175,7 @@ def _count_pairs(ranges: int, bits: int):
     def count(texts: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
         short = np.unique(np.concatenate([np.zeros(0, np.int64), *map(_unpack_sorted, repeated["short"])]))
         found = []
-        for shard, words, known in _shards([texts], _packed_tokens):
+        for shard, words, known in _shards([_unpack_texts(texts)], _byte_tokens):
             history = np.r_[END, words[:-1]]
             grams = pair(history, words)
             kept = _among(grams >> np.int64(64 - bits), short)
@@ -268,7 +290,7 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     # Both uses of the texts by shard take the same columns, so that they share one shuffle. So do
     # both uses of the counted pairs.
     shards = (rows.select("doc_id", "training", "shard", "text")
-              .mapInPandas(_pack_texts, "doc_id long, training boolean, shard long, text binary").groupBy("shard"))
+              .mapInPandas(_pack_texts, "shard long, ids binary, known binary, sizes binary, texts binary").groupBy("shard"))
     pairs = shards.cogroup(repeated.groupBy("shard")).applyInPandas(
         _count_pairs(ranges, bits), "range int, shard long, grams binary, n binary, states binary, state binary").groupBy("range")
     masses = (pairs.applyInPandas(_masses(ranges), "range int, state long, mass double")
@@ -279,8 +301,9 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
             .unionByName(pairs.applyInPandas(_pair_arcs, "shard long, grams binary, totals binary"), allowMissingColumns=True))
 
     def score(texts: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
+        texts = _unpack_texts(texts)
         known = texts["training"].to_numpy(bool)
-        read = [_packed_tokens(t) for t in texts["text"]]
+        read = [_byte_tokens(t) for t in texts["text"]]
         words = np.concatenate([np.zeros(0, np.int64), *read])
         grams, total = _word_counts(words, np.repeat(known, [len(t) for t in read]))
         mass = np.zeros(len(grams))

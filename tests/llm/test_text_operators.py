@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack
-from larder.llm import near_duplicates, repeats, toxicity
+from larder.llm import language_model, near_duplicates, repeats, toxicity
 from larder.llm.fingerprint import fingerprints, likeness
 from larder.llm.hashing import Hashes
 from larder.llm.language_model import DISCOUNT, Automaton, pair, score_texts
@@ -238,3 +238,16 @@ def test_short_texts_are_hashed_together(monkeypatch):
     assert made == [sum(map(len, texts)) + len(texts)]
     windows = Counter(t[i:i + 40] for t in texts for i in range(len(t) - 39))
     assert [f.tolist() for f in found] == [[len(t) - i >= 40 and windows[t[i:i + 40]] > 1 for i in range(len(t))] for t in texts]
+
+
+def test_texts_of_a_shard_are_packed_together():
+    texts = [f"Text {i} says much the same as the others do, é included." for i in range(200)] + [None, ""]
+    frame = pd.DataFrame({"doc_id": [*range(201), None], "training": [i % 3 > 0 for i in range(202)],
+                          "shard": [*[0] * 100, *[1] * 101, None], "text": texts})
+    packed = pd.concat(language_model._pack_texts(iter([frame])))
+    assert len(packed) == 3
+    alone = pd.concat(language_model._pack_texts(frame[i:i + 1] for i in range(202)))
+    assert packed["texts"].map(len).sum() < 0.5 * alone["texts"].map(len).sum()
+    got = language_model._unpack_texts(packed)
+    assert got["text"].tolist() == [(t or "").encode() for t in texts]
+    assert got["training"].tolist() == frame["training"].tolist() and got["doc_id"].equals(frame["doc_id"])
