@@ -240,6 +240,12 @@ def test_short_texts_are_hashed_together(monkeypatch):
     assert [f.tolist() for f in found] == [[len(t) - i >= 40 and windows[t[i:i + 40]] > 1 for i in range(len(t))] for t in texts]
 
 
+def test_copies_count_without_a_second_text():
+    texts = [b"one passage that has copies", b"a passage that has none", b"short"]
+    assert [f.sum() for f in repeated_starts(texts, 20, 4)] == [0, 0, 0]
+    assert [f.sum() for f in repeated_starts(texts, 20, 4, copies=np.array([2, 1, 2]))] == [len(texts[0]) - 19, 0, 0]
+
+
 def test_texts_of_a_shard_are_packed_together():
     texts = [f"Text {i} says much the same as the others do, é included." for i in range(200)] + [None, ""]
     frame = pd.DataFrame({"doc_id": [*range(201), None], "training": [i % 3 > 0 for i in range(202)],
