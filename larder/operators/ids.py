@@ -8,17 +8,22 @@ sorted there by the full order and stored once, numbered from the start of their
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from larder.functions.text import ident
 from larder.session import checkpoint_root, scratch_path
 
 # How many sort columns decide the partition. Rows that agree in all of them share one.
 RANGE_COLUMNS = 4
 RANGE_ROWS = 20_000
 _TIE = "__scan_position"
+_RANGE = "__range"
+_TEXTS = "__texts"
 
 
 def number_rows(df: DataFrame, order: list[str], id_col: str = "id", path: str | None = None) -> DataFrame:
@@ -59,12 +64,32 @@ def _by_range(rows: DataFrame, order: list[str]) -> DataFrame:
         bounds = F.array(*[F.struct(*[F.lit(v).cast(t.dataType).alias(t.name) for v, t in zip(last, types)]) for last in lasts])
         steps = F.array(*[F.lit(2**i) for i in reversed(range(len(lasts).bit_length()))])
         at = F.aggregate(steps, at, lambda n, step: F.when(F.get(bounds, n + step - 1) < key, n + step).otherwise(n))
-    ordered = rows.repartitionById(len(starts), at).sortWithinPartitions(*[F.expr(o).asc_nulls_last() for o in order])
+    packed, unpack = _packed(rows, at)
+    ordered = unpack(packed.repartitionById(len(starts), F.col(_RANGE))).sortWithinPartitions(*[F.expr(o).asc_nulls_last() for o in order])
     # The lower 33 bits of this id are the row's position in its partition.
     position = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
     return ordered.withColumn("__id", F.get(F.array(*map(F.lit, starts)), F.spark_partition_id()).cast("long") + position + 1)
 
 
+def _packed(rows: DataFrame, at: Column) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``rows`` with their range and all text columns in one, and what undoes that.
+
+    A row of many short or missing texts takes much less room in a shuffle that way, as each column of
+    its own costs eight bytes that hardly compress."""
+    texts = [f.name for f in rows.schema.fields if f.dataType == StringType()]
+    others = [ident(c) for c in rows.columns if c not in texts]
+    packed = rows.select(at.alias(_RANGE), F.to_json(F.array(*map(ident, texts))).alias(_TEXTS), *others)
+    places = {c: i for i, c in enumerate(texts)}
+
+    def unpack(df: DataFrame) -> DataFrame:
+        # No text is too long, and one that cannot be read back is an error.
+        options = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+        return (df.withColumn(_TEXTS, F.from_json(_TEXTS, "array<string>", options))
+                .selectExpr(*[f"{_TEXTS}[{places[c]}] AS {ident(c)}" if c in places else ident(c) for c in rows.columns]))
+
+    return packed, unpack
+
+
 def _by_position(rows: DataFrame, order: list[str]) -> DataFrame:
     """``rows`` with ``__id``; rows that are equal in all of ``order`` are spread by their scan position.
 

@@ -84,3 +84,12 @@ def test_wide_rows_are_stored_once_and_without_a_checkpoint(spark, scratch):
     expected = df.withColumn("id", F.row_number().over(window).cast("long")).select("id", *order)
     assert got.count() == 50_000 and got.exceptAll(expected).isEmpty()
     assert got.select("_metadata.file_name").distinct().count() > 1
+
+
+def test_any_text_survives_the_numbering(spark, scratch):
+    # Texts made up for the test: missing and empty ones, quotes, line breaks and control characters.
+    odd = [None, "", "null", '"', "\\", "\\n", "a\r\nb", "\t", "\0", "\x01\x7f", "[1,2]", "é\u2028😀", " x "]
+    rows = [(i, f"{i % 7}", *(odd[(i + k) % len(odd)] for k in range(5))) for i in range(3 * len(odd))]
+    df = spark.createDataFrame(rows, "n int, a string, b string, c string, `d.e` string, f string, g string")
+    got = number_rows(df, [f"`{c}`" for c in df.columns], "id", f"{scratch}/odd").orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(i + 1, *r) for i, r in enumerate(rows)]
