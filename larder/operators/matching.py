@@ -40,8 +40,9 @@ def same_products(products: DataFrame) -> DataFrame:
     firsts = keys.groupBy("k1", "k2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     links = keys.join(firsts, ["k1", "k2"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     roots = connected_components(links)
-    grouped = products.select("id").join(roots, F.col("id") == F.col("node"), "left").select(
-        "id", F.coalesce("root", "id").alias("group_id")).checkpoint()
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size")).checkpoint()
-    return grouped.join(sizes, F.col("group_id") == F.col("root"), "left").select(
-        "id", "group_id", F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"))
+    # Linked products get their group's size among themselves, so all products are joined only once.
+    members = roots.join(sizes, "root").select("node", "root", "group_size").unionByName(
+        sizes.select(F.col("root").alias("node"), "root", "group_size"))
+    return products.select("id").join(members, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("root", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"))
